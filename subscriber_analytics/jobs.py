@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subscriber_analytics.plans import billing, cohorts
 from subscriber_analytics.plans import usage as usage_plans
 from subscriber_analytics.sources.tables import Tables
 
@@ -105,3 +106,138 @@ def usage_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_usage_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return usage_plans.orphan_usage_rows(t.usage_daily, t.subscribers)
+
+
+def multi_contract_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.multi_contract_customers(t.invoices, t.subscribers)
+
+
+def multi_contract_customer_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.multi_contract_customer_count(t.invoices, t.subscribers)
+
+
+def loyalty_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.loyalty_discount(t.invoices)
+
+
+def loyalty_discount_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.loyalty_discount_by_customer(t.invoices)
+
+
+def loyalty_discount_all_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.loyalty_discount_all_months(t.invoices)
+
+
+def loyalty_discount_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.loyalty_discount_totals(t.invoices)
+
+
+def offers_matching_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.offers_matching_keyword(t.offers)
+
+
+def offer_surcharge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.offer_surcharge(billing.loyalty_discount(t.invoices), t.offers)
+
+
+def repriced_contract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.repriced_contract_lines(t.invoices)
+
+
+def invoice_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.invoice_preview(t.invoices)
+
+
+def duplicate_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.duplicate_invoice_lines(t.invoices)
+
+
+def invoice_offer_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.invoice_offer_exceptions(t.invoices, t.offers)
+
+
+def invoice_price_vs_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.invoice_price_vs_list(t.invoices, t.offers)
+
+
+def invoice_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.invoice_month_totals(t.invoices)
+
+
+def offer_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.offer_revenue_by_month(t.invoices)
+
+
+def arpu_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.arpu_by_age_band(t.invoices, t.subscribers)
+
+
+def offer_mix_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.offer_mix_by_age_band(t.invoices, t.subscribers)
+
+
+def retained_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cohorts.retained_customers(t.invoices)
+
+
+def churned_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cohorts.churned_customers(t.invoices)
+
+
+def new_customer_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cohorts.new_customer_invoices(t.invoices)
+
+
+def new_customer_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cohorts.new_customer_minutes(t.invoices, t.usage_daily, t.subscribers)
+
+
+def retained_days_without_sms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cohorts.retained_days_without_sms(t.invoices, t.usage_daily, t.subscribers)
+
+
+def retained_days_without_sms_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cohorts.retained_days_without_sms(t.invoices, t.usage_daily, t.subscribers, include_zero=True)
+
+
+def customer_value_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cohorts.customer_value_score(t.invoices, t.usage_daily, t.subscribers)
+
+
+def customer_value_score_3dp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cohorts.customer_value_score(t.invoices, t.usage_daily, t.subscribers, scale=3)
+
+
+def customer_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cohorts.customer_month_summary(t.invoices, t.usage_daily)
+
+
+def monthly_cohort_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cohorts.monthly_cohort_counts(t.invoices)
