@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subscriber_analytics.plans import billing, cohorts
+from subscriber_analytics.plans import billing, cohorts, ingest, quality, subscribers
 from subscriber_analytics.plans import usage as usage_plans
+from subscriber_analytics.session import run_location
+from subscriber_analytics.sources import catalog
 from subscriber_analytics.sources.tables import Tables
 
 
@@ -241,3 +243,86 @@ def customer_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_cohort_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return cohorts.monthly_cohort_counts(t.invoices)
+
+
+def subscriber_field_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.subscriber_field_issues(t.subscribers)
+
+
+def approx_distinct_lines_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.approx_distinct_lines_per_day(t.usage_daily)
+
+
+def approx_distinct_customers_per_offer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.approx_distinct_customers_per_offer(t.invoices)
+
+
+def approx_data_quantiles_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.data_quantiles_by_band(t.usage_daily, t.subscribers)
+
+
+def upsert_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return subscribers.upsert_subscribers(t.subscribers, t.subscriber_changes)
+
+
+def subscriber_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return subscribers.subscriber_history(t.subscribers, t.subscriber_changes)
+
+
+# Jobs that write tables.  Each run stores its files in a new folder under
+# the session's warehouse, so a rerun never meets a leftover directory, and
+# starts its tables afresh so that batches of other folders do not mix in.
+# The incremental, once-only behaviour lives in the library functions they
+# call, which keep appending to whatever table they are given.
+
+def _fresh(spark: SparkSession, name: str, database: str | None) -> None:
+    full = catalog.qualified(name, database)
+    if spark.catalog.tableExists(full):
+        spark.sql(f"DROP TABLE {full}")
+
+def publish_subscribers_table(spark: SparkSession, tables_dir: str, name: str = "subscribers",
+                              database: str = "default") -> DataFrame:
+    """Load the customer master into a typed catalog table, replacing any
+    earlier one, and read it back by name."""
+    t = Tables(spark, tables_dir)
+    return catalog.table_overwrite(t.subscribers, name, run_location(spark, name), database)
+
+
+def load_invoice_months(spark: SparkSession, tables_dir: str, name: str = "invoice_months",
+                        database: str = "default") -> DataFrame:
+    """Invoice lines in a catalog table partitioned by billing month."""
+    t = Tables(spark, tables_dir)
+    return ingest.load_invoice_months(t.invoices, name, run_location(spark, name), database)
+
+
+def ingest_invoice_feed(spark: SparkSession, tables_dir: str, table: str = "invoice_lines",
+                        quarantine_table: str = "invoice_feed_quarantine", database: str = "default") -> DataFrame:
+    """Validate the raw billing batch, quarantine bad records and append the
+    good ones once to the month-partitioned invoice table."""
+    t = Tables(spark, tables_dir)
+    _fresh(spark, table, database)
+    return ingest.ingest_invoice_feed(t.invoice_feed, table, quarantine_table, run_location(spark, table), database)
+
+
+def invoice_feed_quarantine(spark: SparkSession, tables_dir: str, table: str = "invoice_lines",
+                            quarantine_table: str = "invoice_feed_quarantine",
+                            database: str = "default") -> DataFrame:
+    """The rejected records of the billing batch, as written by the ingest."""
+    ingest_invoice_feed(spark, tables_dir, table, quarantine_table, database)
+    return spark.read.table(catalog.qualified(quarantine_table, database))
+
+
+def ingest_usage_daily(spark: SparkSession, tables_dir: str, name: str = "usage_clean",
+                       database: str = "default") -> DataFrame:
+    """Clean usage (latest version per line and day) merged into a table
+    partitioned by usage month."""
+    t = Tables(spark, tables_dir)
+    cleaned = ingest.clean_usage(t.usage_daily)
+    _fresh(spark, name, database)
+    return ingest.merge_usage(spark, cleaned, name, run_location(spark, name), database)
