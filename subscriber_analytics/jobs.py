@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subscriber_analytics.plans import billing, cohorts, ingest, quality, subscribers
 from subscriber_analytics.plans import usage as usage_plans
-from subscriber_analytics.session import run_location
+from subscriber_analytics.session import run_location, stream_checkpoint
+from subscriber_analytics.streaming import invoice_feed, subscriber_changes, usage_feed
 from subscriber_analytics.sources import catalog
 from subscriber_analytics.sources.tables import Tables
 
@@ -326,3 +327,58 @@ def ingest_usage_daily(spark: SparkSession, tables_dir: str, name: str = "usage_
     cleaned = ingest.clean_usage(t.usage_daily)
     _fresh(spark, name, database)
     return ingest.merge_usage(spark, cleaned, name, run_location(spark, name), database)
+
+
+# Streaming jobs: the table folder is watched as a landing folder (only the
+# files of the named table are picked up), every file available is
+# processed, and the maintained table is returned.
+
+def _run_usage_stream(spark: SparkSession, tables_dir: str) -> usage_feed.UsageFeedTables:
+    tables = usage_feed.UsageFeedTables(run_location(spark, "usage-stream"))
+    for name in (tables.landed, tables.daily_totals, tables.late, tables.alerts):
+        _fresh(spark, name, None)
+    stream = usage_feed.read_usage_stream(spark, tables_dir, file_glob="usage_daily.parquet")
+    usage_feed.start_usage_stream(stream, tables, stream_checkpoint(spark, "usage")).awaitTermination()
+    return tables
+
+
+def stream_usage_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arriving usage records landed once each."""
+    return usage_feed.landed_usage(spark, _run_usage_stream(spark, tables_dir))
+
+
+def stream_daily_usage_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily totals of records arriving within the grace period."""
+    return usage_feed.daily_usage_totals(spark, _run_usage_stream(spark, tables_dir))
+
+
+def stream_late_usage_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that arrived after the grace period, with days late."""
+    return usage_feed.late_usage(spark, _run_usage_stream(spark, tables_dir))
+
+
+def stream_data_threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer-months whose data reached the threshold, kept current."""
+    return usage_feed.threshold_alerts(spark, _run_usage_stream(spark, tables_dir))
+
+
+def stream_invoice_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billing records validated and accepted once as they land."""
+    tables = invoice_feed.InvoiceFeedTables(run_location(spark, "invoice-stream"))
+    for name in (tables.invoices, tables.quarantine):
+        _fresh(spark, name, None)
+    stream = invoice_feed.read_invoice_stream(spark, tables_dir, file_glob="invoice_feed.parquet")
+    invoice_feed.start_invoice_stream(stream, tables, stream_checkpoint(spark, "invoices")).awaitTermination()
+    return invoice_feed.accepted_records(spark, tables)
+
+
+def stream_subscriber_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer master with the change feed applied as it arrives."""
+    t = Tables(spark, tables_dir)
+    tables = subscriber_changes.MasterTables(run_location(spark, "master-stream"))
+    for name in (tables.base, tables.winners, tables.master):
+        _fresh(spark, name, None)
+    subscriber_changes.initialise_master(t.subscribers, tables)
+    stream = subscriber_changes.read_change_stream(spark, tables_dir, file_glob="subscriber_changes.parquet")
+    subscriber_changes.start_change_stream(stream, tables, stream_checkpoint(spark, "changes")).awaitTermination()
+    return subscriber_changes.current_master(spark, tables)
