@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subscriber_analytics.plans import billing, cohorts, ingest, quality, subscribers
+from subscriber_analytics.plans import billing, cohorts, ingest, models, monthly_batch, quality, subscribers
 from subscriber_analytics.plans import usage as usage_plans
 from subscriber_analytics.session import run_location, stream_checkpoint
 from subscriber_analytics.streaming import invoice_feed, subscriber_changes, usage_feed
@@ -382,3 +382,24 @@ def stream_subscriber_upserts(spark: SparkSession, tables_dir: str) -> DataFrame
     stream = subscriber_changes.read_change_stream(spark, tables_dir, file_glob="subscriber_changes.parquet")
     subscriber_changes.start_change_stream(stream, tables, stream_checkpoint(spark, "changes")).awaitTermination()
     return subscriber_changes.current_master(spark, tables)
+
+
+def usage_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers clustered into usage profiles by their usage mix."""
+    return models.usage_segments(Tables(spark, tables_dir).usage_daily)
+
+
+def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each current customer is not billed next month."""
+    t = Tables(spark, tables_dir)
+    return models.churn_propensity(t.invoices, t.usage_daily)
+
+
+def next_month_data_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's forecast mobile data for the next month."""
+    return models.next_month_data_forecast(Tables(spark, tables_dir).usage_daily)
+
+
+def monthly_report_batch(spark: SparkSession, tables_dir: str, month: str = "2026-06") -> DataFrame:
+    """Write the ten monthly reports of ``month`` to their own tables."""
+    return monthly_batch.run_monthly_batch(spark, tables_dir, run_location(spark, "monthly-reports"), month)
