@@ -47,13 +47,12 @@ def argmax_rows(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
-    Written as ``max(struct(order..., rest...))`` so that it is a plain
-    aggregation with map-side partial merging instead of a sort of every
-    row of a key.
+    A ``row_number`` filter, which Spark runs as a partial group limit
+    before the shuffle, so each task sends at most one row per key.  Rows
+    tied on ``order`` must be copies of each other (any one is kept).
     """
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.max(F.struct(*[F.col(c) for c in [*order, *rest]])).alias("_latest")
-    return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [*order, *rest]])
+    w = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order])
+    return df.withColumn("_version", F.row_number().over(w)).filter(F.col("_version") == 1).drop("_version")
 
 
 def measure_sums(measures: Sequence[str], prefix: str = "") -> list[Column]:

@@ -64,7 +64,9 @@ def usage_segments(usage: DataFrame, k: int = 4, seed: int = 7, max_iter: int =
     each cluster by its centre: the least active is ``idle``, the others
     are ``data-heavy``, ``voice-heavy`` or ``sms-heavy`` by their largest
     share (``mixed`` when no share reaches one half)."""
-    mix = usage_mix(usage)
+    # One row per customer, read by every k-means iteration: materialise it
+    # once (a reliable checkpoint also cuts the lineage back to raw usage).
+    mix = usage_mix(usage).checkpoint(eager=True)
     assembled = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw").transform(mix)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
     scaled = scaler.transform(assembled)
@@ -121,7 +123,8 @@ def churn_propensity(invoices: DataFrame, usage: DataFrame, score_month: str = "
     ``score_month``, whose following month is known, and applied to the
     customers of ``score_month``.
     """
-    features = customer_month_features(invoices, usage)
+    # Read once per optimiser iteration: materialise the feature table first.
+    features = customer_month_features(invoices, usage).checkpoint(eager=True)
     first = shift_month(score_month, -train_months)
     train = features.filter((F.col("month") >= first) & (F.col("month") < score_month))
     score = features.filter(F.col("month") == score_month)

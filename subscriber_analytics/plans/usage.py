@@ -42,6 +42,19 @@ def subscriber_age_bands(subscribers: DataFrame) -> DataFrame:
     return subscribers.select("customer_id", "age", age_band("age").alias("age_band"))
 
 
+def with_month(usage: DataFrame) -> DataFrame:
+    """Adds ``month``, the first day of the usage date's month.
+
+    Grouping on a date is cheaper than on formatted text; reports turn it
+    into ``yyyy-MM`` text only after aggregating (:func:`month_as_text`).
+    """
+    return usage.withColumn("month", F.trunc("usage_date", "month"))
+
+
+def month_as_text(df: DataFrame) -> DataFrame:
+    return df.withColumn("month", month_text("month"))
+
+
 def _band_means(rows: DataFrame, subscribers: DataFrame, keys: list[str]) -> DataFrame:
     per_customer = rows.groupBy(*keys, "customer_id").agg(
         *[F.sum(m).alias(f"s_{m}") for m in USAGE_MEASURES],
@@ -69,7 +82,7 @@ def usage_by_age_band(usage: DataFrame, subscribers: DataFrame, month: str = CUR
 
 def monthly_usage_by_age_band(usage: DataFrame, subscribers: DataFrame) -> DataFrame:
     """:func:`usage_by_age_band` for every month of the usage history."""
-    return _band_means(usage.withColumn("month", month_text("usage_date")), subscribers, ["month"])
+    return month_as_text(_band_means(with_month(usage), subscribers, ["month"]))
 
 
 def weekend_usage_by_sex(usage: DataFrame, subscribers: DataFrame, month: str = CURRENT_MONTH,
@@ -101,13 +114,20 @@ def top_data_user_by_age_band(usage: DataFrame, subscribers: DataFrame, month: s
 
 def monthly_top_data_user_by_band(usage: DataFrame, subscribers: DataFrame, through_day: int = 15) -> DataFrame:
     """:func:`top_data_user_by_age_band` for every month of the history."""
-    rows = usage.filter(F.dayofmonth("usage_date") <= through_day).withColumn("month", month_text("usage_date"))
-    return _top_data_users(rows, subscribers, ["month"])
+    rows = with_month(usage.filter(F.dayofmonth("usage_date") <= through_day))
+    return month_as_text(_top_data_users(rows, subscribers, ["month"]))
 
 
 def _threshold_dates(rows: DataFrame, subscribers: DataFrame, keys: list[str], k: int,
                      threshold_mb: int) -> DataFrame:
-    daily = rows.groupBy(*keys, "customer_id", "usage_date").agg(F.sum(zero_if_null("data_mb")).alias("day_mb"))
+    # Both branches below read ``daily``; stating the null filters here keeps
+    # the two plans identical, so Spark computes the aggregation once and
+    # reuses its shuffle.
+    present = F.col("customer_id").isNotNull()
+    for key in keys:
+        present = present & F.col(key).isNotNull()
+    daily = (rows.filter(present).groupBy(*keys, "customer_id", "usage_date")
+             .agg(F.sum(zero_if_null("data_mb")).alias("day_mb")))
     totals = daily.groupBy(*keys, "customer_id").agg(F.sum("day_mb").alias("total_mb"))
     banded = totals.join(subscriber_bands(subscribers), "customer_id")
     picked = top_k_per_group(banded, [*keys, "age_band"], [F.desc("total_mb"), F.asc("customer_id")], k)
@@ -133,8 +153,7 @@ def data_threshold_date(usage: DataFrame, subscribers: DataFrame, month: str = C
 def monthly_data_threshold_date(usage: DataFrame, subscribers: DataFrame, k: int = 3,
                                 threshold_mb: int = THRESHOLD_MB) -> DataFrame:
     """:func:`data_threshold_date` for every month of the history."""
-    return _threshold_dates(usage.withColumn("month", month_text("usage_date")), subscribers, ["month"], k,
-                            threshold_mb)
+    return month_as_text(_threshold_dates(with_month(usage), subscribers, ["month"], k, threshold_mb))
 
 
 def distinct_usage(usage: DataFrame) -> DataFrame:
@@ -156,12 +175,12 @@ def customer_daily_data(usage: DataFrame, keys: tuple[str, ...] = ()) -> DataFra
 def data_threshold_crossings(usage: DataFrame, threshold_mb: int = THRESHOLD_MB) -> DataFrame:
     """Per customer and month, the first day their running data total
     reaches ``threshold_mb``, and that total.  Exact repeats count once."""
-    daily = customer_daily_data(distinct_usage(usage).withColumn("month", month_text("usage_date")), ("month",))
+    daily = customer_daily_data(with_month(distinct_usage(usage)), ("month",))
     cum = running_sum(daily, ["customer_id", "month"], "usage_date", "day_data_mb", "cumulative_data_mb")
-    return (cum.filter(F.col("cumulative_data_mb") >= threshold_mb)
-            .groupBy("customer_id", "month")
-            .agg(F.min("usage_date").alias("crossing_date"),
-                 F.min_by("cumulative_data_mb", "usage_date").alias("cumulative_data_mb")))
+    return month_as_text(cum.filter(F.col("cumulative_data_mb") >= threshold_mb)
+                         .groupBy("customer_id", "month")
+                         .agg(F.min("usage_date").alias("crossing_date"),
+                              F.min_by("cumulative_data_mb", "usage_date").alias("cumulative_data_mb")))
 
 
 def customer_peak_data_days(usage: DataFrame) -> DataFrame:
@@ -221,12 +240,12 @@ def usage_by_iso_weekday(usage: DataFrame) -> DataFrame:
 
 def usage_by_province_month(usage: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Monthly usage totals per province as stored."""
-    per_customer = (usage.groupBy("customer_id", month_text("usage_date").alias("month"))
+    per_customer = (with_month(usage).groupBy("customer_id", "month")
                     .agg(F.count(F.lit(1)).alias("row_count"), *measure_sums(USAGE_MEASURES)))
     located = per_customer.join(subscribers.select("customer_id", "province"), "customer_id")
-    return (located.groupBy("province", "month")
-            .agg(F.count(F.lit(1)).alias("customers"), F.sum("row_count").alias("row_count"),
-                 *[F.sum(m).alias(m) for m in USAGE_MEASURES]))
+    return month_as_text(located.groupBy("province", "month")
+                         .agg(F.count(F.lit(1)).alias("customers"), F.sum("row_count").alias("row_count"),
+                              *[F.sum(m).alias(m) for m in USAGE_MEASURES]))
 
 
 def customer_usage_profile(usage: DataFrame) -> DataFrame:
