@@ -32,6 +32,32 @@ def age_band(age: str | Column = "age", upper: tuple[int, ...] = AGE_BAND_UPPER)
     return expr.otherwise(F.lit(len(upper) + 1)).cast("int")
 
 
+def case_when(branches: list[tuple[Column, object]], default=None) -> Column:
+    """The value of the first branch whose condition is true; a NULL
+    condition falls through; ``default`` (NULL unless given) otherwise."""
+    expr = None
+    for cond, value in branches:
+        v = value if isinstance(value, Column) else F.lit(value)
+        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
+    if default is None:
+        return expr
+    return expr.otherwise(default if isinstance(default, Column) else F.lit(default))
+
+
+def text_contains(c: str | Column, needle: str) -> Column:
+    """Literal, case-sensitive substring test (pushed to Parquet scans)."""
+    return _col(c).contains(needle)
+
+
+def day_of_month(d: str | Column) -> Column:
+    return F.dayofmonth(_col(d))
+
+
+def round_decimal(c: str | Column, scale: int = 2) -> Column:
+    """Round half up to ``scale`` decimals by casting to decimal."""
+    return _col(c).cast(f"decimal(17,{scale})")
+
+
 def in_range(c: str | Column, lo, hi) -> Column:
     """Inclusive range test."""
     return _col(c).between(lo, hi)

@@ -1,5 +1,10 @@
-"""Relational building blocks: flags from joins, top-k per group, argmax
-with ties, latest version per key and per-key usage totals."""
+"""Relational building blocks: filters, joins that enrich, flag, restrict
+or exclude, grouped aggregates, top-k, set operations, argmax with ties and
+latest version per key.
+
+Each is a composition of DataFrame operations, so Catalyst still sees and
+optimises the whole plan a report builds from them.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +13,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscriber_analytics.functions.expressions import zero_if_null
+from subscriber_analytics.functions.expressions import round_half_up_div, zero_if_null
+
+_COMPARISONS = {
+    "==": lambda a, b: a == b,
+    "!=": lambda a, b: a != b,
+    "<": lambda a, b: a < b,
+    "<=": lambda a, b: a <= b,
+    ">": lambda a, b: a > b,
+    ">=": lambda a, b: a >= b,
+}
+
+
+def filter_compare(df: DataFrame, left: str, op: str, right) -> DataFrame:
+    """Rows where column ``left`` compares with ``right`` (a literal, or a
+    ``Column`` for a column-to-column test) by ``op``."""
+    return df.filter(_COMPARISONS[op](F.col(left), right))
+
+
+def filter_in(df: DataFrame, col: str | Column, values: Sequence) -> DataFrame:
+    """Rows whose value is in ``values``."""
+    c = F.col(col) if isinstance(col, str) else col
+    return df.filter(c.isin(list(values)))
+
+
+def filter_any(df: DataFrame, *predicates: Column) -> DataFrame:
+    """Rows meeting at least one predicate."""
+    condition = predicates[0]
+    for p in predicates[1:]:
+        condition = condition | p
+    return df.filter(condition)
+
+
+def filter_having(df: DataFrame, keys: Sequence[str], agg: Column, predicate) -> DataFrame:
+    """Groups whose aggregate meets ``predicate`` (a function of the
+    aggregate column), one row per group with the aggregate as ``value``."""
+    grouped = df.groupBy(*keys).agg(agg.alias("value"))
+    return grouped.filter(predicate(F.col("value")))
+
+
+def join_enrich(fact: DataFrame, dim: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Inner join attaching ``cols`` of ``dim``; rows without a match drop."""
+    return fact.join(dim.select(*keys, *cols), list(keys), "inner")
 
 
-def attach_flag(left: DataFrame, right: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+def join_match_flag(left: DataFrame, right: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Left-join ``left`` to the distinct keys of ``right`` and add a non-null
     boolean ``flag`` that is true where a right row exists.
 
@@ -22,6 +68,112 @@ def attach_flag(left: DataFrame, right: DataFrame, keys: Sequence[str], flag: st
     return left.join(marks, list(keys), "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def join_lookup_flag(fact: DataFrame, dim: DataFrame, keys: Sequence[str], predicate: Column,
+                     flag: str) -> DataFrame:
+    """Flag ``fact`` rows whose dimension row meets ``predicate``.  The
+    predicate is applied to the dimension before the join, so it reaches
+    the dimension's scan."""
+    return join_match_flag(fact, dim.filter(predicate), keys, flag)
+
+
+def join_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``left`` without a match in ``right``."""
+    return left.join(right.select(*keys), list(keys), "left_anti")
+
+
+def join_semi(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``left`` with at least one match in ``right``, each once."""
+    return left.join(right.select(*keys), list(keys), "left_semi")
+
+
+def count_rows(df: DataFrame, keys: Sequence[str], out: str = "rows") -> DataFrame:
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
+
+
+def count_values(df: DataFrame, keys: Sequence[str], col: str, out: str | None = None) -> DataFrame:
+    """Non-null values of ``col`` per group, duplicates included."""
+    return df.groupBy(*keys).agg(F.count(col).alias(out or f"{col}_count"))
+
+
+def sum_by(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Totals per group; NULL values add nothing."""
+    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])
+
+
+def avg_by(df: DataFrame, keys: Sequence[str], cols: Sequence[str], scale: int = 2) -> DataFrame:
+    """Exact means per group of integer measures, rounded half up to
+    ``scale`` decimals; NULLs are ignored and an all-NULL group gives NULL.
+    Sums and counts merge map-side, so the means cost one shuffle of
+    partial results."""
+    sums = df.groupBy(*keys).agg(*[F.sum(c).alias(f"_s_{c}") for c in cols],
+                                 *[F.count(c).alias(f"_n_{c}") for c in cols])
+    return sums.select(*keys, *[round_half_up_div(f"_s_{c}", f"_n_{c}", scale).alias(f"avg_{c}") for c in cols])
+
+
+def max_by_group(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Maximum of each column per group (numbers or text)."""
+    return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in cols])
+
+
+def combined_total(df: DataFrame, keys: Sequence[str], cols: Sequence[str], out: str) -> DataFrame:
+    """The sum of several columns' totals per group, NULL counted as 0."""
+    total = None
+    for c in cols:
+        part = F.sum(zero_if_null(c))
+        total = part if total is None else total + part
+    return df.groupBy(*keys).agg(total.alias(out))
+
+
+def count_where(df: DataFrame, keys: Sequence[str], predicate: Column, out: str = "rows",
+                include_zero: bool = False) -> DataFrame:
+    """Rows per group meeting ``predicate`` (a NULL test is not a match);
+    groups with none are dropped unless ``include_zero``."""
+    counted = df.groupBy(*keys).agg(F.count_if(F.coalesce(predicate, F.lit(False))).alias(out))
+    return counted if include_zero else counted.filter(F.col(out) > 0)
+
+
+def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return df.select(*cols).distinct()
+
+
+def aggregate_then_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_aggs: Sequence[Column],
+                        right_aggs: Sequence[Column], how: str = "inner") -> DataFrame:
+    """Totals of two tables of different grain side by side: each is
+    aggregated to the key first, so the join is one-to-one and neither
+    side's rows multiply the other's totals."""
+    return left.groupBy(*keys).agg(*left_aggs).join(right.groupBy(*keys).agg(*right_aggs), list(keys), how)
+
+
+def sort_rows(df: DataFrame, *order: Column) -> DataFrame:
+    """A global sort (range-partitioned, so it scales with the data)."""
+    return df.orderBy(*order)
+
+
+def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows by ``order``: a per-partition top-k merged into
+    one, never a full sort."""
+    return df.orderBy(*order).limit(k)
+
+
+def preview(df: DataFrame, order: Sequence[Column], n: int = 20) -> DataFrame:
+    """A bounded, ordered preview of a result (a top-n, not a print)."""
+    return top_k(df, order, n)
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Concatenation by column position, duplicates kept."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.union(df)
+    return out
+
+
+def intersect_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct keys present in both tables.  NULL keys never match (unlike
+    ``intersect``, which treats NULLs as equal)."""
+    return left.select(*keys).join(right.select(*keys), list(keys), "left_semi").distinct()
+
+
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str | None = None, ties: bool = False) -> DataFrame:
     """The first ``k`` rows of each group by ``order``.

@@ -9,6 +9,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def partition_max(df: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
+    """Every row with its group's maximum of ``col``.
+
+    The maxima are a grouped aggregate joined back rather than a window, so
+    a handful of huge groups never means a handful of huge tasks; adaptive
+    execution broadcasts the small side once its size is known.
+    """
+    return df.join(df.groupBy(*keys).agg(F.max(col).alias(out)), list(keys))
+
+
+def partition_total(df: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
+    """Every row with its group's total of ``col`` (joined back, as above)."""
+    return df.join(df.groupBy(*keys).agg(F.sum(col).alias(out)), list(keys))
+
+
+def global_max(df: DataFrame, cols: Sequence[str], suffix: str = "_max") -> DataFrame:
+    """Every row with the table-wide maximum of each column, from one
+    scalar subquery (no window over a constant key, no cross join)."""
+    maxima = df.agg(F.struct(*[F.max(c).alias(c) for c in cols])).scalar()
+    return df.select("*", *[maxima.getField(c).alias(c + suffix) for c in cols])
+
+
 def running_sum(df: DataFrame, keys: Sequence[str], order: str, col: str, out: str) -> DataFrame:
     """Cumulative sum of ``col`` within each group, in ``order`` order, on a
     ROWS frame from the first row to the current one."""

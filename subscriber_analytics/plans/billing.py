@@ -19,8 +19,9 @@ from subscriber_analytics.functions.expressions import (
     month_text,
     round_half_up_div,
     shift_month,
+    text_contains,
 )
-from subscriber_analytics.operators.relational import attach_flag
+from subscriber_analytics.operators.relational import join_lookup_flag, join_match_flag
 from subscriber_analytics.schemas import MONEY
 
 CURRENT_MONTH = "2026-06"
@@ -62,7 +63,7 @@ def multi_contract_customer_count(invoices: DataFrame, subscribers: DataFrame, m
 
 def _carried_over(invoices: DataFrame, current: str, previous: str) -> DataFrame:
     prior = month_lines(invoices, previous).filter(F.col("offer_id").isNotNull())
-    return attach_flag(month_lines(invoices, current), prior, ["customer_id", "offer_id", "amount"], "carried_over")
+    return join_match_flag(month_lines(invoices, current), prior, ["customer_id", "offer_id", "amount"], "carried_over")
 
 
 def loyalty_discount(invoices: DataFrame, current: str = CURRENT_MONTH, previous: str = PREVIOUS_MONTH,
@@ -83,7 +84,7 @@ def loyalty_discount_by_customer(invoices: DataFrame, current: str = CURRENT_MON
                                  previous: str = PREVIOUS_MONTH, rate: str = LOYALTY_RATE) -> DataFrame:
     """Current lines with ``rate`` off every line of customers already
     invoiced the month before, whatever the offer or amount."""
-    flagged = attach_flag(month_lines(invoices, current), month_lines(invoices, previous), ["customer_id"],
+    flagged = join_match_flag(month_lines(invoices, current), month_lines(invoices, previous), ["customer_id"],
                           "returning")
     return flagged.select(*LINE_COLUMNS[:3],
                           adjust_price("amount", F.col("returning"), _keep_factor(rate)).alias("discounted_amount"),
@@ -95,7 +96,7 @@ def _all_months_flagged(invoices: DataFrame) -> DataFrame:
     lines = invoices.withColumn("_month", month)
     prior = (invoices.filter(F.col("offer_id").isNotNull())
              .select("customer_id", "offer_id", "amount", F.add_months(month, 1).alias("_month")))
-    return attach_flag(lines, prior, ["customer_id", "offer_id", "amount", "_month"], "carried_over")
+    return join_match_flag(lines, prior, ["customer_id", "offer_id", "amount", "_month"], "carried_over")
 
 
 def loyalty_discount_all_months(invoices: DataFrame, rate: str = LOYALTY_RATE) -> DataFrame:
@@ -122,7 +123,7 @@ def loyalty_discount_totals(invoices: DataFrame, rate: str = LOYALTY_RATE) -> Da
 def offers_matching_keyword(offers: DataFrame, keyword: str = UNLIMITED_DATA) -> DataFrame:
     """Offers whose description contains ``keyword`` literally (case,
     accents and spacing must match)."""
-    return offers.filter(F.col("description").contains(keyword)).select("offer_id", "description", "list_price")
+    return offers.filter(text_contains("description", keyword)).select("offer_id", "description", "list_price")
 
 
 def offer_surcharge(discounted: DataFrame, offers: DataFrame, keyword: str = UNLIMITED_DATA,
@@ -130,8 +131,7 @@ def offer_surcharge(discounted: DataFrame, offers: DataFrame, keyword: str = UNL
     """Raise ``amount`` and ``discounted_amount`` by ``rate`` on lines whose
     offer mentions ``keyword``; the discount is already rounded, so the
     surcharge applies to the rounded value."""
-    surcharged = offers_matching_keyword(offers, keyword)
-    flagged = attach_flag(discounted, surcharged, ["offer_id"], "surcharged")
+    flagged = join_lookup_flag(discounted, offers, ["offer_id"], text_contains("description", keyword), "surcharged")
     factor = str(Decimal(1) + Decimal(rate))
     return flagged.select(
         "customer_id", "offer_id",
@@ -169,7 +169,7 @@ def duplicate_invoice_lines(invoices: DataFrame) -> DataFrame:
 
 def invoice_offer_exceptions(invoices: DataFrame, offers: DataFrame) -> DataFrame:
     """Lines whose offer is missing or not in the catalogue."""
-    flagged = attach_flag(invoices, offers, ["offer_id"], "known_offer")
+    flagged = join_match_flag(invoices, offers, ["offer_id"], "known_offer")
     return (flagged.filter(~F.col("known_offer"))
             .select(*LINE_COLUMNS,
                     F.when(F.col("offer_id").isNull(), "missing_offer").otherwise("unknown_offer").alias("issue")))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from subscriber_analytics.schemas import TABLE_SCHEMAS
 
@@ -19,6 +21,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def ingest_typed(raw: DataFrame, schema: StructType, names: dict[str, str] | None = None) -> DataFrame:
+    """A typed table from raw records: each field of ``schema`` is taken
+    from the raw column of the same name (or ``names[field]``) and cast to
+    the field's type."""
+    names = names or {}
+    return raw.select(*[F.col(names.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def table_scan(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """Read a catalog table by bare or database-qualified name."""
     return spark.read.table(f"{database}.{name}" if database else name)
