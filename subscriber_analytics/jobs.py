@@ -151,6 +151,11 @@ def offer_surcharge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing.offer_surcharge(billing.loyalty_discount(t.invoices), t.offers)
 
 
+def offer_surcharge_all_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.offer_surcharge_all_months(t.invoices, t.offers)
+
+
 def repriced_contract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return billing.repriced_contract_lines(t.invoices)

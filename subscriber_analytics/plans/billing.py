@@ -141,6 +141,13 @@ def offer_surcharge(discounted: DataFrame, offers: DataFrame, keyword: str = UNL
     )
 
 
+def offer_surcharge_all_months(invoices: DataFrame, offers: DataFrame, keyword: str = UNLIMITED_DATA,
+                               rate: str = SURCHARGE_RATE, loyalty_rate: str = LOYALTY_RATE) -> DataFrame:
+    """:func:`offer_surcharge` over every billing month: each month's lines,
+    discounted against the month before, then surcharged."""
+    return offer_surcharge(loyalty_discount_all_months(invoices, loyalty_rate), offers, keyword, rate)
+
+
 def repriced_contract_lines(invoices: DataFrame, current: str = CURRENT_MONTH,
                             previous: str = PREVIOUS_MONTH) -> DataFrame:
     """Current lines of offers the customer held last month, but never at
@@ -290,6 +297,15 @@ SELECT customer_id, offer_id,
 FROM (SELECT d.*, offer_id IN (SELECT offer_id FROM offers WHERE contains(description, 'datos ilimitados')) IS TRUE AS s FROM d)
 """
 
+OFFER_SURCHARGE_ALL_MONTHS_SQL = f"""
+WITH d AS ({LOYALTY_DISCOUNT_ALL_MONTHS_SQL})
+SELECT customer_id, offer_id,
+       CASE WHEN s THEN CAST(amount * 1.15 AS DECIMAL(17,2)) ELSE amount END AS amount,
+       CASE WHEN s THEN CAST(discounted_amount * 1.15 AS DECIMAL(17,2)) ELSE discounted_amount END AS discounted_amount,
+       invoice_date
+FROM (SELECT d.*, offer_id IN (SELECT offer_id FROM offers WHERE contains(description, 'datos ilimitados')) IS TRUE AS s FROM d)
+"""
+
 REPRICED_CONTRACT_LINES_SQL = f"""
 SELECT customer_id, offer_id, amount, invoice_date FROM invoices c
 WHERE {_JUNE} AND offer_id IS NOT NULL

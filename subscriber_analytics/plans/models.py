@@ -4,7 +4,7 @@ propensity by logistic regression, and a per-customer data forecast.
 Features are built with DataFrame aggregations; training and scoring use
 Spark MLlib, whose estimators run as distributed jobs over the feature
 table.  Only model parameters (a few centroids or coefficients) ever reach
-the driver.
+the Spark driver.
 """
 
 from __future__ import annotations

@@ -17,6 +17,7 @@ CASES = {
     "loyalty_discount_totals": b.LOYALTY_DISCOUNT_TOTALS_SQL,
     "offers_matching_keyword": b.OFFERS_MATCHING_KEYWORD_SQL,
     "offer_surcharge": b.OFFER_SURCHARGE_SQL,
+    "offer_surcharge_all_months": b.OFFER_SURCHARGE_ALL_MONTHS_SQL,
     "repriced_contract_lines": b.REPRICED_CONTRACT_LINES_SQL,
     "invoice_preview": b.INVOICE_PREVIEW_SQL,
     "duplicate_invoice_lines": b.DUPLICATE_INVOICE_LINES_SQL,
