@@ -338,8 +338,8 @@ def ingest_usage_daily(spark: SparkSession, tables_dir: str, name: str = "usage_
 # files of the named table are picked up), every file available is
 # processed, and the maintained table is returned.
 
-def _run_usage_stream(spark: SparkSession, tables_dir: str) -> usage_feed.UsageFeedTables:
-    tables = usage_feed.UsageFeedTables(run_location(spark, "usage-stream"))
+def _run_usage_stream(spark: SparkSession, tables_dir: str, outputs: tuple[str, ...]) -> usage_feed.UsageFeedTables:
+    tables = usage_feed.UsageFeedTables(run_location(spark, "usage-stream"), outputs=outputs)
     for name in (tables.landed, tables.daily_totals, tables.late, tables.alerts):
         _fresh(spark, name, None)
     stream = usage_feed.read_usage_stream(spark, tables_dir, file_glob="usage_daily.parquet")
@@ -349,22 +349,22 @@ def _run_usage_stream(spark: SparkSession, tables_dir: str) -> usage_feed.UsageF
 
 def stream_usage_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arriving usage records landed once each."""
-    return usage_feed.landed_usage(spark, _run_usage_stream(spark, tables_dir))
+    return usage_feed.landed_usage(spark, _run_usage_stream(spark, tables_dir, ()))
 
 
 def stream_daily_usage_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily totals of records arriving within the grace period."""
-    return usage_feed.daily_usage_totals(spark, _run_usage_stream(spark, tables_dir))
+    return usage_feed.daily_usage_totals(spark, _run_usage_stream(spark, tables_dir, ("daily_totals",)))
 
 
 def stream_late_usage_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that arrived after the grace period, with days late."""
-    return usage_feed.late_usage(spark, _run_usage_stream(spark, tables_dir))
+    return usage_feed.late_usage(spark, _run_usage_stream(spark, tables_dir, ("late",)))
 
 
 def stream_data_threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer-months whose data reached the threshold, kept current."""
-    return usage_feed.threshold_alerts(spark, _run_usage_stream(spark, tables_dir))
+    return usage_feed.threshold_alerts(spark, _run_usage_stream(spark, tables_dir, ("alerts",)))
 
 
 def stream_invoice_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,16 +41,18 @@ def append_unseen(rows: DataFrame, name: str, keys: Sequence[str], location: str
     unseen.select(*stored.columns).write.insertInto(name)
 
 
-def replace_partitions(rows: DataFrame, name: str, location: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(rows: DataFrame, name: str, location: str, partition_by: Sequence[str],
+                       reads_target: bool = False) -> None:
     """Write ``rows`` over exactly the partitions they cover.
 
-    ``rows`` is checkpointed first, so it may be computed from the table it
-    replaces (the lineage back to the old files is cut before they go).
+    With ``reads_target`` (``rows`` is computed from the table it replaces)
+    ``rows`` is checkpointed first, which cuts the lineage back to the old
+    files before they are replaced.
     """
     spark = rows.sparkSession
     if not table_exists(spark, name):
         (rows.write.mode("errorifexists").format("parquet").option("path", location)
          .partitionBy(*partition_by).saveAsTable(name))
         return
-    frozen = rows.checkpoint(eager=True)
+    frozen = rows.checkpoint(eager=True) if reads_target else rows
     catalog.overwrite_partitions(frozen.select(*spark.read.table(name).columns), name)

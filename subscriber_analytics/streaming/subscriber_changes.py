@@ -71,7 +71,7 @@ def process_change_batch(batch: DataFrame, tables: MasterTables) -> None:
         stored = spark.read.table(tables.winners).join(shards, "shard", "left_semi").drop("shard")
         candidates = stored.unionByName(candidates)
     winners = latest_changes(candidates).withColumn("shard", shard_of("customer_id", tables.shards))
-    replace_partitions(winners, tables.winners, tables.path(tables.winners), ["shard"])
+    replace_partitions(winners, tables.winners, tables.path(tables.winners), ["shard"], reads_target=True)
 
     base = spark.read.table(tables.base).join(shards, "shard", "left_semi").drop("shard")
     current = spark.read.table(tables.winners).join(shards, "shard", "left_semi").drop("shard")

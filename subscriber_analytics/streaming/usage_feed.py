@@ -44,6 +44,8 @@ class UsageFeedTables:
     daily_totals: str = "usage_daily_totals"
     late: str = "usage_late_quarantine"
     alerts: str = "data_threshold_alerts"
+    # Which derived tables to maintain besides the landed records.
+    outputs: tuple[str, ...] = ("daily_totals", "late", "alerts")
 
     def path(self, name: str) -> str:
         return f"{self.location.rstrip('/')}/{name}"
@@ -88,19 +90,23 @@ def process_usage_batch(batch: DataFrame, tables: UsageFeedTables, grace_days: i
     landed = spark.read.table(tables.landed)
     months = rows.select("usage_month").distinct()
     touched = landed.join(months, "usage_month", "left_semi")
-    replace_partitions(on_time_daily_totals(touched, grace_days), tables.daily_totals,
-                       tables.path(tables.daily_totals), ["usage_month"])
-    replace_partitions(late_records(touched, grace_days), tables.late, tables.path(tables.late), ["usage_month"])
-
-    pairs = rows.select("customer_id", "usage_month").distinct()
-    affected = landed.join(pairs, ["customer_id", "usage_month"], "left_semi")
-    fresh = data_threshold_crossings(affected.drop("usage_month"), threshold_mb).withColumnRenamed("month", "usage_month")
-    if spark.catalog.tableExists(tables.alerts):
-        kept = (spark.read.table(tables.alerts).join(months, "usage_month", "left_semi")
-                .join(pairs, ["customer_id", "usage_month"], "left_anti"))
-        fresh = kept.unionByName(fresh)
-    replace_partitions(fresh.select("customer_id", "crossing_date", "cumulative_data_mb", "usage_month"),
-                       tables.alerts, tables.path(tables.alerts), ["usage_month"])
+    if "daily_totals" in tables.outputs:
+        replace_partitions(on_time_daily_totals(touched, grace_days), tables.daily_totals,
+                           tables.path(tables.daily_totals), ["usage_month"])
+    if "late" in tables.outputs:
+        replace_partitions(late_records(touched, grace_days), tables.late, tables.path(tables.late), ["usage_month"])
+    if "alerts" in tables.outputs:
+        pairs = rows.select("customer_id", "usage_month").distinct()
+        affected = landed.join(pairs, ["customer_id", "usage_month"], "left_semi")
+        fresh = data_threshold_crossings(affected.drop("usage_month"), threshold_mb).withColumnRenamed(
+            "month", "usage_month")
+        merging = spark.catalog.tableExists(tables.alerts)
+        if merging:
+            kept = (spark.read.table(tables.alerts).join(months, "usage_month", "left_semi")
+                    .join(pairs, ["customer_id", "usage_month"], "left_anti"))
+            fresh = kept.unionByName(fresh)
+        replace_partitions(fresh.select("customer_id", "crossing_date", "cumulative_data_mb", "usage_month"),
+                           tables.alerts, tables.path(tables.alerts), ["usage_month"], reads_target=merging)
 
 
 def start_usage_stream(stream: DataFrame, tables: UsageFeedTables, checkpoint: str,
