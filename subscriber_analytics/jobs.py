@@ -20,263 +20,317 @@ from subscriber_analytics.sources.tables import Tables
 
 
 def usage_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean daily data, SMS and call minutes per age band in the current month."""
     t = Tables(spark, tables_dir)
     return usage_plans.usage_by_age_band(t.usage_daily, t.subscribers)
 
 
 def monthly_usage_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean daily usage per age band for every month of the history."""
     t = Tables(spark, tables_dir)
     return usage_plans.monthly_usage_by_age_band(t.usage_daily, t.subscribers)
 
 
 def subscriber_age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age band of every subscriber."""
     return usage_plans.subscriber_age_bands(Tables(spark, tables_dir).subscribers)
 
 
 def weekend_usage_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friday-to-Sunday data and mobile minutes per sex in the current month."""
     t = Tables(spark, tables_dir)
     return usage_plans.weekend_usage_by_sex(t.usage_daily, t.subscribers)
 
 
 def top_data_user_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heaviest data user of each age band over days 1-15 of the current month."""
     t = Tables(spark, tables_dir)
     return usage_plans.top_data_user_by_age_band(t.usage_daily, t.subscribers)
 
 
 def monthly_top_data_user_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heaviest data user of each age band over days 1-15 of every month."""
     t = Tables(spark, tables_dir)
     return usage_plans.monthly_top_data_user_by_band(t.usage_daily, t.subscribers)
 
 
 def data_threshold_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day each band's three heaviest users jointly reach 20 GB this month."""
     t = Tables(spark, tables_dir)
     return usage_plans.data_threshold_date(t.usage_daily, t.subscribers)
 
 
 def monthly_data_threshold_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day each band's three heaviest users jointly reach 20 GB, per month."""
     t = Tables(spark, tables_dir)
     return usage_plans.monthly_data_threshold_date(t.usage_daily, t.subscribers)
 
 
 def data_threshold_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day each customer's monthly data first reaches 20 GB."""
     return usage_plans.data_threshold_crossings(Tables(spark, tables_dir).usage_daily)
 
 
 def customer_peak_data_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's day or days of highest data use."""
     return usage_plans.customer_peak_data_days(Tables(spark, tables_dir).usage_daily)
 
 
 def customer_running_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative data per customer, day by day."""
     return usage_plans.customer_running_data(Tables(spark, tables_dir).usage_daily)
 
 
 def customer_share_of_band_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's share of their age band's data this month."""
     t = Tables(spark, tables_dir)
     return usage_plans.customer_share_of_band_data(t.usage_daily, t.subscribers)
 
 
 def top_data_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten heaviest data users over the whole history."""
     t = Tables(spark, tables_dir)
     return usage_plans.top_data_customers(t.usage_daily, t.subscribers)
 
 
 def top_data_customers_per_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three heaviest data users of the month per province."""
     t = Tables(spark, tables_dir)
     return usage_plans.top_data_customers_per_province(t.usage_daily, t.subscribers)
 
 
 def usage_by_iso_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage totals by ISO day of the week."""
     return usage_plans.usage_by_iso_weekday(Tables(spark, tables_dir).usage_daily)
 
 
 def usage_by_province_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage totals per province and month."""
     t = Tables(spark, tables_dir)
     return usage_plans.usage_by_province_month(t.usage_daily, t.subscribers)
 
 
 def customer_usage_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, active days, totals and mean daily data per customer."""
     return usage_plans.customer_usage_profile(Tables(spark, tables_dir).usage_daily)
 
 
 def line_activity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reporting span and days without a record per phone line."""
     return usage_plans.line_activity_gaps(Tables(spark, tables_dir).usage_daily)
 
 
 def usage_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily repeats, re-issues, missing readings and late arrivals."""
     return usage_plans.usage_quality_by_day(Tables(spark, tables_dir).usage_daily)
 
 
 def orphan_usage_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage of customer ids unknown to the customer master."""
     t = Tables(spark, tables_dir)
     return usage_plans.orphan_usage_rows(t.usage_daily, t.subscribers)
 
 
 def multi_contract_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with more than one contract line last month."""
     t = Tables(spark, tables_dir)
     return billing.multi_contract_customers(t.invoices, t.subscribers)
 
 
 def multi_contract_customer_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers held more than one line last month."""
     t = Tables(spark, tables_dir)
     return billing.multi_contract_customer_count(t.invoices, t.subscribers)
 
 
 def loyalty_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current lines with 7% off contracts carried over from last month."""
     t = Tables(spark, tables_dir)
     return billing.loyalty_discount(t.invoices)
 
 
 def loyalty_discount_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current lines with 7% off for every customer billed last month."""
     t = Tables(spark, tables_dir)
     return billing.loyalty_discount_by_customer(t.invoices)
 
 
 def loyalty_discount_all_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The carried-over discount for every month against the month before."""
     t = Tables(spark, tables_dir)
     return billing.loyalty_discount_all_months(t.invoices)
 
 
 def loyalty_discount_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines discounted and discount cost per month."""
     t = Tables(spark, tables_dir)
     return billing.loyalty_discount_totals(t.invoices)
 
 
 def offers_matching_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers whose description mentions unlimited data."""
     t = Tables(spark, tables_dir)
     return billing.offers_matching_keyword(t.offers)
 
 
 def offer_surcharge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discounted current lines with 15% more on unlimited-data offers."""
     t = Tables(spark, tables_dir)
     return billing.offer_surcharge(billing.loyalty_discount(t.invoices), t.offers)
 
 
 def offer_surcharge_all_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The surcharge on top of the discount for every month."""
     t = Tables(spark, tables_dir)
     return billing.offer_surcharge_all_months(t.invoices, t.offers)
 
 
 def repriced_contract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current lines of contracts held last month at another price."""
     t = Tables(spark, tables_dir)
     return billing.repriced_contract_lines(t.invoices)
 
 
 def invoice_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 20 current lines in report order."""
     t = Tables(spark, tables_dir)
     return billing.invoice_preview(t.invoices)
 
 
 def duplicate_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines occurring more than once identically."""
     t = Tables(spark, tables_dir)
     return billing.duplicate_invoice_lines(t.invoices)
 
 
 def invoice_offer_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose offer is missing or not in the catalogue."""
     t = Tables(spark, tables_dir)
     return billing.invoice_offer_exceptions(t.invoices, t.offers)
 
 
 def invoice_price_vs_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines billed at another price than the list price."""
     t = Tables(spark, tables_dir)
     return billing.invoice_price_vs_list(t.invoices, t.offers)
 
 
 def invoice_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, customers and revenue per month."""
     t = Tables(spark, tables_dir)
     return billing.invoice_month_totals(t.invoices)
 
 
 def offer_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, customers and revenue per offer and month."""
     t = Tables(spark, tables_dir)
     return billing.offer_revenue_by_month(t.invoices)
 
 
 def arpu_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and average revenue per billed customer per age band."""
     t = Tables(spark, tables_dir)
     return billing.arpu_by_age_band(t.invoices, t.subscribers)
 
 
 def offer_mix_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and customers per age band and offer this month."""
     t = Tables(spark, tables_dir)
     return billing.offer_mix_by_age_band(t.invoices, t.subscribers)
 
 
 def retained_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers billed in both months."""
     t = Tables(spark, tables_dir)
     return cohorts.retained_customers(t.invoices)
 
 
 def churned_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers billed last month but not this month."""
     t = Tables(spark, tables_dir)
     return cohorts.churned_customers(t.invoices)
 
 
 def new_customer_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current lines of customers not billed last month."""
     t = Tables(spark, tables_dir)
     return cohorts.new_customer_invoices(t.invoices)
 
 
 def new_customer_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bill and call minutes of each new customer."""
     t = Tables(spark, tables_dir)
     return cohorts.new_customer_minutes(t.invoices, t.usage_daily, t.subscribers)
 
 
 def retained_days_without_sms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SMS-free usage rows of each retained customer."""
     t = Tables(spark, tables_dir)
     return cohorts.retained_days_without_sms(t.invoices, t.usage_daily, t.subscribers)
 
 
 def retained_days_without_sms_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SMS-free usage rows of each retained customer, zeros included."""
     t = Tables(spark, tables_dir)
     return cohorts.retained_days_without_sms(t.invoices, t.usage_daily, t.subscribers, include_zero=True)
 
 
 def customer_value_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted usage score of single-contract customers, two decimals."""
     t = Tables(spark, tables_dir)
     return cohorts.customer_value_score(t.invoices, t.usage_daily, t.subscribers)
 
 
 def customer_value_score_3dp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The value score to three decimals."""
     t = Tables(spark, tables_dir)
     return cohorts.customer_value_score(t.invoices, t.usage_daily, t.subscribers, scale=3)
 
 
 def customer_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bill and usage totals per current customer, side by side."""
     t = Tables(spark, tables_dir)
     return cohorts.customer_month_summary(t.invoices, t.usage_daily)
 
 
 def monthly_cohort_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, retained and churned customers per month."""
     t = Tables(spark, tables_dir)
     return cohorts.monthly_cohort_counts(t.invoices)
 
 
 def subscriber_field_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing or malformed fields of the customer master."""
     t = Tables(spark, tables_dir)
     return quality.subscriber_field_issues(t.subscribers)
 
 
 def approx_distinct_lines_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct active lines per day."""
     t = Tables(spark, tables_dir)
     return quality.approx_distinct_lines_per_day(t.usage_daily)
 
 
 def approx_distinct_customers_per_offer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers ever billed per offer."""
     t = Tables(spark, tables_dir)
     return quality.approx_distinct_customers_per_offer(t.invoices)
 
 
 def approx_data_quantiles_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile of daily data per age band."""
     t = Tables(spark, tables_dir)
     return quality.data_quantiles_by_band(t.usage_daily, t.subscribers)
 
 
 def upsert_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer master after the change feed."""
     t = Tables(spark, tables_dir)
     return subscribers.upsert_subscribers(t.subscribers, t.subscriber_changes)
 
 
 def subscriber_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type-2 history of every customer record."""
     t = Tables(spark, tables_dir)
     return subscribers.subscriber_history(t.subscribers, t.subscriber_changes)
 

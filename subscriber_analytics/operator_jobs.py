@@ -72,10 +72,12 @@ def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Projections and filters
 
 def project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscriber names and ids, in that order."""
     return Tables(spark, tables_dir).subscribers.select("name", "customer_id")
 
 
 def derive_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current lines with their billing month and amount in cents added."""
     lines = billing.month_lines(Tables(spark, tables_dir).invoices, JUNE)
     return lines.withColumns({"billing_month": fx.month_text("invoice_date"),
                               "amount_cents": (F.col("amount") * 100).cast("bigint")})
@@ -90,6 +92,7 @@ def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def constant_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current lines tagged with their report month."""
     lines = billing.month_lines(Tables(spark, tables_dir).invoices, JUNE)
     return lines.withColumn("report_month", F.lit(JUNE))
 
@@ -256,6 +259,7 @@ def first_crossing(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Sorts and limits
 
 def sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current lines sorted by customer, then amount from highest."""
     lines = billing.month_lines(Tables(spark, tables_dir).invoices, JUNE)
     return rel.sort_rows(lines, F.asc("customer_id"), F.desc("amount"))
 
@@ -278,6 +282,7 @@ def top_k_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Set operations
 
 def union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last month's and this month's lines together, repeats kept."""
     inv = Tables(spark, tables_dir).invoices
     return rel.union_all(billing.month_lines(inv, MAY), billing.month_lines(inv, JUNE))
 
@@ -298,19 +303,23 @@ def case_when(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age band of every subscriber."""
     return usage.subscriber_age_bands(Tables(spark, tables_dir).subscribers)
 
 
 def text_contains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers whose description contains the unlimited-data phrase."""
     return billing.offers_matching_keyword(Tables(spark, tables_dir).offers)
 
 
 def day_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day of the month of every usage row."""
     rows = Tables(spark, tables_dir).usage_daily
     return rows.select("customer_id", "line_id", "usage_date", fx.day_of_month("usage_date").alias("day_of_month"))
 
 
 def iso_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ISO day of the week of every usage row."""
     rows = Tables(spark, tables_dir).usage_daily
     return rows.select("customer_id", "line_id", "usage_date", fx.iso_weekday("usage_date").alias("iso_weekday"))
 

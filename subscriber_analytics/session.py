@@ -19,9 +19,32 @@ DEFAULT_CONF = {
 }
 
 
+MIB = 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * MIB) -> dict[str, str]:
+    """Shuffle and scan sizing for a run over ``input_bytes`` of Parquet.
+
+    Scan splits are capped at ``target_partition_bytes``.  The initial
+    shuffle partition count starts from input size over twice that target
+    (the reports aggregate map-side, so shuffles carry far less than the
+    input), is at least two waves of the cluster's cores and at most 32768;
+    adaptive execution then coalesces small partitions towards the advisory
+    size and splits skewed ones.
+    """
+    partitions = max(2 * total_cores, input_bytes // (2 * target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(min(partitions, 32768)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
+    }
+
+
 def build_session(app_name: str = "subscriber-analytics", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings above plus ``conf``."""
+    """Create or reuse a session with the settings above plus ``conf``
+    (for example :func:`sizing_conf` for the input at hand)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
