@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subscriber_analytics.plans import billing, cohorts, ingest, models, monthly_batch, quality, subscribers
 from subscriber_analytics.plans import usage as usage_plans
-from subscriber_analytics.session import run_location, stream_checkpoint
+from subscriber_analytics.session import run_location, run_name, stream_checkpoint
 from subscriber_analytics.streaming import invoice_feed, subscriber_changes, usage_feed
 from subscriber_analytics.sources import catalog
 from subscriber_analytics.sources.tables import Tables
@@ -337,14 +337,10 @@ def subscriber_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Jobs that write tables.  Each run stores its files in a new folder under
 # the session's warehouse, so a rerun never meets a leftover directory, and
-# starts its tables afresh so that batches of other folders do not mix in.
-# The incremental, once-only behaviour lives in the library functions they
-# call, which keep appending to whatever table they are given.
-
-def _fresh(spark: SparkSession, name: str, database: str | None) -> None:
-    full = catalog.qualified(name, database)
-    if spark.catalog.tableExists(full):
-        spark.sql(f"DROP TABLE {full}")
+# (except where a fixed name is the point) writes tables named for the run,
+# so batches of other folders or concurrent runs never mix in.  The
+# incremental, once-only behaviour lives in the library functions they call,
+# which keep appending to whatever table they are given.
 
 def publish_subscribers_table(spark: SparkSession, tables_dir: str, name: str = "subscribers",
                               database: str = "default") -> DataFrame:
@@ -361,31 +357,31 @@ def load_invoice_months(spark: SparkSession, tables_dir: str, name: str = "invoi
     return ingest.load_invoice_months(t.invoices, name, run_location(spark, name), database)
 
 
-def ingest_invoice_feed(spark: SparkSession, tables_dir: str, table: str = "invoice_lines",
-                        quarantine_table: str = "invoice_feed_quarantine", database: str = "default") -> DataFrame:
+def ingest_invoice_feed(spark: SparkSession, tables_dir: str, table: str | None = None,
+                        quarantine_table: str | None = None, database: str = "default") -> DataFrame:
     """Validate the raw billing batch, quarantine bad records and append the
-    good ones once to the month-partitioned invoice table."""
+    good ones once to the month-partitioned invoice table (by default a
+    table of this run's own)."""
     t = Tables(spark, tables_dir)
-    _fresh(spark, table, database)
+    table = table or run_name("invoice_lines")
+    quarantine_table = quarantine_table or f"{table}_quarantine"
     return ingest.ingest_invoice_feed(t.invoice_feed, table, quarantine_table, run_location(spark, table), database)
 
 
-def invoice_feed_quarantine(spark: SparkSession, tables_dir: str, table: str = "invoice_lines",
-                            quarantine_table: str = "invoice_feed_quarantine",
-                            database: str = "default") -> DataFrame:
+def invoice_feed_quarantine(spark: SparkSession, tables_dir: str, database: str = "default") -> DataFrame:
     """The rejected records of the billing batch, as written by the ingest."""
-    ingest_invoice_feed(spark, tables_dir, table, quarantine_table, database)
-    return spark.read.table(catalog.qualified(quarantine_table, database))
+    table = run_name("invoice_lines")
+    ingest_invoice_feed(spark, tables_dir, table, f"{table}_quarantine", database)
+    return spark.read.table(catalog.qualified(f"{table}_quarantine", database))
 
 
-def ingest_usage_daily(spark: SparkSession, tables_dir: str, name: str = "usage_clean",
+def ingest_usage_daily(spark: SparkSession, tables_dir: str, name: str | None = None,
                        database: str = "default") -> DataFrame:
     """Clean usage (latest version per line and day) merged into a table
-    partitioned by usage month."""
+    partitioned by usage month (by default a table of this run's own)."""
     t = Tables(spark, tables_dir)
-    cleaned = ingest.clean_usage(t.usage_daily)
-    _fresh(spark, name, database)
-    return ingest.merge_usage(spark, cleaned, name, run_location(spark, name), database)
+    name = name or run_name("usage_clean")
+    return ingest.merge_usage(spark, ingest.clean_usage(t.usage_daily), name, run_location(spark, name), database)
 
 
 # Streaming jobs: the table folder is watched as a landing folder (only the
@@ -393,9 +389,10 @@ def ingest_usage_daily(spark: SparkSession, tables_dir: str, name: str = "usage_
 # processed, and the maintained table is returned.
 
 def _run_usage_stream(spark: SparkSession, tables_dir: str, outputs: tuple[str, ...]) -> usage_feed.UsageFeedTables:
-    tables = usage_feed.UsageFeedTables(run_location(spark, "usage-stream"), outputs=outputs)
-    for name in (tables.landed, tables.daily_totals, tables.late, tables.alerts):
-        _fresh(spark, name, None)
+    tables = usage_feed.UsageFeedTables(run_location(spark, "usage-stream"), landed=run_name("usage_landed"),
+                                        daily_totals=run_name("usage_daily_totals"),
+                                        late=run_name("usage_late_quarantine"), alerts=run_name("data_threshold_alerts"),
+                                        outputs=outputs)
     stream = usage_feed.read_usage_stream(spark, tables_dir, file_glob="usage_daily.parquet")
     usage_feed.start_usage_stream(stream, tables, stream_checkpoint(spark, "usage")).awaitTermination()
     return tables
@@ -423,9 +420,8 @@ def stream_data_threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFr
 
 def stream_invoice_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Billing records validated and accepted once as they land."""
-    tables = invoice_feed.InvoiceFeedTables(run_location(spark, "invoice-stream"))
-    for name in (tables.invoices, tables.quarantine):
-        _fresh(spark, name, None)
+    tables = invoice_feed.InvoiceFeedTables(run_location(spark, "invoice-stream"), invoices=run_name("invoice_lines"),
+                                            quarantine=run_name("invoice_feed_quarantine"))
     stream = invoice_feed.read_invoice_stream(spark, tables_dir, file_glob="invoice_feed.parquet")
     invoice_feed.start_invoice_stream(stream, tables, stream_checkpoint(spark, "invoices")).awaitTermination()
     return invoice_feed.accepted_records(spark, tables)
@@ -434,9 +430,9 @@ def stream_invoice_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_subscriber_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer master with the change feed applied as it arrives."""
     t = Tables(spark, tables_dir)
-    tables = subscriber_changes.MasterTables(run_location(spark, "master-stream"))
-    for name in (tables.base, tables.winners, tables.master):
-        _fresh(spark, name, None)
+    tables = subscriber_changes.MasterTables(run_location(spark, "master-stream"), base=run_name("subscribers_base"),
+                                             winners=run_name("subscriber_winning_changes"),
+                                             master=run_name("subscribers_current"))
     subscriber_changes.initialise_master(t.subscribers, tables)
     stream = subscriber_changes.read_change_stream(spark, tables_dir, file_glob="subscriber_changes.parquet")
     subscriber_changes.start_change_stream(stream, tables, stream_checkpoint(spark, "changes")).awaitTermination()

@@ -85,6 +85,12 @@ def run_location(spark: SparkSession, purpose: str) -> str:
     return f"{warehouse_dir(spark)}/_runs/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def run_name(base: str) -> str:
+    """A catalog table name unique to one run (``base`` plus a short id), so
+    that runs in the same session never replace each other's tables."""
+    return f"{base}_{uuid.uuid4().hex[:10]}"
+
+
 def stream_checkpoint(spark: SparkSession, purpose: str) -> str:
     """A new streaming checkpoint location under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/streams/{purpose}-{uuid.uuid4().hex[:12]}"
