@@ -21,7 +21,8 @@ def table_overwrite(df: DataFrame, name: str, location: str, database: str | Non
     ``location``, and return the table as read back by name."""
     spark = df.sparkSession
     full = qualified(name, database)
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = rows.write.mode("overwrite").format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if spark.catalog.tableExists(full):

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subscriber_analytics.sources import catalog
 
@@ -20,25 +21,54 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def append_unseen(rows: DataFrame, name: str, keys: Sequence[str], location: str,
-                  partition_by: Sequence[str] = ()) -> None:
+                  partition_by: Sequence[str] = (), range_col: str | None = None) -> None:
     """Append the rows of ``rows`` whose ``keys`` the table does not hold yet.
 
-    Rows are first deduplicated on ``keys``.  The anti-join against the
-    stored table includes the partition columns, so only the partitions the
-    new rows belong to are read.
+    Rows are first deduplicated on ``keys``.  The stored table is read
+    only in the partitions the new rows fall into (a static partition
+    filter from the batch's distinct partition values, a set bounded by the
+    partitions one batch touches), so a batch reads only what it could
+    collide with.  With ``range_col`` (a key column that stored files are
+    clustered by, such as an arrival time) the stored side is further
+    limited to the batch's range of that column, which Parquet row-group
+    statistics skip on.
     """
     spark = rows.sparkSession
     distinct = rows.dropDuplicates([*partition_by, *keys])
     if not table_exists(spark, name):
-        writer = distinct.write.mode("errorifexists").format("parquet").option("path", location)
+        writer = balanced(distinct, partition_by).write.mode("errorifexists").format("parquet").option("path", location)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(name)
         return
     stored = spark.read.table(name)
+    columns = stored.columns
     join_keys = [*partition_by, *keys]
+    if partition_by:
+        stored = stored.filter(partitions_of(distinct, partition_by))
+    if range_col:
+        low, high = distinct.agg(F.min(range_col), F.max(range_col)).collect()[0]
+        stored = stored.filter(F.col(range_col).between(low, high)) if low is not None else stored
     unseen = distinct.join(stored.select(*join_keys), join_keys, "left_anti")
-    unseen.select(*stored.columns).write.insertInto(name)
+    balanced(unseen.select(*columns), partition_by).write.insertInto(name)
+
+
+def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
+    """A filter on the partition columns that keeps the partitions ``rows``
+    has values for, applied by Spark to the partition listing.  Only the
+    distinct partition values reach the driver, never the rows."""
+    condition = F.lit(True)
+    for c in partition_by:
+        values = [r[0] for r in rows.select(c).distinct().collect()]
+        condition = condition & (F.col(c).isin(values) if values else F.lit(False))
+    return condition
+
+
+def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows rebalanced by the table's partition columns before a write, so
+    each partition gets few files; adaptive execution splits a partition
+    value that holds too many rows instead of sending it to one task."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
 def replace_partitions(rows: DataFrame, name: str, location: str, partition_by: Sequence[str],
@@ -51,8 +81,22 @@ def replace_partitions(rows: DataFrame, name: str, location: str, partition_by:
     """
     spark = rows.sparkSession
     if not table_exists(spark, name):
-        (rows.write.mode("errorifexists").format("parquet").option("path", location)
+        (balanced(rows, partition_by).write.mode("errorifexists").format("parquet").option("path", location)
          .partitionBy(*partition_by).saveAsTable(name))
         return
     frozen = rows.checkpoint(eager=True) if reads_target else rows
-    catalog.overwrite_partitions(frozen.select(*spark.read.table(name).columns), name)
+    catalog.overwrite_partitions(balanced(frozen.select(*spark.read.table(name).columns), partition_by), name)
+
+
+def replace_rows(rows: DataFrame, name: str, location: str, keys: Sequence[str]) -> None:
+    """Replace the rows of a small table whose ``keys`` appear in ``rows``
+    and keep the others.  The whole table is rewritten, so this is for
+    tables that stay small whatever the input (one row per day, say)."""
+    spark = rows.sparkSession
+    if not table_exists(spark, name):
+        rows.write.mode("errorifexists").format("parquet").option("path", location).saveAsTable(name)
+        return
+    stored = spark.read.table(name)
+    kept = stored.join(rows.select(*keys), list(keys), "left_anti")
+    merged = kept.unionByName(rows.select(*stored.columns)).coalesce(1).checkpoint(eager=True)
+    merged.write.mode("overwrite").insertInto(name, overwrite=True)

@@ -1,18 +1,24 @@
 """Streaming usage feed: land arriving records once, keep daily totals,
 quarantine records past the grace period and keep threshold alerts.
 
-Each micro-batch is handled in ``foreachBatch``:
-
-1. new distinct records (by line, date and arrival time) are appended to the
-   landed usage table, partitioned by usage month;
-2. daily totals of on-time records and the late-record quarantine are
-   recomputed for the months the batch touched, from the landed table;
-3. threshold alerts are recomputed for the customer-months the batch
+Each micro-batch is handled in ``foreachBatch``, and every output is
+updated idempotently, so a batch replayed after a failure changes nothing:
+
+1. records not landed yet (by line, date and arrival time) are appended to
+   the landed table, partitioned by usage month.  A redelivered copy has
+   the same arrival time as the original and records land in arrival order,
+   so the check reads only stored row groups within the batch's arrival
+   range, however late its usage dates;
+2. late records of the batch not quarantined yet are appended to the
+   quarantine;
+3. daily totals are recomputed, from the landed table, only for the usage
+   dates that received on-time records (a record is on time for at most
+   eight days after its date, so a batch touches a short window of dates)
+   and merged into the totals table, which holds one row per date;
+4. threshold alerts are recomputed for the customer-months the batch
    touched and merged into the alert table.
 
-Steps 2 and 3 derive everything from the landed table, so they are
-idempotent: a restart that replays a batch rewrites the same rows.  The
-landed table is the state shared across batches; nothing grows without
+The landed table is the state shared across batches; nothing grows without
 bound in the streaming state store.
 """
 
@@ -28,7 +34,7 @@ from subscriber_analytics.functions.expressions import month_text
 from subscriber_analytics.operators.relational import measure_sums
 from subscriber_analytics.plans.usage import THRESHOLD_MB, data_threshold_crossings, late_arrival
 from subscriber_analytics.schemas import USAGE_DAILY, USAGE_MEASURES
-from subscriber_analytics.streaming.sinks import append_unseen, replace_partitions
+from subscriber_analytics.streaming.sinks import append_unseen, replace_partitions, replace_rows
 
 ROW_KEY = ["line_id", "usage_date", "received_at"]
 USAGE_COLUMNS = [f.name for f in USAGE_DAILY.fields]
@@ -66,8 +72,7 @@ def read_usage_stream(spark: SparkSession, landing: str, file_glob: str | None =
 def on_time_daily_totals(landed: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
     """Per usage date: on-time record count and measure sums."""
     on_time = landed.filter(~late_arrival(grace_days=grace_days))
-    return on_time.groupBy("usage_month", "usage_date").agg(
-        F.count(F.lit(1)).alias("row_count"), *measure_sums(USAGE_MEASURES))
+    return on_time.groupBy("usage_date").agg(F.count(F.lit(1)).alias("row_count"), *measure_sums(USAGE_MEASURES))
 
 
 def late_records(landed: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
@@ -77,36 +82,45 @@ def late_records(landed: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
     # difference, since the arrival's time of day adds less than one day.
     days_late = F.datediff(F.to_date("received_at"), F.col("usage_date")).cast("int")
     return landed.filter(late_arrival(grace_days=grace_days)).select(*USAGE_COLUMNS, days_late.alias("days_late"),
-                                                                     "usage_month")
+                                                                     month_text("usage_date").alias("usage_month"))
 
 
 def process_usage_batch(batch: DataFrame, tables: UsageFeedTables, grace_days: int = GRACE_DAYS,
                         threshold_mb: int = THRESHOLD_MB) -> None:
     """Apply one micro-batch of usage records to all usage tables."""
     spark = batch.sparkSession
-    rows = batch.select(*USAGE_COLUMNS).withColumn("usage_month", month_text("usage_date"))
-    append_unseen(rows, tables.landed, ROW_KEY, tables.path(tables.landed), ["usage_month"])
-
-    landed = spark.read.table(tables.landed)
-    months = rows.select("usage_month").distinct()
-    touched = landed.join(months, "usage_month", "left_semi")
-    if "daily_totals" in tables.outputs:
-        replace_partitions(on_time_daily_totals(touched, grace_days), tables.daily_totals,
-                           tables.path(tables.daily_totals), ["usage_month"])
-    if "late" in tables.outputs:
-        replace_partitions(late_records(touched, grace_days), tables.late, tables.path(tables.late), ["usage_month"])
-    if "alerts" in tables.outputs:
-        pairs = rows.select("customer_id", "usage_month").distinct()
-        affected = landed.join(pairs, ["customer_id", "usage_month"], "left_semi")
-        fresh = data_threshold_crossings(affected.drop("usage_month"), threshold_mb).withColumnRenamed(
-            "month", "usage_month")
-        merging = spark.catalog.tableExists(tables.alerts)
-        if merging:
-            kept = (spark.read.table(tables.alerts).join(months, "usage_month", "left_semi")
-                    .join(pairs, ["customer_id", "usage_month"], "left_anti"))
-            fresh = kept.unionByName(fresh)
-        replace_partitions(fresh.select("customer_id", "crossing_date", "cumulative_data_mb", "usage_month"),
-                           tables.alerts, tables.path(tables.alerts), ["usage_month"], reads_target=merging)
+    rows = batch.select(*USAGE_COLUMNS).withColumn("usage_month", month_text("usage_date")).persist()
+    try:
+        append_unseen(rows, tables.landed, ROW_KEY, tables.path(tables.landed), ["usage_month"], "received_at")
+        late = late_arrival(grace_days=grace_days)
+        if "late" in tables.outputs:
+            append_unseen(late_records(rows.filter(late).drop("usage_month"), grace_days),
+                          tables.late, ROW_KEY, tables.path(tables.late), ["usage_month"], "received_at")
+        landed = spark.read.table(tables.landed)
+        if "daily_totals" in tables.outputs:
+            dates = rows.filter(~late).select("usage_month", "usage_date").distinct()
+            touched = landed.join(dates, ["usage_month", "usage_date"], "left_semi")
+            replace_rows(on_time_daily_totals(touched, grace_days), tables.daily_totals,
+                         tables.path(tables.daily_totals), ["usage_date"])
+        if "alerts" in tables.outputs:
+            _merge_alerts(spark, rows, landed, tables, threshold_mb)
+    finally:
+        rows.unpersist()
+
+
+def _merge_alerts(spark: SparkSession, rows: DataFrame, landed: DataFrame, tables: UsageFeedTables,
+                  threshold_mb: int) -> None:
+    pairs = rows.select("customer_id", "usage_month").distinct()
+    months = pairs.select("usage_month").distinct()
+    affected = landed.join(pairs, ["customer_id", "usage_month"], "left_semi").select(*USAGE_COLUMNS)
+    fresh = data_threshold_crossings(affected, threshold_mb).withColumnRenamed("month", "usage_month")
+    merging = spark.catalog.tableExists(tables.alerts)
+    if merging:
+        kept = (spark.read.table(tables.alerts).join(months, "usage_month", "left_semi")
+                .join(pairs, ["customer_id", "usage_month"], "left_anti"))
+        fresh = kept.unionByName(fresh)
+    replace_partitions(fresh.select("customer_id", "crossing_date", "cumulative_data_mb", "usage_month"),
+                       tables.alerts, tables.path(tables.alerts), ["usage_month"], reads_target=merging)
 
 
 def start_usage_stream(stream: DataFrame, tables: UsageFeedTables, checkpoint: str,
