@@ -299,10 +299,13 @@ def monthly_cohort_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.monthly_cohort_counts(t.invoices)
 
 
-def subscriber_field_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Missing or malformed fields of the customer master."""
+def subscriber_field_issues(spark: SparkSession, tables_dir: str, name: str = "subscriber_field_issues",
+                            database: str = "default") -> DataFrame:
+    """Missing or malformed fields of the customer master, written to a
+    validation table (the master itself is only read)."""
     t = Tables(spark, tables_dir)
-    return quality.subscriber_field_issues(t.subscribers)
+    return catalog.table_overwrite(quality.subscriber_field_issues(t.subscribers), name, run_location(spark, name),
+                                   database)
 
 
 def approx_distinct_lines_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,10 +326,13 @@ def approx_data_quantiles_by_band(spark: SparkSession, tables_dir: str) -> DataF
     return quality.data_quantiles_by_band(t.usage_daily, t.subscribers)
 
 
-def upsert_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The customer master after the change feed."""
+def upsert_subscribers(spark: SparkSession, tables_dir: str, database: str = "default") -> DataFrame:
+    """The customer master after the change feed, merged in place into a
+    master table of this run."""
     t = Tables(spark, tables_dir)
-    return subscribers.upsert_subscribers(t.subscribers, t.subscriber_changes)
+    name = run_name("subscriber_master")
+    catalog.table_overwrite(t.subscribers, name, run_location(spark, name), database)
+    return subscribers.apply_changes_in_place(spark, name, t.subscriber_changes, database)
 
 
 def subscriber_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,8 +410,9 @@ def stream_usage_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_daily_usage_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily totals of records arriving within the grace period."""
-    return usage_feed.daily_usage_totals(spark, _run_usage_stream(spark, tables_dir, ("daily_totals",)))
+    """Daily totals of records arriving within the grace period; later
+    records go to the late-record quarantine instead."""
+    return usage_feed.daily_usage_totals(spark, _run_usage_stream(spark, tables_dir, ("daily_totals", "late")))
 
 
 def stream_late_usage_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscriber_analytics.schemas import SUBSCRIBER_ATTRIBUTES
+from subscriber_analytics.sources import catalog
 
 MASTER_COLUMNS = ["customer_id", *SUBSCRIBER_ATTRIBUTES, "signup_date"]
 _CHANGE_FIELDS = ["op", *SUBSCRIBER_ATTRIBUTES]
@@ -47,6 +48,22 @@ def upsert_subscribers(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_winners(subscribers, latest_changes(changes))
 
 
+def apply_changes_in_place(spark, name: str, changes: DataFrame, database: str | None = None) -> DataFrame:
+    """Merge a change feed into the customer-master table ``name`` in place.
+
+    The merged master is checkpointed (cutting the lineage back to the
+    table's current files) and then written over the table.  Applying the
+    same changes again leaves the table as it is: the winners are the same,
+    a deleted customer stays absent, and a customer added by a change keeps
+    the signup date it was given.
+    """
+    full = catalog.qualified(name, database)
+    current = spark.read.table(full)
+    merged = upsert_subscribers(current, changes).select(*current.columns).checkpoint(eager=True)
+    merged.write.mode("overwrite").insertInto(full, overwrite=True)
+    return spark.read.table(full)
+
+
 def subscriber_history(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
     """Type-2 history: version 0 is the stored record (``valid_from`` NULL),
     then one version per distinct change in (``changed_at``, ``change_id``)

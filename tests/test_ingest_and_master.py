@@ -107,3 +107,21 @@ def test_quantiles_are_values_of_the_right_rank(spark, data_root, folder):
             lo = values.index(v) + 1
             hi = n - values[::-1].index(v)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_applying_changes_twice_leaves_the_master_unchanged(spark, sf001, tmp_path):
+    from subscriber_analytics.sources import catalog
+    master = spark.read.parquet(f"{sf001}/subscribers.parquet")
+    changes = spark.read.parquet(f"{sf001}/subscriber_changes.parquet")
+    catalog.table_overwrite(master, "master_twice", str(tmp_path / "m"))
+    once = sorted(map(repr, subscribers.apply_changes_in_place(spark, "master_twice", changes).collect()))
+    twice = sorted(map(repr, subscribers.apply_changes_in_place(spark, "master_twice", changes).collect()))
+    assert once == twice
+    assert_same(spark.read.table("master_twice"), duck(sf001), subscribers.UPSERT_SUBSCRIBERS_SQL)
+
+
+def test_field_issues_leave_the_master_unchanged(spark, sf001):
+    before = spark.read.parquet(f"{sf001}/subscribers.parquet").count()
+    issues = jobs.subscriber_field_issues(spark, sf001)
+    assert issues.count() > 0 and spark.read.table("default.subscriber_field_issues").count() == issues.count()
+    assert spark.read.parquet(f"{sf001}/subscribers.parquet").count() == before
