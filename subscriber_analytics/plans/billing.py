@@ -18,7 +18,6 @@ from subscriber_analytics.functions.expressions import (
     in_month,
     month_text,
     round_half_up_div,
-    shift_month,
     text_contains,
 )
 from subscriber_analytics.operators.relational import join_lookup_flag, join_match_flag
@@ -231,10 +230,6 @@ def offer_mix_by_age_band(invoices: DataFrame, subscribers: DataFrame, month: st
                                                       F.count(F.lit(1)).alias("customers"))
 
 
-def previous_month(month: str) -> str:
-    return shift_month(month, -1)
-
-
 # Reference SQL (DuckDB) for the billing reports.
 _BAND = "CASE WHEN age <= 25 THEN 1 WHEN age <= 40 THEN 2 WHEN age <= 65 THEN 3 ELSE 4 END"
 _MAY = "invoice_date >= DATE '2026-05-01' AND invoice_date < DATE '2026-06-01'"

@@ -20,6 +20,7 @@ def table_overwrite(df: DataFrame, name: str, location: str, database: str | Non
     """Create or wholly replace table ``name`` with ``df`` stored at
     ``location``, and return the table as read back by name."""
     spark = df.sparkSession
+    ensure_database(spark, database)
     full = qualified(name, database)
     rows = df.hint("rebalance", *partition_by) if partition_by else df
     writer = rows.write.mode("overwrite").format("parquet").option("path", location)

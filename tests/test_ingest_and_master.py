@@ -2,7 +2,6 @@
 
 import math
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
