@@ -465,3 +465,19 @@ def next_month_data_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_report_batch(spark: SparkSession, tables_dir: str, month: str = "2026-06") -> DataFrame:
     """Write the ten monthly reports of ``month`` to their own tables."""
     return monthly_batch.run_monthly_batch(spark, tables_dir, run_location(spark, "monthly-reports"), month)
+
+
+def invoice_feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered billing file: records accepted and rejected by rule."""
+    return ingest.invoice_feed_file_summary(Tables(spark, tables_dir).invoice_feed)
+
+
+def customer_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last billed month, months billed and gaps per customer."""
+    return cohorts.customer_tenure(Tables(spark, tables_dir).invoices)
+
+
+def monthly_arpu_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and average revenue per billed customer, per month and band."""
+    t = Tables(spark, tables_dir)
+    return billing.monthly_arpu_by_age_band(t.invoices, t.subscribers)

@@ -221,6 +221,17 @@ def arpu_by_age_band(invoices: DataFrame, subscribers: DataFrame, month: str = C
     return per_band.withColumn("arpu", round_half_up_div("revenue", "customers", 2))
 
 
+def monthly_arpu_by_age_band(invoices: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """:func:`arpu_by_age_band` for every billing month."""
+    per_customer = (invoices.groupBy("customer_id", F.trunc("invoice_date", "month").alias("m"))
+                    .agg(F.sum("amount").alias("revenue")))
+    banded = per_customer.join(subscribers.select("customer_id", age_band("age").alias("age_band")), "customer_id")
+    per_band = banded.groupBy("m", "age_band").agg(F.count(F.lit(1)).alias("customers"),
+                                                   F.sum("revenue").cast(MONEY).alias("revenue"))
+    return per_band.select(month_text("m").alias("month"), "age_band", "customers", "revenue",
+                           round_half_up_div("revenue", "customers", 2).alias("arpu"))
+
+
 def offer_mix_by_age_band(invoices: DataFrame, subscribers: DataFrame, month: str = CURRENT_MONTH) -> DataFrame:
     """Lines and customers per age band and offer in the month."""
     per_contract = (month_lines(invoices, month).groupBy("customer_id", "offer_id")
@@ -352,6 +363,15 @@ SELECT age_band, customers, CAST(revenue AS DECIMAL(17,2)) AS revenue,
 FROM b
 """
 
+MONTHLY_ARPU_BY_AGE_BAND_SQL = f"""
+WITH b AS (SELECT strftime(invoice_date, '%Y-%m') AS month, {_BAND} AS age_band, count(DISTINCT customer_id) AS customers,
+                  sum(amount) AS revenue
+           FROM invoices JOIN subscribers USING (customer_id) GROUP BY 1, 2)
+SELECT month, age_band, customers, CAST(revenue AS DECIMAL(17,2)) AS revenue,
+       CAST(((CAST(revenue * 100 AS HUGEINT) * 2 + customers) // (2 * customers)) / 100.0 AS DECIMAL(17,2)) AS arpu
+FROM b
+"""
+
 OFFER_MIX_BY_AGE_BAND_SQL = f"""
 SELECT {_BAND} AS age_band, offer_id, count(*) AS lines, count(DISTINCT customer_id) AS customers
 FROM invoices JOIN subscribers USING (customer_id) WHERE {_JUNE} GROUP BY 1, 2

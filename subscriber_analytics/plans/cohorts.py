@@ -147,6 +147,21 @@ def monthly_cohort_counts(invoices: DataFrame) -> DataFrame:
     return counts
 
 
+def customer_tenure(invoices: DataFrame) -> DataFrame:
+    """Per customer ever billed: first and last billed month, months
+    billed, months without a bill in between, and whether the customer is
+    billed in the last month of the history."""
+    months = invoices.select("customer_id", F.trunc("invoice_date", "month").alias("m")).distinct()
+    latest = invoices.agg(F.max(F.trunc("invoice_date", "month"))).scalar()
+    per_customer = months.groupBy("customer_id").agg(
+        F.min("m").alias("first"), F.max("m").alias("last"), F.count(F.lit(1)).alias("months_billed"))
+    span = F.months_between("last", "first").cast("bigint") + 1
+    return per_customer.select(
+        "customer_id", month_text("first").alias("first_month"), month_text("last").alias("last_month"),
+        "months_billed", (span - F.col("months_billed")).alias("gap_months"),
+        (F.col("last") == latest).alias("billed_last_month"))
+
+
 # Reference SQL (DuckDB) for the cohort reports.
 _MAY = "invoice_date >= DATE '2026-05-01' AND invoice_date < DATE '2026-06-01'"
 _JUNE = "invoice_date >= DATE '2026-06-01' AND invoice_date < DATE '2026-07-01'"
@@ -221,3 +236,12 @@ SELECT strftime(months.m, '%Y-%m') AS month,
        (SELECT count(*) FROM p q WHERE q.m = months.m - INTERVAL 1 MONTH AND NOT EXISTS (SELECT 1 FROM p c WHERE c.customer_id = q.customer_id AND c.m = months.m)) AS churned_customers
 FROM months
 """
+
+CUSTOMER_TENURE_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, date_trunc('month', invoice_date) AS m FROM invoices),
+p AS (SELECT customer_id, min(m) AS f, max(m) AS l, count(*) AS months_billed FROM m GROUP BY 1)
+SELECT customer_id, strftime(f, '%Y-%m') AS first_month, strftime(l, '%Y-%m') AS last_month, months_billed,
+       CAST(date_diff('month', f, l) + 1 - months_billed AS BIGINT) AS gap_months,
+       l = (SELECT max(m) FROM m) AS billed_last_month
+FROM p
+"""

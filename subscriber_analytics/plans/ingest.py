@@ -67,6 +67,21 @@ def quarantined_invoices(checked: DataFrame) -> DataFrame:
         "record_id", "source_file", *FEED_FIELDS, "reason")
 
 
+REJECTION_REASONS = ("bad_customer_id", "bad_offer_id", "bad_amount", "bad_invoice_date")
+
+
+def invoice_feed_file_summary(feed: DataFrame) -> DataFrame:
+    """Per delivered file: records, accepted and rejected records, and the
+    rejections by first broken rule; what an operator checks before
+    signing off a batch."""
+    checked = checked_feed(feed)
+    return checked.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in REJECTION_REASONS])
+
+
 def append_new_invoices(accepted: DataFrame, name: str, location: str, database: str | None = None) -> None:
     """Append accepted records to the month-partitioned invoice table once.
 
@@ -172,6 +187,18 @@ r AS (SELECT record_id, source_file, customer_id, offer_id, amount, invoice_date
 SELECT * FROM r WHERE reason IS NOT NULL
 """
 
+INVOICE_FEED_FILE_SUMMARY_SQL = f"""
+WITH q AS ({INVOICE_FEED_QUARANTINE_SQL}),
+f AS (SELECT DISTINCT ON (record_id) record_id, source_file FROM invoice_feed)
+SELECT f.source_file, count(*) AS records, count(*) FILTER (WHERE q.reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE q.reason IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE q.reason = 'bad_customer_id') AS bad_customer_id,
+       count(*) FILTER (WHERE q.reason = 'bad_offer_id') AS bad_offer_id,
+       count(*) FILTER (WHERE q.reason = 'bad_amount') AS bad_amount,
+       count(*) FILTER (WHERE q.reason = 'bad_invoice_date') AS bad_invoice_date
+FROM f LEFT JOIN q USING (record_id) GROUP BY 1
+"""
+
 INGEST_USAGE_DAILY_SQL = """
 SELECT customer_id, line_id, usage_date, data_mb, sms, mobile_min, landline_min, received_at,
        strftime(usage_date, '%Y-%m') AS usage_month

@@ -37,6 +37,8 @@ CASES = {
     "customer_value_score_3dp": c.CUSTOMER_VALUE_SCORE_3DP_SQL,
     "customer_month_summary": c.CUSTOMER_MONTH_SUMMARY_SQL,
     "monthly_cohort_counts": c.MONTHLY_COHORT_COUNTS_SQL,
+    "monthly_arpu_by_age_band": b.MONTHLY_ARPU_BY_AGE_BAND_SQL,
+    "customer_tenure": c.CUSTOMER_TENURE_SQL,
 }
 
 

@@ -18,6 +18,7 @@ CASES = {
     "ingest_usage_daily": ingest.INGEST_USAGE_DAILY_SQL,
     "load_invoice_months": ingest.LOAD_INVOICE_MONTHS_SQL,
     "publish_subscribers_table": ingest.PUBLISH_SUBSCRIBERS_TABLE_SQL,
+    "invoice_feed_file_summary": ingest.INVOICE_FEED_FILE_SUMMARY_SQL,
 }
 
 
