@@ -10,6 +10,7 @@ from subscriber_analytics.schemas import SUBSCRIBER_ATTRIBUTES
 from subscriber_analytics.sources import catalog
 
 MASTER_COLUMNS = ["customer_id", *SUBSCRIBER_ATTRIBUTES, "signup_date"]
+BASE_BUCKET = "0001-01-01 00:00:00"
 _CHANGE_FIELDS = ["op", *SUBSCRIBER_ATTRIBUTES]
 
 
@@ -69,9 +70,11 @@ def subscriber_history(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
     then one version per distinct change in (``changed_at``, ``change_id``)
     order; each version is valid until the next one starts.
 
-    Base rows and changes are unioned and numbered by one window per
-    customer, so both the numbering and ``valid_to`` come from a single
-    shuffle.
+    Versions are numbered in two levels so that no customer's whole history
+    has to sit in one task: within (customer, hour of the change) buckets a
+    window numbers and links versions, and a per-customer window over the
+    bucket summaries (one row per bucket, bounded by the calendar) gives
+    each bucket its version offset and the start of the next bucket.
     """
     base = subscribers.select(
         "customer_id", F.lit(0).alias("_kind"), F.lit(None).cast("timestamp_ntz").alias("valid_from"),
@@ -82,12 +85,33 @@ def subscriber_history(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
         "customer_id", F.lit(1).alias("_kind"), F.col("changed_at").alias("valid_from"), "change_id",
         is_delete.alias("deleted"),
         *[F.when(~is_delete, F.col(c)).alias(c) for c in SUBSCRIBER_ATTRIBUTES])
-    everything = base.unionByName(versions)
-    w = Window.partitionBy("customer_id").orderBy("_kind", "valid_from", "change_id")
-    has_base = F.max(1 - F.col("_kind")).over(Window.partitionBy("customer_id"))
-    numbered = everything.withColumn("version", (F.row_number().over(w) - has_base).cast("int")).withColumn(
-        "valid_to", F.lead("valid_from").over(w))
-    return numbered.select("customer_id", "version", "valid_from", "valid_to", "deleted", *SUBSCRIBER_ATTRIBUTES)
+    # The stored record has no start time; its bucket sorts before any change.
+    everything = base.unionByName(versions).withColumn(
+        "_bucket", F.coalesce(F.date_trunc("hour", "valid_from"), F.lit(BASE_BUCKET).cast("timestamp")))
+
+    order = ["_kind", "valid_from", "change_id"]
+    within = Window.partitionBy("customer_id", "_bucket").orderBy(*order)
+    linked = (everything.withColumn("_rn", F.row_number().over(within))
+              .withColumn("_next", F.lead("valid_from").over(within)))
+
+    buckets = everything.groupBy("customer_id", "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("valid_from").alias("_first"))
+    across = Window.partitionBy("customer_id").orderBy("_bucket")
+    has_base = F.max((F.col("_bucket") == F.lit(BASE_BUCKET).cast("timestamp")).cast("int")).over(
+        Window.partitionBy("customer_id"))
+    buckets = (buckets
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+                                                 F.lit(0)))
+               .withColumn("_next_bucket", F.lead("_first").over(across))
+               .withColumn("_has_base", has_base))
+
+    numbered = linked.join(buckets, ["customer_id", "_bucket"], "inner")
+    return numbered.select(
+        "customer_id",
+        (F.col("_offset") + F.col("_rn") - F.col("_has_base")).cast("int").alias("version"),
+        "valid_from",
+        F.coalesce("_next", "_next_bucket").alias("valid_to"),
+        "deleted", *SUBSCRIBER_ATTRIBUTES)
 
 
 UPSERT_SUBSCRIBERS_SQL = """

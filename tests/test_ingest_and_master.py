@@ -125,3 +125,32 @@ def test_field_issues_leave_the_master_unchanged(spark, sf001):
     issues = jobs.subscriber_field_issues(spark, sf001)
     assert issues.count() > 0 and spark.read.table("default.subscriber_field_issues").count() == issues.count()
     assert spark.read.parquet(f"{sf001}/subscribers.parquet").count() == before
+
+
+def test_history_of_a_customer_with_many_changes_matches_brute_force(spark):
+    import datetime as dt
+    from subscriber_analytics.schemas import SUBSCRIBER_CHANGES, SUBSCRIBERS
+    start = dt.datetime(2026, 7, 1, 8)
+    # Made-up changes: 60 for one customer over several hours, some at the same instant, one re-sent.
+    rows = []
+    for i in range(60):
+        at = start + dt.timedelta(minutes=(i // 2) * 17)
+        op = "delete" if i % 11 == 5 else "upsert"
+        rows.append((1000 + i, 7, at, op, None if op == "delete" else f"NAME {i}", 30 + i % 5, "F", "P", "Land"))
+    rows.append(rows[10])
+    rows.append((5000, 8, start, "upsert", "OTHER", 40, "M", "P", "Land"))
+    changes = spark.createDataFrame(rows, SUBSCRIBER_CHANGES)
+    master = spark.createDataFrame([(7, "BASE", 29, "F", "P", "Land", dt.date(2020, 1, 1))], SUBSCRIBERS)
+    got = {(r.customer_id, r.version): (r.valid_from, r.valid_to, r.deleted, r.name)
+           for r in subscribers.subscriber_history(master, changes).collect()}
+
+    expected = {}
+    for customer, has_base in ((7, True), (8, False)):
+        mine = sorted({r for r in rows if r[1] == customer}, key=lambda r: (r[2], r[0]))
+        starts = ([None] if has_base else []) + [r[2] for r in mine]
+        names = (["BASE"] if has_base else []) + [r[4] for r in mine]
+        deletes = ([False] if has_base else []) + [r[3] == "delete" for r in mine]
+        first = 0 if has_base else 1
+        for i, s in enumerate(starts):
+            expected[(customer, first + i)] = (s, starts[i + 1] if i + 1 < len(starts) else None, deletes[i], names[i])
+    assert got == expected
