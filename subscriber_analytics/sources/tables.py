@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from subscriber_analytics.schemas import TABLE_SCHEMAS
+from subscriber_analytics.schemas import INVOICE_FEED, TABLE_SCHEMAS
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,6 +29,16 @@ def ingest_typed(raw: DataFrame, schema: StructType, names: dict[str, str] | Non
     return raw.select(*[F.col(names.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_feed_files(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
+    """The raw billing batch as delivered: CSV files with a header row (or
+    Parquet), read with the declared all-text schema so nothing is inferred
+    or coerced before validation.  An empty CSV field reads as NULL."""
+    reader = spark.read.schema(INVOICE_FEED).format(file_format)
+    if file_format == "csv":
+        reader = reader.option("header", "true").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+    return reader.load(path)
+
+
 def table_scan(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """Read a catalog table by bare or database-qualified name."""
     return spark.read.table(f"{database}.{name}" if database else name)

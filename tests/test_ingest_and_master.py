@@ -154,3 +154,16 @@ def test_history_of_a_customer_with_many_changes_matches_brute_force(spark):
         for i, s in enumerate(starts):
             expected[(customer, first + i)] = (s, starts[i + 1] if i + 1 < len(starts) else None, deletes[i], names[i])
     assert got == expected
+
+
+def test_csv_delivery_gives_the_same_accepted_records(spark, sf001, tmp_path):
+    from subscriber_analytics.sources.tables import read_feed_files
+    feed = spark.read.parquet(f"{sf001}/invoice_feed.parquet")
+    landing = str(tmp_path / "csv")
+    feed.repartition(3).write.option("header", "true").csv(landing)
+    from_csv = ingest.accepted_invoices(ingest.checked_feed(read_feed_files(spark, landing)))
+    from_parquet = ingest.accepted_invoices(ingest.checked_feed(feed))
+    assert sorted(map(repr, from_csv.collect())) == sorted(map(repr, from_parquet.collect()))
+    rejected_csv = ingest.quarantined_invoices(ingest.checked_feed(read_feed_files(spark, landing)))
+    rejected = ingest.quarantined_invoices(ingest.checked_feed(feed))
+    assert rejected_csv.count() == rejected.count()
