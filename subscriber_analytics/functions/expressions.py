@@ -26,10 +26,8 @@ def _col(c: str | Column) -> Column:
 def age_band(age: str | Column = "age", upper: tuple[int, ...] = AGE_BAND_UPPER) -> Column:
     """Band number of an age: 1 up to 25, 2 for 26-40, 3 for 41-65, else 4."""
     age = _col(age)
-    expr = None
-    for band, bound in enumerate(upper, start=1):
-        expr = F.when(age <= bound, F.lit(band)) if expr is None else expr.when(age <= bound, F.lit(band))
-    return expr.otherwise(F.lit(len(upper) + 1)).cast("int")
+    branches = [(age <= bound, band) for band, bound in enumerate(upper, start=1)]
+    return case_when(branches, default=len(upper) + 1).cast("int")
 
 
 def case_when(branches: list[tuple[Column, object]], default=None) -> Column:
