@@ -3,7 +3,7 @@
     python -m subscriber_analytics JOB_NAME TABLES_DIR [OUTPUT_PATH]
 
 Without an output path the first rows are shown; with one, the result is
-written there as Parquet (replacing what is there).
+written there as Parquet (the path must not exist yet).
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ def main(argv: list[str]) -> int:
     spark = build_session(f"subscriber-analytics-{name}")
     result = getattr(jobs, name)(spark, tables_dir)
     if len(argv) > 2:
-        result.write.mode("overwrite").parquet(argv[2])
+        result.write.mode("errorifexists").parquet(argv[2])
     else:
         result.show(40, truncate=False)
     return 0

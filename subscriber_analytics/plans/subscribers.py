@@ -53,7 +53,8 @@ def apply_changes_in_place(spark, name: str, changes: DataFrame, database: str |
     """Merge a change feed into the customer-master table ``name`` in place.
 
     The merged master is checkpointed (cutting the lineage back to the
-    table's current files) and then written over the table.  Applying the
+    table's current files), written to a new folder, and the table is
+    pointed there.  Applying the
     same changes again leaves the table as it is: the winners are the same,
     a deleted customer stays absent, and a customer added by a change keeps
     the signup date it was given.
@@ -61,7 +62,7 @@ def apply_changes_in_place(spark, name: str, changes: DataFrame, database: str |
     full = catalog.qualified(name, database)
     current = spark.read.table(full)
     merged = upsert_subscribers(current, changes).select(*current.columns).checkpoint(eager=True)
-    merged.write.mode("overwrite").insertInto(full, overwrite=True)
+    catalog.replace_contents(merged, name, database)
     return spark.read.table(full)
 
 

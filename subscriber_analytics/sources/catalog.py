@@ -1,13 +1,17 @@
 """Writing reports and tables to the catalog.
 
 Tables are external: their files live at a location the caller chooses and
-the catalog entry points there.  Overwriting therefore replaces a table
-wholly without tripping over a leftover managed directory, and the same
-table reads back by bare or database-qualified name.
+the catalog entry points there.  Replacing a table writes the new rows to a
+new location and re-points the entry, so no earlier files are deleted and a
+rerun never trips over a leftover directory; the table reads back by bare or
+database-qualified name.  Partition overwrites replace only the partitions
+of a table the library maintains.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,12 +22,17 @@ def qualified(name: str, database: str | None) -> str:
 def table_overwrite(df: DataFrame, name: str, location: str, database: str | None = None,
                     partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Create or wholly replace table ``name`` with ``df`` stored at
-    ``location``, and return the table as read back by name."""
+    ``location``, and return the table as read back by name.
+
+    ``location`` must be new or empty: the write refuses to touch existing
+    files there.  An earlier table of the same name is unregistered (its
+    files stay where they are).
+    """
     spark = df.sparkSession
     ensure_database(spark, database)
     full = qualified(name, database)
     rows = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = rows.write.mode("overwrite").format("parquet").option("path", location)
+    writer = rows.write.mode("errorifexists").format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if spark.catalog.tableExists(full):
@@ -32,19 +41,61 @@ def table_overwrite(df: DataFrame, name: str, location: str, database: str | Non
     return spark.read.table(full)
 
 
+def table_location(spark: SparkSession, full: str) -> str:
+    """The storage location the catalog records for a table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").filter("col_name = 'Location'").collect()
+    return rows[0]["data_type"].rstrip("/")
+
+
+def _version_root(location: str) -> str:
+    # New versions of a table's files go in hidden ``_v...`` folders under
+    # the table's first location, so locations never nest deeper.
+    head, _, tail = location.rpartition("/")
+    return head if tail.startswith("_v") else location
+
+
+def _sql_value(v) -> str:
+    return "'" + str(v).replace("'", "\\'") + "'"
+
+
 def overwrite_partitions(df: DataFrame, name: str, database: str | None = None) -> None:
     """Replace only the partitions of table ``name`` that ``df`` has rows for.
 
-    ``df`` must hold the table's columns in table order; other partitions
-    are left untouched (dynamic partition overwrite).
+    The new rows are written to a new folder beside the table's files and
+    each touched partition is pointed there (added if new); other
+    partitions, and the files the replaced partitions used to hold, are
+    left untouched, so nothing is deleted.  Only the distinct partition
+    values (a set bounded by the partitions touched) reach the driver.
     """
     spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.insertInto(qualified(name, database), overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    full = qualified(name, database)
+    stored = spark.read.table(full)
+    parts = [c.name for c in spark.catalog.listColumns(name, database) if c.isPartition]
+    folder = f"{_version_root(table_location(spark, full))}/_v{uuid.uuid4().hex[:12]}"
+    rows = df.select(*stored.columns)
+    rows.hint("rebalance", *parts).write.mode("errorifexists").partitionBy(*parts).parquet(folder)
+    existing = {tuple(kv.split("=", 1)[1] for kv in r[0].split("/"))
+                for r in spark.sql(f"SHOW PARTITIONS {full}").collect()}
+    for r in rows.select(*parts).distinct().collect():
+        values = tuple(str(r[c]) for c in parts)
+        spec = ", ".join(f"{c} = {_sql_value(v)}" for c, v in zip(parts, values))
+        path = folder + "/" + "/".join(f"{c}={v}" for c, v in zip(parts, values))
+        if values in existing:
+            spark.sql(f"ALTER TABLE {full} PARTITION ({spec}) SET LOCATION '{path}'")
+        else:
+            spark.sql(f"ALTER TABLE {full} ADD PARTITION ({spec}) LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE {full}")
+
+
+def replace_contents(df: DataFrame, name: str, database: str | None = None) -> None:
+    """Replace all rows of an unpartitioned table: the rows are written to a
+    new folder and the table is pointed there; earlier files stay."""
+    spark = df.sparkSession
+    full = qualified(name, database)
+    folder = f"{_version_root(table_location(spark, full))}/_v{uuid.uuid4().hex[:12]}"
+    df.select(*spark.read.table(full).columns).write.mode("errorifexists").parquet(folder)
+    spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
+    spark.sql(f"REFRESH TABLE {full}")
 
 
 def ensure_database(spark: SparkSession, database: str | None) -> None:

@@ -85,7 +85,7 @@ def replace_partitions(rows: DataFrame, name: str, location: str, partition_by:
          .partitionBy(*partition_by).saveAsTable(name))
         return
     frozen = rows.checkpoint(eager=True) if reads_target else rows
-    catalog.overwrite_partitions(balanced(frozen.select(*spark.read.table(name).columns), partition_by), name)
+    catalog.overwrite_partitions(frozen, name)
 
 
 def replace_rows(rows: DataFrame, name: str, location: str, keys: Sequence[str]) -> None:
@@ -99,4 +99,4 @@ def replace_rows(rows: DataFrame, name: str, location: str, keys: Sequence[str])
     stored = spark.read.table(name)
     kept = stored.join(rows.select(*keys), list(keys), "left_anti")
     merged = kept.unionByName(rows.select(*stored.columns)).coalesce(1).checkpoint(eager=True)
-    merged.write.mode("overwrite").insertInto(name, overwrite=True)
+    catalog.replace_contents(merged, name)
