@@ -11,6 +11,7 @@ of a table the library maintains.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,10 +42,27 @@ def table_overwrite(df: DataFrame, name: str, location: str, database: str | Non
     return spark.read.table(full)
 
 
+def table_layout(spark: SparkSession, full: str) -> tuple[str, list[str]]:
+    """The storage location and the partition columns the catalog records
+    for a table, from one ``DESCRIBE``."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()
+    location, parts, in_parts = None, [], False
+    for r in rows:
+        name = (r["col_name"] or "").strip()
+        if name == "# Partition Information":
+            in_parts = True
+        elif in_parts and name.startswith("#") and name != "# col_name":
+            in_parts = False
+        elif in_parts and name and name != "# col_name":
+            parts.append(name)
+        if name == "Location":
+            location = r["data_type"].rstrip("/")
+    return location, parts
+
+
 def table_location(spark: SparkSession, full: str) -> str:
     """The storage location the catalog records for a table."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").filter("col_name = 'Location'").collect()
-    return rows[0]["data_type"].rstrip("/")
+    return table_layout(spark, full)[0]
 
 
 def _version_root(location: str) -> str:
@@ -70,16 +88,16 @@ def overwrite_partitions(df: DataFrame, name: str, database: str | None = None)
     spark = df.sparkSession
     full = qualified(name, database)
     stored = spark.read.table(full)
-    parts = [c.name for c in spark.catalog.listColumns(name, database) if c.isPartition]
-    folder = f"{_version_root(table_location(spark, full))}/_v{uuid.uuid4().hex[:12]}"
+    location, parts = table_layout(spark, full)
+    version = f"_v{uuid.uuid4().hex[:12]}"
+    folder = f"{_version_root(location)}/{version}"
     rows = df.select(*stored.columns)
     rows.hint("rebalance", *parts).write.mode("errorifexists").partitionBy(*parts).parquet(folder)
-    existing = {tuple(kv.split("=", 1)[1] for kv in r[0].split("/"))
+    existing = {tuple(unquote(kv.split("=", 1)[1]) for kv in r[0].split("/"))
                 for r in spark.sql(f"SHOW PARTITIONS {full}").collect()}
-    for r in rows.select(*parts).distinct().collect():
-        values = tuple(str(r[c]) for c in parts)
+    for values in _written_partitions(spark, folder, version):
         spec = ", ".join(f"{c} = {_sql_value(v)}" for c, v in zip(parts, values))
-        path = folder + "/" + "/".join(f"{c}={v}" for c, v in zip(parts, values))
+        path = folder + "/" + "/".join(f"{c}={quote(v, safe='')}" for c, v in zip(parts, values))
         if values in existing:
             spark.sql(f"ALTER TABLE {full} PARTITION ({spec}) SET LOCATION '{path}'")
         else:
@@ -87,6 +105,21 @@ def overwrite_partitions(df: DataFrame, name: str, database: str | None = None)
     spark.sql(f"REFRESH TABLE {full}")
 
 
+def _written_partitions(spark: SparkSession, folder: str, version: str) -> set[tuple[str, ...]]:
+    """Partition values of a freshly written folder, read from its file
+    paths (a listing, not a second evaluation of the rows written)."""
+    try:
+        files = spark.read.parquet(folder).inputFiles()
+    except Exception:
+        return set()
+    marker = f"/{version}/"
+    found = set()
+    for f in files:
+        segments = f.split(marker, 1)[1].split("/")[:-1]
+        found.add(tuple(unquote(seg.split("=", 1)[1]) for seg in segments))
+    return found
+
+
 def replace_contents(df: DataFrame, name: str, database: str | None = None) -> None:
     """Replace all rows of an unpartitioned table: the rows are written to a
     new folder and the table is pointed there; earlier files stay."""
