@@ -23,7 +23,7 @@ def test_money_times_rounds_half_up_exactly(spark, values, factor):
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.lists(st.tuples(st.integers(-10**15, 10**15), st.integers(1, 10**9)), min_size=1, max_size=40),
+@given(st.lists(st.tuples(st.integers(-10**13, 10**13), st.integers(1, 10**9)), min_size=1, max_size=40),
        st.sampled_from([2, 3]))
 def test_half_up_mean_is_exact(spark, pairs, scale):
     # Half-way cases on purpose: s / n with n = 2 * 10^k.
@@ -31,9 +31,15 @@ def test_half_up_mean_is_exact(spark, pairs, scale):
     df = spark.createDataFrame(pairs, "s long, n long")
     got = [r[0] for r in df.select(round_half_up_div("s", "n", scale)).collect()]
     q = Decimal(1).scaleb(-scale)
-    want = [(Decimal(s) / Decimal(n)).quantize(q, rounding=ROUND_HALF_UP) if abs(Decimal(s) / Decimal(n)) < 10**14 else None
-            for s, n in pairs]
-    assert [g for g, w in zip(got, want) if w is not None] == [w for w in want if w is not None]
+    want = [(Decimal(s) / Decimal(n)).quantize(q, rounding=ROUND_HALF_UP) for s, n in pairs]
+    assert got == want
+
+
+def test_a_mean_too_large_for_the_output_type_raises(spark):
+    import pytest
+    df = spark.createDataFrame([(10**14, 1)], "s long, n long")
+    with pytest.raises(Exception):
+        df.select(round_half_up_div("s", "n", 3)).collect()
 
 
 def test_money_sums_stay_decimal(spark):
