@@ -130,9 +130,9 @@ def merge_usage(spark, cleaned_new: DataFrame, name: str, location: str, databas
 
     Only the months present in the new rows are rewritten: their stored
     rows and the new ones are reduced again to the latest version per line
-    and day, checkpointed to cut the lineage back to the table, and written
-    with dynamic partition overwrite.  Rerunning with the same input
-    rewrites the same rows.
+    and day, checkpointed to cut the lineage back to the table, and swapped
+    in for just those partitions (written to new folders, the catalog
+    re-pointed).  Rerunning with the same input gives the same rows.
     """
     full = catalog.qualified(name, database)
     if not spark.catalog.tableExists(full):

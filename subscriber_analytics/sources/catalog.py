@@ -4,7 +4,7 @@ Tables are external: their files live at a location the caller chooses and
 the catalog entry points there.  Replacing a table writes the new rows to a
 new location and re-points the entry, so no earlier files are deleted and a
 rerun never trips over a leftover directory; the table reads back by bare or
-database-qualified name.  Partition overwrites replace only the partitions
+database-qualified name.  Partition replacement swaps in only the partitions
 of a table the library maintains.
 """
 
