@@ -7,7 +7,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_analytics.llm import language, line_dedup, near_duplicates, passage_dedup
+from subscriber_analytics.llm import (
+    language,
+    line_dedup,
+    near_duplicates,
+    packing,
+    passage_dedup,
+    source_mix,
+    vector_duplicates,
+    vector_search,
+    web_archive,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,3 +55,45 @@ def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> Da
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without its later copies of repeated runs of lines."""
     return line_dedup.drop_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return vector_search.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("id") % 20 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of at least 0.95."""
+    return vector_duplicates.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def repeating_weights(sources: list[str | None]) -> list[float]:
+    """Weights 3, 1, 2, 3, 1, 2, ... for the sources in their order."""
+    return [(3.0, 1.0, 2.0)[i % 3] for i in range(len(sources))]
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    mix = source_mix.mix_sources(docs, repeating_weights)
+    return (mix.groupBy("doc_id", "size", "source_size", "target")
+            .agg(F.sum(F.when(F.col("shard").isNotNull(), F.col("size")).otherwise(0)).alias("taken")))
+
+
+def sized_documents(docs: DataFrame) -> DataFrame:
+    """Words of each document and a key that copies share."""
+    return docs.select("doc_id", "source", F.regexp_count("text", F.lit(source_mix.WORD)).alias("size"),
+                       F.xxhash64(F.lower("text")).alias("cluster"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 words."""
+    return packing.pack_documents(sized_documents(_table(spark, tables_dir, "documents")))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page written to compressed archives and read back."""
+    folder = web_archive.archive_folder(spark)
+    web_archive.write_archives(_table(spark, tables_dir, "pages"), folder)
+    return web_archive.read_archives(spark, folder, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
