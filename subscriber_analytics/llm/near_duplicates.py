@@ -16,6 +16,9 @@ from subscriber_analytics.llm.tables import connected_components, one_row_per_id
 #: band with probability 1 - (1 - s^6)^40: 0.999995 at 0.8, 0.00004 at 0.1.
 BAND_VALUES, BANDS = 6, 40
 
+#: Shingles that one side of a block comparison holds at most, on average.
+BLOCK_SHINGLES = 500_000
+
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
@@ -78,9 +81,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Words are lower-cased in A-Z.  A text with fewer words is one shingle; one
     without words (or null) has none and is in no group but its own.  Each
     permutation contributes its smallest and its largest value to the bands.
-    Within a band's bucket every document is compared with the first one, and
-    then only documents that are still in different groups are compared, so
-    large groups of copies never turn into all their pairs.  Links are
+    Within a band's bucket every document is compared with the first one;
+    documents that are then still outside the first one's group are compared
+    with the rest, block by block and without listing the pairs.  Links are
     confirmed on the full sets.
 
     Returns doc_id, n_shingles, component_id (smallest doc_id of the group)
@@ -106,20 +109,68 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     links = written(_confirmed(pairs.distinct(), docs, words, percent), "links")
     groups = connected_components(links)
 
-    # What is left: documents that share a bucket with its leader but not the leader's group.
-    placed = _with_group(_with_group(shared, groups, "doc_id", "group"), groups, "leader.doc_id", "leading")
-    apart = placed.where("`group` <> leading").select("band", F.col("doc_id").alias("a"), F.col("n").alias("n_a"),
-                                                    F.col("group").alias("group_a"))
-    others = placed.select("band", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("group").alias("group_b"))
-    pairs = (apart.join(others, "band").where("group_a <> group_b").where(alike.format("n_a", "n_b"))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = written(_confirmed(pairs, docs, words, percent), "links")
+    more = written(_links_between_groups(shared, groups, docs, words, percent), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
     return _with_group(members, groups, "first", "component_id").select(
         "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
 
 
+def _links_between_groups(shared: DataFrame, groups: DataFrame, docs: DataFrame, words: int,
+                          percent: int) -> DataFrame:
+    """Links (a, b) that the comparison with each bucket's first document
+    left out.
+
+    Only documents outside that document's group can still join something.
+    They are compared with all documents that share a bucket led by the same
+    group.  Both sides are dealt into blocks of bounded size.
+    """
+    placed = _with_group(_with_group(shared, groups, "doc_id", "group"), groups, "leader.doc_id", "leading")
+    placed = written(placed.select("leading", "doc_id", "n", "group").distinct(), "placed")
+    apart = F.col("group") != F.col("leading")
+    blocks = (placed.groupBy("leading").agg(F.sum(F.when(apart, F.col("n"))).alias("apart"), F.sum("n").alias("all"))
+              .where("apart is not null")
+              .select("leading", F.ceil(F.col("apart") / BLOCK_SHINGLES).cast("int").alias("apart"),
+                      F.ceil(F.col("all") / BLOCK_SHINGLES).cast("int").alias("all")))
+    rows = placed.join(blocks, "leading")
+
+    def side(probe: bool) -> DataFrame:
+        own, other = ("apart", "all") if probe else ("all", "apart")
+        return (rows.where(apart) if probe else rows).select(
+            "leading", "doc_id", "group", F.lit(probe).alias("probe"),
+            F.pmod(F.xxhash64("doc_id"), F.col(own)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)).select(
+            "leading", "apart", "all", "doc_id", "group", "probe")
+
+    def compare(table: pa.Table) -> pa.Table:
+        probe = table.column("probe").to_numpy(zero_copy_only=False)
+        ids, group = table.column("doc_id").to_numpy(), table.column("group").to_numpy()
+        sets = shingle_sets(table.column("text"), words)
+        sizes = np.array([len(x) for x in sets])
+        others = np.flatnonzero(~probe)
+        others = others[np.argsort(sizes[others], kind="stable")]
+        found: list[tuple[int, int]] = []
+        if probe.any() and len(others):
+            known, place = np.unique(np.concatenate([sets[i] for i in others]), return_inverse=True)
+            first = np.r_[0, np.cumsum(sizes[others])]
+            for i in np.flatnonzero(probe):
+                low = np.searchsorted(100 * sizes[others], percent * sizes[i])
+                high = np.searchsorted(percent * sizes[others], 100 * sizes[i], side="right")
+                if low >= high:
+                    continue
+                at = np.minimum(np.searchsorted(known, sets[i]), len(known) - 1)
+                mine = np.zeros(len(known), np.int32)
+                mine[at[known[at] == sets[i]]] = 1
+                common = np.add.reduceat(mine[place[first[low]:first[high]]], first[low:high] - first[low])
+                near = others[low:high]
+                near = near[(100 * common >= percent * (sizes[i] + sizes[near] - common)) & (group[near] != group[i])]
+                found += [(ids[i], ids[near[j]]) for j in np.unique(group[near], return_index=True)[1]]
+        return pa.table([pa.array(x, pa.int64()) for x in (zip(*found) if found else ([], []))], ["a", "b"])
+
+    return (side(True).union(side(False)).join(docs, "doc_id").groupBy("leading", "apart", "all")
+            .applyInArrow(compare, "a long, b long"))
+
+
 def _with_group(rows: DataFrame, groups: DataFrame, key: str, name: str) -> DataFrame:
     """Add the group of the document in column ``key``; without links, itself."""
     return (rows.join(groups.toDF("_id", "_group"), F.col(key) == F.col("_id"), "left")
