@@ -104,6 +104,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     leaders = (entries.groupBy("band").agg(F.min(F.struct("doc_id", "n")).alias("leader"), F.count("*").alias("size"))
                .where("size > 1").select("band", "leader"))
     shared = written(entries.join(leaders, "band").where("doc_id <> leader.doc_id"), "buckets")
+    wanted = shared.select("doc_id").union(shared.select("leader.doc_id")).distinct()
+    docs = written(docs.join(wanted, "doc_id", "left_semi"), "candidates")  # all later steps read only these texts
     alike = f"100 * least({{0}}, {{1}}) >= {percent} * greatest({{0}}, {{1}})"  # sizes that allow the similarity
     pairs = shared.where(alike.format("n", "leader.n")).select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"))
     links = written(_confirmed(pairs.distinct(), docs, words, percent), "links")
