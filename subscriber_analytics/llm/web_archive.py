@@ -142,12 +142,14 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = 32 << 20,
                                  F.octet_length(payload).cast("long").alias("payload_bytes")).distinct(), "payloads")
     kept = (known.where(F.col("payload_bytes") >= least_revisit).groupBy("payload_digest", "payload_bytes")
             .agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    name = F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("name")
     other = known.join(kept, ["payload_digest", "payload_bytes"], "left").select(
-        F.col("page_id").alias("other_id"), "payload_digest", "payload_bytes",
+        name, "payload_digest", "payload_bytes",
         F.when(~F.col("page_id").eqNullSafe(F.col("kept")), F.col("kept")).alias("refers_to"))
     total = known.agg(F.sum("payload_bytes")).first()[0] or 0
-    dealt = pages.withColumn("digest", F.sha1(payload)).repartition(1 + total // archive_bytes, "page_id", "digest")
-    (dealt.join(other, F.col("page_id").eqNullSafe(F.col("other_id")) & (F.col("digest") == F.col("payload_digest")))
+    dealt = pages.select("*", name, F.sha1(payload).alias("payload_digest")).repartition(
+        1 + total // archive_bytes, "name", "payload_digest")  # the join keeps this partitioning
+    (dealt.join(other, ["name", "payload_digest"])
      .select("page_id", "url", "html", "payload_digest", "payload_bytes", "refers_to")
      .mapInArrow(_frames(date, sample_bytes), "frame binary")
      .select(F.col("frame").cast("string").alias("value")).write.option("lineSep", SEPARATOR).text(folder))
