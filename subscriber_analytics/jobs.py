@@ -394,12 +394,22 @@ def ingest_usage_daily(spark: SparkSession, tables_dir: str, name: str | None =
 # files of the named table are picked up), every file available is
 # processed, and the maintained table is returned.
 
+def _landing(spark: SparkSession, tables_dir: str, table: str) -> dict[str, str | None]:
+    """Where a stream finds a table's files: the table's own folder, or, for
+    a table that is one file, that file in the folder around it."""
+    path = f"{tables_dir}/{table}.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
+        return {"landing": tables_dir, "file_glob": f"{table}.parquet"}
+    return {"landing": path, "file_glob": None}
+
+
 def _run_usage_stream(spark: SparkSession, tables_dir: str, outputs: tuple[str, ...]) -> usage_feed.UsageFeedTables:
     tables = usage_feed.UsageFeedTables(run_location(spark, "usage-stream"), landed=run_name("usage_landed"),
                                         daily_totals=run_name("usage_daily_totals"),
                                         late=run_name("usage_late_quarantine"), alerts=run_name("data_threshold_alerts"),
                                         outputs=outputs)
-    stream = usage_feed.read_usage_stream(spark, tables_dir, file_glob="usage_daily.parquet")
+    stream = usage_feed.read_usage_stream(spark, **_landing(spark, tables_dir, "usage_daily"))
     usage_feed.start_usage_stream(stream, tables, stream_checkpoint(spark, "usage")).awaitTermination()
     return tables
 
@@ -429,7 +439,7 @@ def stream_invoice_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFram
     """Billing records validated and accepted once as they land."""
     tables = invoice_feed.InvoiceFeedTables(run_location(spark, "invoice-stream"), invoices=run_name("invoice_lines"),
                                             quarantine=run_name("invoice_feed_quarantine"))
-    stream = invoice_feed.read_invoice_stream(spark, tables_dir, file_glob="invoice_feed.parquet")
+    stream = invoice_feed.read_invoice_stream(spark, **_landing(spark, tables_dir, "invoice_feed"))
     invoice_feed.start_invoice_stream(stream, tables, stream_checkpoint(spark, "invoices")).awaitTermination()
     return invoice_feed.accepted_records(spark, tables)
 
@@ -441,7 +451,7 @@ def stream_subscriber_upserts(spark: SparkSession, tables_dir: str) -> DataFrame
                                              winners=run_name("subscriber_winning_changes"),
                                              master=run_name("subscribers_current"))
     subscriber_changes.initialise_master(t.subscribers, tables)
-    stream = subscriber_changes.read_change_stream(spark, tables_dir, file_glob="subscriber_changes.parquet")
+    stream = subscriber_changes.read_change_stream(spark, **_landing(spark, tables_dir, "subscriber_changes"))
     subscriber_changes.start_change_stream(stream, tables, stream_checkpoint(spark, "changes")).awaitTermination()
     return subscriber_changes.current_master(spark, tables)
 

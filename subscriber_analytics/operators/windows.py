@@ -4,8 +4,10 @@ table-wide normalisation."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,12 +18,21 @@ def partition_max(df: DataFrame, keys: Sequence[str], col: str, out: str) -> Dat
     a handful of huge groups never means a handful of huge tasks; adaptive
     execution broadcasts the small side once its size is known.
     """
-    return df.join(df.groupBy(*keys).agg(F.max(col).alias(out)), list(keys))
+    return _with_group_value(df, keys, F.max(col).alias(out))
 
 
 def partition_total(df: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
     """Every row with its group's total of ``col`` (joined back, as above)."""
-    return df.join(df.groupBy(*keys).agg(F.sum(col).alias(out)), list(keys))
+    return _with_group_value(df, keys, F.sum(col).alias(out))
+
+
+def _with_group_value(df: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Join an aggregate per group back to the rows; NULL is a group too."""
+    names = {k: f"_group_{k}" for k in keys}
+    groups = df.groupBy(*keys).agg(value).withColumnsRenamed(names)
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(g)) for k, g in names.items()))
+    joined = df.join(groups, same).drop(*names.values())
+    return joined.select(*keys, *(c for c in joined.columns if c not in keys))
 
 
 def global_max(df: DataFrame, cols: Sequence[str], suffix: str = "_max") -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from subscriber_analytics.functions.expressions import month_text
 from subscriber_analytics.operators.relational import latest_per_key
 from subscriber_analytics.schemas import MONEY
+from subscriber_analytics.session import checkpointed
 from subscriber_analytics.sources import catalog
 
 # Accepted forms of the delivered text fields, after trimming ASCII spaces.
-ID_PATTERN = r"^[0-9]{1,18}$"
-AMOUNT_PATTERN = r"^[0-9]{1,15}(\.[0-9]{1,2})?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ID_PATTERN = r"^[0-9]{1,18}\z"
+AMOUNT_PATTERN = r"^[0-9]{1,15}(\.[0-9]{1,2})?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 FEED_FIELDS = ("customer_id", "offer_id", "amount", "invoice_date")
 
 
@@ -141,7 +142,7 @@ def merge_usage(spark, cleaned_new: DataFrame, name: str, location: str, databas
     months = cleaned_new.select("usage_month").distinct()
     touched = stored.join(months, "usage_month", "left_semi").select(*cleaned_new.columns)
     merged = clean_usage(touched.drop("usage_month").unionByName(cleaned_new.drop("usage_month")))
-    merged = merged.checkpoint(eager=True)
+    merged = checkpointed(merged)
     catalog.overwrite_partitions(merged.select(*stored.columns), name, database)
     return spark.read.table(full)
 

@@ -22,6 +22,7 @@ from subscriber_analytics.functions.expressions import month_start, month_text,
 from subscriber_analytics.operators.relational import measure_sums
 from subscriber_analytics.plans.ingest import clean_usage
 from subscriber_analytics.schemas import USAGE_MEASURES
+from subscriber_analytics.session import checkpointed
 
 SEGMENT_FEATURES = ["data_share", "sms_share", "voice_share", "log_activity"]
 
@@ -66,7 +67,7 @@ def usage_segments(usage: DataFrame, k: int = 4, seed: int = 7, max_iter: int =
     share (``mixed`` when no share reaches one half)."""
     # One row per customer, read by every k-means iteration: materialise it
     # once (a reliable checkpoint also cuts the lineage back to raw usage).
-    mix = usage_mix(usage).checkpoint(eager=True)
+    mix = checkpointed(usage_mix(usage))
     assembled = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw").transform(mix)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
     scaled = scaler.transform(assembled)
@@ -124,7 +125,7 @@ def churn_propensity(invoices: DataFrame, usage: DataFrame, score_month: str = "
     customers of ``score_month``.
     """
     # Read once per optimiser iteration: materialise the feature table first.
-    features = customer_month_features(invoices, usage).checkpoint(eager=True)
+    features = checkpointed(customer_month_features(invoices, usage))
     first = shift_month(score_month, -train_months)
     train = features.filter((F.col("month") >= first) & (F.col("month") < score_month))
     score = features.filter(F.col("month") == score_month)

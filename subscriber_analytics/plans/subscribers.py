@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscriber_analytics.schemas import SUBSCRIBER_ATTRIBUTES
+from subscriber_analytics.session import checkpointed
 from subscriber_analytics.sources import catalog
 
 MASTER_COLUMNS = ["customer_id", *SUBSCRIBER_ATTRIBUTES, "signup_date"]
@@ -61,7 +62,7 @@ def apply_changes_in_place(spark, name: str, changes: DataFrame, database: str |
     """
     full = catalog.qualified(name, database)
     current = spark.read.table(full)
-    merged = upsert_subscribers(current, changes).select(*current.columns).checkpoint(eager=True)
+    merged = checkpointed(upsert_subscribers(current, changes).select(*current.columns))
     catalog.replace_contents(merged, name, database)
     return spark.read.table(full)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # shuffle sizes at run time, splits skewed join partitions, and the UI stays
@@ -28,14 +28,14 @@ def sizing_conf(input_bytes: int, total_cores: int, target_partition_bytes: int
     Scan splits are capped at ``target_partition_bytes``.  The initial
     shuffle partition count starts from input size over twice that target
     (the reports aggregate map-side, so shuffles carry far less than the
-    input), is at least two waves of the cluster's cores and at most 32768;
+    input) and is at least two waves of the cluster's cores;
     adaptive execution then coalesces small partitions towards the advisory
     size and splits skewed ones.
     """
     partitions = max(2 * total_cores, input_bytes // (2 * target_partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-        "spark.sql.shuffle.partitions": str(min(partitions, 32768)),
+        "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
     }
@@ -71,6 +71,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder, which
+    is chosen first if the session names none."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """The catalog's warehouse folder, where managed and job tables live."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

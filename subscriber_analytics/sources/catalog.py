@@ -11,11 +11,15 @@ of a table the library maintains.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: What Spark calls the folder of rows whose partition value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def qualified(name: str, database: str | None) -> str:
     return f"{database}.{name}" if database else name
 
@@ -26,19 +30,20 @@ def table_overwrite(df: DataFrame, name: str, location: str, database: str | Non
     ``location``, and return the table as read back by name.
 
     ``location`` must be new or empty: the write refuses to touch existing
-    files there.  An earlier table of the same name is unregistered (its
-    files stay where they are).
+    files there.  Only when all rows are written is an earlier table of the
+    same name unregistered, so a failed write leaves it readable.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
     full = qualified(name, database)
     rows = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = rows.write.mode("errorifexists").format("parquet").option("path", location)
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet {parts} LOCATION {_sql_value(location)}")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if spark.catalog.tableExists(full):
-        spark.sql(f"DROP TABLE {full}")
-    writer.saveAsTable(full)
+        spark.sql(f"MSCK REPAIR TABLE {full}")
     return spark.read.table(full)
 
 
@@ -93,31 +98,23 @@ def overwrite_partitions(df: DataFrame, name: str, database: str | None = None)
     folder = f"{_version_root(location)}/{version}"
     rows = df.select(*stored.columns)
     rows.hint("rebalance", *parts).write.mode("errorifexists").partitionBy(*parts).parquet(folder)
-    existing = {tuple(unquote(kv.split("=", 1)[1]) for kv in r[0].split("/"))
-                for r in spark.sql(f"SHOW PARTITIONS {full}").collect()}
-    for values in _written_partitions(spark, folder, version):
-        spec = ", ".join(f"{c} = {_sql_value(v)}" for c, v in zip(parts, values))
-        path = folder + "/" + "/".join(f"{c}={quote(v, safe='')}" for c, v in zip(parts, values))
-        if values in existing:
-            spark.sql(f"ALTER TABLE {full} PARTITION ({spec}) SET LOCATION '{path}'")
+    existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {full}").collect()}
+    for path in _written_partitions(spark, rows, folder, version):
+        values = [unquote(part.split("=", 1)[1]) for part in path.split("/")]
+        spec = ", ".join(f"`{c}` = {'NULL' if v == NULL_PARTITION else _sql_value(v)}" for c, v in zip(parts, values))
+        at = _sql_value(f"{folder}/{path}")
+        if path in existing:
+            spark.sql(f"ALTER TABLE {full} PARTITION ({spec}) SET LOCATION {at}")
         else:
-            spark.sql(f"ALTER TABLE {full} ADD PARTITION ({spec}) LOCATION '{path}'")
+            spark.sql(f"ALTER TABLE {full} ADD PARTITION ({spec}) LOCATION {at}")
     spark.sql(f"REFRESH TABLE {full}")
 
 
-def _written_partitions(spark: SparkSession, folder: str, version: str) -> set[tuple[str, ...]]:
-    """Partition values of a freshly written folder, read from its file
-    paths (a listing, not a second evaluation of the rows written)."""
-    try:
-        files = spark.read.parquet(folder).inputFiles()
-    except Exception:
-        return set()
-    marker = f"/{version}/"
-    found = set()
-    for f in files:
-        segments = f.split(marker, 1)[1].split("/")[:-1]
-        found.add(tuple(unquote(seg.split("=", 1)[1]) for seg in segments))
-    return found
+def _written_partitions(spark: SparkSession, rows: DataFrame, folder: str, version: str) -> set[str]:
+    """Partition folders, as Spark named them, below a freshly written one.
+    They are read from a file listing; without rows there are none."""
+    files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
+    return {unquote(f.split(f"/{version}/", 1)[1]).rpartition("/")[0] for f in files}
 
 
 def replace_contents(df: DataFrame, name: str, database: str | None = None) -> None:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from subscriber_analytics.session import checkpointed
 
 from subscriber_analytics.sources import catalog
 
@@ -84,7 +85,7 @@ def replace_partitions(rows: DataFrame, name: str, location: str, partition_by:
         (balanced(rows, partition_by).write.mode("errorifexists").format("parquet").option("path", location)
          .partitionBy(*partition_by).saveAsTable(name))
         return
-    frozen = rows.checkpoint(eager=True) if reads_target else rows
+    frozen = checkpointed(rows) if reads_target else rows
     catalog.overwrite_partitions(frozen, name)
 
 
@@ -98,5 +99,5 @@ def replace_rows(rows: DataFrame, name: str, location: str, keys: Sequence[str])
         return
     stored = spark.read.table(name)
     kept = stored.join(rows.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(rows.select(*stored.columns)).coalesce(1).checkpoint(eager=True)
+    merged = checkpointed(kept.unionByName(rows.select(*stored.columns)).coalesce(1))
     catalog.replace_contents(merged, name)

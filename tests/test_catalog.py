@@ -34,3 +34,22 @@ def test_table_replacement_keeps_earlier_files_and_refuses_used_locations(spark,
     assert before <= _files(root)
     with pytest.raises(Exception):
         catalog.table_overwrite(spark.range(1), "other_table", root)
+
+
+def test_failed_overwrite_keeps_the_old_table(spark, tmp_path):
+    name = "kept_after_failure"
+    catalog.table_overwrite(spark.range(3), name, str(tmp_path / "a"))
+    with pytest.raises(Exception, match="broken"):
+        catalog.table_overwrite(spark.range(3).selectExpr("raise_error('broken') AS id"), name, str(tmp_path / "b"))
+    assert spark.read.table(name).count() == 3
+
+
+def test_partition_values_with_accents_spaces_and_null_are_replaced(spark, tmp_path):
+    # Made-up region names that need care in folder names.
+    regions = ["León sur", "a/b=c", "100%", None]
+    rows = lambda n: spark.createDataFrame([(n, r) for r in regions], "n int, region string")
+    name = "odd_regions"
+    catalog.table_overwrite(rows(1), name, str(tmp_path / "t"), partition_by=("region",))
+    catalog.overwrite_partitions(rows(2), name)
+    catalog.overwrite_partitions(rows(3).limit(0), name)
+    assert {(r.n, r.region) for r in spark.read.table(name).collect()} == {(2, r) for r in regions}
