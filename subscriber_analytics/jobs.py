@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subscriber_analytics.plans import billing, cohorts, ingest, models, monthly_batch, quality, subscribers
+from subscriber_analytics.plans import billing, cohorts, ingest, models, monthly_batch, quality, revenue, subscribers, usage_changes
 from subscriber_analytics.plans import usage as usage_plans
 from subscriber_analytics.session import run_location, run_name, stream_checkpoint
 from subscriber_analytics.streaming import invoice_feed, subscriber_changes, usage_feed
@@ -491,3 +491,54 @@ def monthly_arpu_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and average revenue per billed customer, per month and band."""
     t = Tables(spark, tables_dir)
     return billing.monthly_arpu_by_age_band(t.invoices, t.subscribers)
+
+
+def churn_model_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC and calibration of the churn scores on the last month whose
+    outcome is known."""
+    t = Tables(spark, tables_dir)
+    return models.churn_model_quality(t.invoices, t.usage_daily)
+
+
+def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per move between usage segments from month to month."""
+    return models.segment_migration(Tables(spark, tables_dir).usage_daily)
+
+
+def july_billing_run(spark: SparkSession, tables_dir: str, database: str = "default") -> DataFrame:
+    """July's bills from the delivered billing batch, one per customer,
+    stored in a table of this run beside the rejected records."""
+    t = Tables(spark, tables_dir)
+    table = run_name("customer_bills")
+    return revenue.billing_run(t.invoice_feed, t.invoices, t.offers, "2026-07", table, f"{table}_rejected",
+                               run_location(spark, table), run_location(spark, f"{table}_rejected"), database)
+
+
+def erase_deleted_usage(spark: SparkSession, tables_dir: str, database: str = "default") -> DataFrame:
+    """Store daily usage without the customers whom the change feed deletes;
+    report what was removed from each month."""
+    t = Tables(spark, tables_dir)
+    name = run_name("usage_retained")
+    return usage_changes.erase_deleted_usage(t.usage_daily, t.subscriber_changes, name, run_location(spark, name), database)
+
+
+def billing_usage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer-months with usage but no bill, or a bill but no usage."""
+    t = Tables(spark, tables_dir)
+    return revenue.billing_usage_reconciliation(t.invoices, t.usage_daily)
+
+
+def closed_month_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What late and re-issued records change in months already closed."""
+    return usage_changes.closed_month_corrections(Tables(spark, tables_dir).usage_daily)
+
+
+def monthly_revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why revenue changed from each month to the next."""
+    return revenue.monthly_revenue_bridge(Tables(spark, tables_dir).invoices)
+
+
+def next_best_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three further offers for every current customer."""
+    t = Tables(spark, tables_dir)
+    return revenue.next_best_offers(t.invoices, t.offers)

@@ -10,6 +10,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subscriber_analytics.session import checkpointed
+
 
 def partition_max(df: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
     """Every row with its group's maximum of ``col``.
@@ -77,3 +79,20 @@ def scale_by_max(df: DataFrame, cols: Sequence[str], suffix: str = "_ratio") ->
         top = maxima.getField(c)
         ratios.append(F.when(top == 0, F.lit(0.0)).otherwise(F.col(c).cast("double") / top.cast("double")).alias(c + suffix))
     return df.select("*", *ratios)
+
+
+def numbered_rows(df: DataFrame, order: Sequence[str], out: str) -> DataFrame:
+    """Number all rows from 1 in ``order``, which must tell any two rows
+    apart.
+
+    Rows are split into ranges of ``order`` and numbered within each; the
+    ranges' sizes, one row per partition, give the numbers they start from.
+    So no task sees the whole table, unlike with a window over all rows.
+    """
+    ranges = checkpointed(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.withColumn(out, within).join(starts, "_range").withColumn(
+        out, F.col(out) + F.col("_start")).drop("_range", "_start")

@@ -95,7 +95,8 @@ def append_new_invoices(accepted: DataFrame, name: str, location: str, database:
     rows = accepted.withColumn("billing_month", month_text("invoice_date"))
     full = catalog.qualified(name, database)
     if spark.catalog.tableExists(full):
-        existing = spark.read.table(full).select("record_id", "billing_month")
+        months = catalog.partitions_of(rows, ["billing_month"])
+        existing = spark.read.table(full).filter(months).select("record_id", "billing_month")
         fresh = rows.join(existing, ["billing_month", "record_id"], "left_anti")
         fresh.select(*spark.read.table(full).columns).write.insertInto(full)
     else:
@@ -139,8 +140,7 @@ def merge_usage(spark, cleaned_new: DataFrame, name: str, location: str, databas
     if not spark.catalog.tableExists(full):
         return catalog.table_overwrite(cleaned_new, name, location, database, ("usage_month",))
     stored = spark.read.table(full)
-    months = cleaned_new.select("usage_month").distinct()
-    touched = stored.join(months, "usage_month", "left_semi").select(*cleaned_new.columns)
+    touched = stored.filter(catalog.partitions_of(cleaned_new, ["usage_month"])).select(*cleaned_new.columns)
     merged = clean_usage(touched.drop("usage_month").unionByName(cleaned_new.drop("usage_month")))
     merged = checkpointed(merged)
     catalog.overwrite_partitions(merged.select(*stored.columns), name, database)

@@ -45,11 +45,7 @@ def run_monthly_batch(spark: SparkSession, tables_dir: str, location: str, month
     for name, build in monthly_reports(t, month).items():
         table = f"{prefix}{name}"
         full = catalog.qualified(table, database)
-        rows = build().withColumn("report_month", F.lit(month))
-        if spark.catalog.tableExists(full):
-            catalog.overwrite_partitions(rows.select(*spark.read.table(full).columns), table, database)
-        else:
-            catalog.table_overwrite(rows, table, f"{location}/{table}", database, ("report_month",))
+        catalog.write_partition(build(), table, f"{location}/{table}", "report_month", month, database)
         written = spark.read.table(full).filter(F.col("report_month") == month)
         summaries.append(written.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), F.lit(full).alias("table_name"), F.lit(month).alias("month"), "rows"))

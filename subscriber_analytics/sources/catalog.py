@@ -11,9 +11,11 @@ of a table the library maintains.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 #: What Spark calls the folder of rows whose partition value is null.
@@ -81,8 +83,10 @@ def _sql_value(v) -> str:
     return "'" + str(v).replace("'", "\\'") + "'"
 
 
-def overwrite_partitions(df: DataFrame, name: str, database: str | None = None) -> None:
-    """Replace only the partitions of table ``name`` that ``df`` has rows for.
+def overwrite_partitions(df: DataFrame, name: str, database: str | None = None,
+                         replaced: dict[str, str] | None = None) -> None:
+    """Replace only the partitions of table ``name`` that ``df`` has rows for,
+    and the one named by ``replaced`` even if ``df`` has none for it.
 
     The new rows are written to a new folder beside the table's files and
     each touched partition is pointed there (added if new); other
@@ -99,7 +103,10 @@ def overwrite_partitions(df: DataFrame, name: str, database: str | None = None)
     rows = df.select(*stored.columns)
     rows.hint("rebalance", *parts).write.mode("errorifexists").partitionBy(*parts).parquet(folder)
     existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {full}").collect()}
-    for path in _written_partitions(spark, rows, folder, version):
+    written = _written_partitions(spark, rows, folder, version)
+    if replaced and "/".join(f"{c}={replaced[c]}" for c in parts) in existing - written:
+        spark.sql(f"ALTER TABLE {full} DROP PARTITION ({', '.join(f'`{c}` = {_sql_value(v)}' for c, v in replaced.items())})")
+    for path in written:
         values = [unquote(part.split("=", 1)[1]) for part in path.split("/")]
         spec = ", ".join(f"`{c}` = {'NULL' if v == NULL_PARTITION else _sql_value(v)}" for c, v in zip(parts, values))
         at = _sql_value(f"{folder}/{path}")
@@ -117,6 +124,34 @@ def _written_partitions(spark: SparkSession, rows: DataFrame, folder: str, versi
     return {unquote(f.split(f"/{version}/", 1)[1]).rpartition("/")[0] for f in files}
 
 
+def write_partition(df: DataFrame, name: str, location: str, column: str, value: str,
+                    database: str | None = None) -> None:
+    """Make ``df`` the whole content of one partition of table ``name``.
+
+    The table, partitioned by ``column``, is created at ``location`` if it
+    does not exist.  Without rows the partition is removed from the table;
+    its files stay.
+    """
+    spark = df.sparkSession
+    full = qualified(name, database)
+    rows = df.withColumn(column, F.lit(value))
+    if not spark.catalog.tableExists(full):
+        table_overwrite(rows, name, location, database, (column,))
+        return
+    overwrite_partitions(rows.select(*spark.read.table(full).columns), name, database, replaced={column: value})
+
+
+def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
+    """A filter on the partition columns that keeps the partitions ``rows``
+    has values for, applied by Spark to the partition listing.  Only the
+    distinct partition values reach the driver, never the rows."""
+    condition = F.lit(True)
+    for c in partition_by:
+        values = [r[0] for r in rows.select(c).distinct().collect()]
+        condition = condition & (F.col(c).isin(values) if values else F.lit(False))
+    return condition
+
+
 def replace_contents(df: DataFrame, name: str, database: str | None = None) -> None:
     """Replace all rows of an unpartitioned table: the rows are written to a
     new folder and the table is pointed there; earlier files stay."""

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from subscriber_analytics.session import checkpointed
 
+from subscriber_analytics.session import checkpointed
 from subscriber_analytics.sources import catalog
 
 
@@ -46,7 +46,7 @@ def append_unseen(rows: DataFrame, name: str, keys: Sequence[str], location: str
     columns = stored.columns
     join_keys = [*partition_by, *keys]
     if partition_by:
-        stored = stored.filter(partitions_of(distinct, partition_by))
+        stored = stored.filter(catalog.partitions_of(distinct, partition_by))
     if range_col:
         low, high = distinct.agg(F.min(range_col), F.max(range_col)).collect()[0]
         stored = stored.filter(F.col(range_col).between(low, high)) if low is not None else stored
@@ -54,17 +54,6 @@ def append_unseen(rows: DataFrame, name: str, keys: Sequence[str], location: str
     balanced(unseen.select(*columns), partition_by).write.insertInto(name)
 
 
-def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
-    """A filter on the partition columns that keeps the partitions ``rows``
-    has values for, applied by Spark to the partition listing.  Only the
-    distinct partition values reach the driver, never the rows."""
-    condition = F.lit(True)
-    for c in partition_by:
-        values = [r[0] for r in rows.select(c).distinct().collect()]
-        condition = condition & (F.col(c).isin(values) if values else F.lit(False))
-    return condition
-
-
 def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rows rebalanced by the table's partition columns before a write, so
     each partition gets few files; adaptive execution splits a partition

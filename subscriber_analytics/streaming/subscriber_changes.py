@@ -65,16 +65,16 @@ def read_change_stream(spark: SparkSession, landing: str, file_glob: str | None
 def process_change_batch(batch: DataFrame, tables: MasterTables) -> None:
     spark = batch.sparkSession
     incoming = batch.withColumn("shard", shard_of("customer_id", tables.shards))
-    shards = incoming.select("shard").distinct()
+    shards = catalog.partitions_of(incoming, ["shard"])
     candidates = incoming.drop("shard")
     if spark.catalog.tableExists(tables.winners):
-        stored = spark.read.table(tables.winners).join(shards, "shard", "left_semi").drop("shard")
+        stored = spark.read.table(tables.winners).filter(shards).drop("shard")
         candidates = stored.unionByName(candidates)
     winners = latest_changes(candidates).withColumn("shard", shard_of("customer_id", tables.shards))
     replace_partitions(winners, tables.winners, tables.path(tables.winners), ["shard"], reads_target=True)
 
-    base = spark.read.table(tables.base).join(shards, "shard", "left_semi").drop("shard")
-    current = spark.read.table(tables.winners).join(shards, "shard", "left_semi").drop("shard")
+    base = spark.read.table(tables.base).filter(shards).drop("shard")
+    current = spark.read.table(tables.winners).filter(shards).drop("shard")
     live = apply_winners(base, current).withColumn("deleted", F.lit(False))
     tombstones = current.filter(F.col("op") == "delete").select(
         "customer_id", *[F.lit(None).cast(live.schema[c].dataType).alias(c) for c in MASTER_COLUMNS[1:]],

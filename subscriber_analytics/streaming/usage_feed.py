@@ -34,6 +34,7 @@ from subscriber_analytics.functions.expressions import month_text
 from subscriber_analytics.operators.relational import measure_sums
 from subscriber_analytics.plans.usage import THRESHOLD_MB, data_threshold_crossings, late_arrival
 from subscriber_analytics.schemas import USAGE_DAILY, USAGE_MEASURES
+from subscriber_analytics.sources import catalog
 from subscriber_analytics.streaming.sinks import append_unseen, replace_partitions, replace_rows
 
 ROW_KEY = ["line_id", "usage_date", "received_at"]
@@ -111,12 +112,12 @@ def process_usage_batch(batch: DataFrame, tables: UsageFeedTables, grace_days: i
 def _merge_alerts(spark: SparkSession, rows: DataFrame, landed: DataFrame, tables: UsageFeedTables,
                   threshold_mb: int) -> None:
     pairs = rows.select("customer_id", "usage_month").distinct()
-    months = pairs.select("usage_month").distinct()
-    affected = landed.join(pairs, ["customer_id", "usage_month"], "left_semi").select(*USAGE_COLUMNS)
+    months = catalog.partitions_of(pairs, ["usage_month"])
+    affected = landed.filter(months).join(pairs, ["customer_id", "usage_month"], "left_semi").select(*USAGE_COLUMNS)
     fresh = data_threshold_crossings(affected, threshold_mb).withColumnRenamed("month", "usage_month")
     merging = spark.catalog.tableExists(tables.alerts)
     if merging:
-        kept = (spark.read.table(tables.alerts).join(months, "usage_month", "left_semi")
+        kept = (spark.read.table(tables.alerts).filter(months)
                 .join(pairs, ["customer_id", "usage_month"], "left_anti"))
         fresh = kept.unionByName(fresh)
     replace_partitions(fresh.select("customer_id", "crossing_date", "cumulative_data_mb", "usage_month"),
