@@ -100,8 +100,7 @@ def append_new_invoices(accepted: DataFrame, name: str, location: str, database:
         fresh = rows.join(existing, ["billing_month", "record_id"], "left_anti")
         fresh.select(*spark.read.table(full).columns).write.insertInto(full)
     else:
-        (rows.write.mode("errorifexists").format("parquet").option("path", location)
-         .partitionBy("billing_month").saveAsTable(full))
+        catalog.table_overwrite(rows, name, catalog.new_version(location), database, ("billing_month",))
 
 
 def ingest_invoice_feed(feed: DataFrame, table: str, quarantine_table: str, location: str,

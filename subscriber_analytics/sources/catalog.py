@@ -10,12 +10,14 @@ of a table the library maintains.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 
 #: What Spark calls the folder of rows whose partition value is null.
@@ -40,12 +42,8 @@ def table_overwrite(df: DataFrame, name: str, location: str, database: str | Non
     full = qualified(name, database)
     rows = df.hint("rebalance", *partition_by) if partition_by else df
     rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet {parts} LOCATION {_sql_value(location)}")
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {full}")
+    _register(spark, full, df.schema, location, partition_by)
     return spark.read.table(full)
 
 
@@ -79,6 +77,55 @@ def _version_root(location: str) -> str:
     return head if tail.startswith("_v") else location
 
 
+def new_version(root: str) -> str:
+    """A new folder for files of the table kept below ``root``.  Names sort
+    by the time they were given."""
+    return f"{root.rstrip('/')}/_v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _names_in(spark: SparkSession, folder: str) -> set[str]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return {x.getPath().getName() for x in files.listStatus(path)} if files.exists(path) else set()
+
+
+def reattach(spark: SparkSession, name: str, root: str, partition_by: dict[str, str] | None = None) -> None:
+    """Register table ``name`` again from the versions of its files below
+    ``root`` if the catalog does not know it.
+
+    A catalog that lives in memory forgets its tables with the application,
+    and an application can be lost between writing files and registering
+    them.  Only completely written versions count; where several hold the
+    same partition, the latest does.  ``partition_by`` names the partition
+    columns and their types.  Without files nothing is registered.
+    """
+    if spark.catalog.tableExists(name):
+        return
+    versions = []
+    for version in sorted(x for x in _names_in(spark, root) if x.startswith("_v")):
+        names = _names_in(spark, f"{root}/{version}")
+        if "_SUCCESS" in names and any(not x.startswith(("_", ".")) for x in names):
+            versions.append(f"{root}/{version}")
+    if not versions:
+        return
+    parts = partition_by or {}
+    data = [f for f in spark.read.parquet(versions[-1]).schema if f.name not in parts]
+    schema = StructType(data + [StructField(c, DataType.fromDDL(t)) for c, t in parts.items()])
+    _register(spark, name, schema, versions[0] if parts else versions[-1], tuple(parts))
+    for folder in versions[1:] if parts else []:
+        existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        _point_partitions(spark, name, list(parts), folder, _written_partitions(spark, schema, folder), existing)
+    spark.sql(f"REFRESH TABLE {name}")
+
+
+def _register(spark: SparkSession, full: str, schema: StructType, location: str, partition_by: Sequence[str]) -> None:
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet {parts} LOCATION {_sql_value(location)}")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {full}")
+
+
 def _sql_value(v) -> str:
     return "'" + str(v).replace("'", "\\'") + "'"
 
@@ -98,14 +145,19 @@ def overwrite_partitions(df: DataFrame, name: str, database: str | None = None,
     full = qualified(name, database)
     stored = spark.read.table(full)
     location, parts = table_layout(spark, full)
-    version = f"_v{uuid.uuid4().hex[:12]}"
-    folder = f"{_version_root(location)}/{version}"
+    folder = new_version(_version_root(location))
     rows = df.select(*stored.columns)
     rows.hint("rebalance", *parts).write.mode("errorifexists").partitionBy(*parts).parquet(folder)
     existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {full}").collect()}
-    written = _written_partitions(spark, rows, folder, version)
+    written = _written_partitions(spark, rows.schema, folder)
     if replaced and "/".join(f"{c}={replaced[c]}" for c in parts) in existing - written:
         spark.sql(f"ALTER TABLE {full} DROP PARTITION ({', '.join(f'`{c}` = {_sql_value(v)}' for c, v in replaced.items())})")
+    _point_partitions(spark, full, parts, folder, written, existing)
+    spark.sql(f"REFRESH TABLE {full}")
+
+
+def _point_partitions(spark: SparkSession, full: str, parts: list[str], folder: str, written: set[str],
+                      existing: set[str]) -> None:
     for path in written:
         values = [unquote(part.split("=", 1)[1]) for part in path.split("/")]
         spec = ", ".join(f"`{c}` = {'NULL' if v == NULL_PARTITION else _sql_value(v)}" for c, v in zip(parts, values))
@@ -114,14 +166,13 @@ def overwrite_partitions(df: DataFrame, name: str, database: str | None = None,
             spark.sql(f"ALTER TABLE {full} PARTITION ({spec}) SET LOCATION {at}")
         else:
             spark.sql(f"ALTER TABLE {full} ADD PARTITION ({spec}) LOCATION {at}")
-    spark.sql(f"REFRESH TABLE {full}")
 
 
-def _written_partitions(spark: SparkSession, rows: DataFrame, folder: str, version: str) -> set[str]:
+def _written_partitions(spark: SparkSession, schema: StructType, folder: str) -> set[str]:
     """Partition folders, as Spark named them, below a freshly written one.
     They are read from a file listing; without rows there are none."""
-    files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
-    return {unquote(f.split(f"/{version}/", 1)[1]).rpartition("/")[0] for f in files}
+    files = spark.read.schema(schema).parquet(folder).inputFiles()
+    return {unquote(f.split(f"/{folder.rpartition('/')[2]}/", 1)[1]).rpartition("/")[0] for f in files}
 
 
 def write_partition(df: DataFrame, name: str, location: str, column: str, value: str,
@@ -157,7 +208,7 @@ def replace_contents(df: DataFrame, name: str, database: str | None = None) -> N
     new folder and the table is pointed there; earlier files stay."""
     spark = df.sparkSession
     full = qualified(name, database)
-    folder = f"{_version_root(table_location(spark, full))}/_v{uuid.uuid4().hex[:12]}"
+    folder = new_version(_version_root(table_location(spark, full)))
     df.select(*spark.read.table(full).columns).write.mode("errorifexists").parquet(folder)
     spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
     spark.sql(f"REFRESH TABLE {full}")

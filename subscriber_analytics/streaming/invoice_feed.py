@@ -16,6 +16,7 @@ from subscriber_analytics.plans.ingest import (
     quarantined_invoices,
 )
 from subscriber_analytics.schemas import INVOICE_FEED
+from subscriber_analytics.sources import catalog
 from subscriber_analytics.streaming.sinks import append_unseen
 
 
@@ -52,6 +53,10 @@ def process_invoice_batch(batch: DataFrame, tables: InvoiceFeedTables) -> None:
 
 def start_invoice_stream(stream: DataFrame, tables: InvoiceFeedTables, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
+    """Start the invoice stream; a new application goes on with the tables of
+    an earlier one."""
+    catalog.reattach(stream.sparkSession, tables.invoices, tables.path(tables.invoices), {"billing_month": "string"})
+    catalog.reattach(stream.sparkSession, tables.quarantine, tables.path(tables.quarantine))
     writer = (stream.writeStream.foreachBatch(lambda df, _id: process_invoice_batch(df, tables))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

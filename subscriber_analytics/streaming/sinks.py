@@ -3,7 +3,8 @@
 Every write here can be repeated with the same input without changing the
 result, so a micro-batch that is replayed after a failure (Structured
 Streaming re-runs the last uncommitted batch with the same data) never
-duplicates or loses rows.
+duplicates or loses rows.  A new table's files go to a folder of their own
+below the table's location, so an interrupted first write is in nobody's way.
 """
 
 from __future__ import annotations
@@ -37,10 +38,7 @@ def append_unseen(rows: DataFrame, name: str, keys: Sequence[str], location: str
     spark = rows.sparkSession
     distinct = rows.dropDuplicates([*partition_by, *keys])
     if not table_exists(spark, name):
-        writer = balanced(distinct, partition_by).write.mode("errorifexists").format("parquet").option("path", location)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(name)
+        catalog.table_overwrite(distinct, name, catalog.new_version(location), partition_by=tuple(partition_by))
         return
     stored = spark.read.table(name)
     columns = stored.columns
@@ -71,8 +69,7 @@ def replace_partitions(rows: DataFrame, name: str, location: str, partition_by:
     """
     spark = rows.sparkSession
     if not table_exists(spark, name):
-        (balanced(rows, partition_by).write.mode("errorifexists").format("parquet").option("path", location)
-         .partitionBy(*partition_by).saveAsTable(name))
+        catalog.table_overwrite(rows, name, catalog.new_version(location), partition_by=tuple(partition_by))
         return
     frozen = checkpointed(rows) if reads_target else rows
     catalog.overwrite_partitions(frozen, name)
@@ -84,9 +81,9 @@ def replace_rows(rows: DataFrame, name: str, location: str, keys: Sequence[str])
     tables that stay small whatever the input (one row per day, say)."""
     spark = rows.sparkSession
     if not table_exists(spark, name):
-        rows.write.mode("errorifexists").format("parquet").option("path", location).saveAsTable(name)
+        catalog.table_overwrite(rows, name, catalog.new_version(location))
         return
     stored = spark.read.table(name)
     kept = stored.join(rows.select(*keys), list(keys), "left_anti")
-    merged = checkpointed(kept.unionByName(rows.select(*stored.columns)).coalesce(1))
-    catalog.replace_contents(merged, name)
+    merged = checkpointed(kept.unionByName(rows.select(*stored.columns)))
+    catalog.replace_contents(merged.coalesce(1), name)

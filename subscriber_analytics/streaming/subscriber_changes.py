@@ -47,9 +47,9 @@ class MasterTables:
 def initialise_master(subscribers: DataFrame, tables: MasterTables) -> None:
     """Store the base snapshot and start the master as a copy of it."""
     sharded = subscribers.select(*MASTER_COLUMNS, shard_of("customer_id", tables.shards).alias("shard"))
-    catalog.table_overwrite(sharded, tables.base, tables.path(tables.base), partition_by=("shard",))
+    catalog.table_overwrite(sharded, tables.base, catalog.new_version(tables.path(tables.base)), partition_by=("shard",))
     live = sharded.select(*MASTER_COLUMNS, F.lit(False).alias("deleted"), "shard")
-    catalog.table_overwrite(live, tables.master, tables.path(tables.master), partition_by=("shard",))
+    catalog.table_overwrite(live, tables.master, catalog.new_version(tables.path(tables.master)), partition_by=("shard",))
 
 
 def read_change_stream(spark: SparkSession, landing: str, file_glob: str | None = None,
@@ -85,6 +85,10 @@ def process_change_batch(batch: DataFrame, tables: MasterTables) -> None:
 
 def start_change_stream(stream: DataFrame, tables: MasterTables, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
+    """Start the change stream on a master that :func:`initialise_master` has
+    set up; a new application goes on with the tables of an earlier one."""
+    for name in (tables.base, tables.winners, tables.master):
+        catalog.reattach(stream.sparkSession, name, tables.path(name), {"shard": "int"})
     writer = (stream.writeStream.foreachBatch(lambda df, _id: process_change_batch(df, tables))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

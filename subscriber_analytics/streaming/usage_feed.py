@@ -127,7 +127,11 @@ def _merge_alerts(spark: SparkSession, rows: DataFrame, landed: DataFrame, table
 def start_usage_stream(stream: DataFrame, tables: UsageFeedTables, checkpoint: str,
                        available_now: bool = True, grace_days: int = GRACE_DAYS,
                        threshold_mb: int = THRESHOLD_MB) -> StreamingQuery:
-    """Start the usage stream; progress is checkpointed at ``checkpoint``."""
+    """Start the usage stream; progress is checkpointed at ``checkpoint``.
+    A new application goes on with the tables of an earlier one."""
+    for name in (tables.landed, tables.late, tables.alerts):
+        catalog.reattach(stream.sparkSession, name, tables.path(name), {"usage_month": "string"})
+    catalog.reattach(stream.sparkSession, tables.daily_totals, tables.path(tables.daily_totals))
     writer = (stream.writeStream
               .foreachBatch(lambda df, _id: process_usage_batch(df, tables, grace_days, threshold_mb))
               .option("checkpointLocation", checkpoint))

@@ -8,6 +8,7 @@ import shutil
 import duckdb
 
 from subscriber_analytics.plans import ingest, subscribers, usage
+from subscriber_analytics.sources import catalog
 from subscriber_analytics.streaming import invoice_feed, subscriber_changes, usage_feed
 from tests.compare import assert_same, duck
 
@@ -27,12 +28,16 @@ def _split(table_path, out_dir, order, parts):
     return paths
 
 
-def _run_in_two_phases(files, landing, start, redeliver=True):
+def _run_in_two_phases(spark, files, landing, start, tables, redeliver=True):
+    """Half of the files, then the others with the catalog forgotten, as in a
+    new application whose catalog lives in memory."""
     os.makedirs(landing, exist_ok=True)
     half = len(files) // 2
     for f in files[:half]:
         shutil.copy(f, landing)
     start().awaitTermination()
+    for name in tables:
+        spark.sql(f"DROP TABLE {name}")
     for f in files[half:]:
         shutil.copy(f, landing)
     if redeliver:
@@ -51,7 +56,7 @@ def test_usage_stream_restart(spark, sf001, tmp_path):
         stream = usage_feed.read_usage_stream(spark, landing, max_files_per_trigger=1)
         return usage_feed.start_usage_stream(stream, tables, checkpoint)
 
-    _run_in_two_phases(files, landing, start)
+    _run_in_two_phases(spark, files, landing, start, ["t_landed", "t_totals", "t_late", "t_alerts"])
     con = duck(sf001)
     assert_same(usage_feed.landed_usage(spark, tables), con, usage_feed.STREAM_USAGE_INGEST_SQL)
     assert_same(usage_feed.daily_usage_totals(spark, tables), con, usage_feed.STREAM_DAILY_USAGE_TOTALS_SQL)
@@ -69,7 +74,7 @@ def test_invoice_stream_restart(spark, sf001, tmp_path):
         stream = invoice_feed.read_invoice_stream(spark, landing, max_files_per_trigger=1)
         return invoice_feed.start_invoice_stream(stream, tables, checkpoint)
 
-    _run_in_two_phases(files, landing, start)
+    _run_in_two_phases(spark, files, landing, start, ["t_inv", "t_quar"])
     con = duck(sf001)
     assert_same(invoice_feed.accepted_records(spark, tables), con, ingest.INGEST_INVOICE_FEED_SQL)
     assert_same(spark.read.table("t_quar"), con, ingest.INVOICE_FEED_QUARANTINE_SQL)
@@ -88,5 +93,16 @@ def test_change_stream_out_of_order_restart(spark, sf001, tmp_path):
         stream = subscriber_changes.read_change_stream(spark, landing, max_files_per_trigger=1)
         return subscriber_changes.start_change_stream(stream, tables, checkpoint)
 
-    _run_in_two_phases(files, landing, start)
+    _run_in_two_phases(spark, files, landing, start, ["t_base", "t_win", "t_master"])
     assert_same(subscriber_changes.current_master(spark, tables), duck(sf001), subscribers.UPSERT_SUBSCRIBERS_SQL)
+
+
+def test_an_interrupted_first_write_is_passed_over(spark, tmp_path):
+    root = tmp_path / "t"
+    catalog.table_overwrite(spark.range(3), "t_first", catalog.new_version(str(root)))
+    spark.sql("DROP TABLE t_first")
+    spark.range(9).write.parquet(catalog.new_version(str(root)))
+    last = max(root.iterdir())
+    os.rename(last / "_SUCCESS", tmp_path / "marker")
+    catalog.reattach(spark, "t_first", str(root))
+    assert spark.read.table("t_first").count() == 3
