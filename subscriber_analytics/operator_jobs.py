@@ -180,8 +180,8 @@ def sum_by(spark: SparkSession, tables_dir: str) -> DataFrame:
 def avg_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean usage per age band over current-month rows."""
     t = Tables(spark, tables_dir)
-    rows = _june_usage(t).join(usage.subscriber_bands(t.subscribers), "customer_id")
-    return rel.avg_by(rows, ["age_band"], USAGE_MEASURES)
+    return rel.avg_by(_june_usage(t), ["age_band"], USAGE_MEASURES,
+                      lookup=usage.subscriber_bands(t.subscribers), on="customer_id")
 
 
 def max_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,13 +100,23 @@ def sum_by(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame
     return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])
 
 
-def avg_by(df: DataFrame, keys: Sequence[str], cols: Sequence[str], scale: int = 2) -> DataFrame:
+def avg_by(df: DataFrame, keys: Sequence[str], cols: Sequence[str], scale: int = 2,
+           lookup: DataFrame | None = None, on: str | None = None) -> DataFrame:
     """Exact means per group of integer measures, rounded half up to
     ``scale`` decimals; NULLs are ignored and an all-NULL group gives NULL.
-    Sums and counts merge map-side, so the means cost one shuffle of
-    partial results."""
-    sums = df.groupBy(*keys).agg(*[F.sum(c).alias(f"_s_{c}") for c in cols],
-                                 *[F.count(c).alias(f"_n_{c}") for c in cols])
+
+    Keys that ``df`` lacks come from ``lookup``, joined by column ``on``.
+    The rows are added up per ``on`` first, so a value of ``on`` that owns
+    many rows reaches the join as one.  Where ``df`` itself holds totals, its
+    column ``n_<measure>`` says how many values each of them has.
+    """
+    sums = df.groupBy(*(k for k in [on, *keys] if k in df.columns)).agg(
+        *[F.sum(c).alias(f"_s_{c}") for c in cols],
+        *[(F.sum(f"n_{c}") if f"n_{c}" in df.columns else F.count(c)).alias(f"_n_{c}") for c in cols])
+    if lookup is not None:
+        parts = [f"_{part}_{c}" for part in "sn" for c in cols]
+        sums = (sums.join(lookup.select(on, *(k for k in keys if k not in df.columns)), on)
+                .groupBy(*keys).agg(*[F.sum(p).alias(p) for p in parts]))
     return sums.select(*keys, *[round_half_up_div(f"_s_{c}", f"_n_{c}", scale).alias(f"avg_{c}") for c in cols])
 
 

@@ -16,6 +16,7 @@ from subscriber_analytics.functions.expressions import in_month, month_text, wei
 from subscriber_analytics.operators.relational import measure_sums
 from subscriber_analytics.operators.windows import scale_by_max
 from subscriber_analytics.plans.billing import CURRENT_MONTH, LINE_COLUMNS, PREVIOUS_MONTH, month_lines
+from subscriber_analytics.plans.usage import counted
 from subscriber_analytics.schemas import MONEY, USAGE_MEASURES
 
 # Weights of the value score, in the order they are added.
@@ -55,9 +56,9 @@ def new_customer_invoices(invoices: DataFrame, current: str = CURRENT_MONTH, pre
 
 def month_usage(usage: DataFrame, month: str = CURRENT_MONTH) -> DataFrame:
     """Per customer usage of a month: rows, SMS-free rows and totals."""
-    return (usage.filter(in_month("usage_date", month)).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("usage_rows"),
-        F.count_if(F.col("sms") == 0).alias("days_without_sms"),
+    return (counted(usage.filter(in_month("usage_date", month))).groupBy("customer_id").agg(
+        F.sum("usage_rows").alias("usage_rows"),
+        F.sum("rows_without_sms").alias("days_without_sms"),
         *measure_sums(USAGE_MEASURES),
     ))
 

@@ -1,8 +1,10 @@
 """The scheduled monthly batch: the ten monthly reports for one month pair,
 each written to its own table partitioned by report month.
 
-Rerunning a month replaces only that month's partition in every table, so
-the job can be retried or re-run after late corrections.
+The month's usage is read once, into a table of customers and days from which
+all usage reports are made.  Rerunning a month replaces only that month's
+partition in every table, so the job can be retried or re-run after late
+corrections.
 """
 
 from __future__ import annotations
@@ -18,10 +20,11 @@ from subscriber_analytics.sources import catalog
 from subscriber_analytics.sources.tables import Tables
 
 
-def monthly_reports(t: Tables, month: str) -> dict[str, Callable[[], DataFrame]]:
-    """The ten reports of ``month`` against the month before."""
+def monthly_reports(t: Tables, use: DataFrame, month: str) -> dict[str, Callable[[], DataFrame]]:
+    """The ten reports of ``month`` against the month before, from usage rows
+    or their :func:`~subscriber_analytics.plans.usage.customer_days`."""
     prev = shift_month(month, -1)
-    inv, use, subs = t.invoices, t.usage_daily, t.subscribers
+    inv, subs = t.invoices, t.subscribers
     return {
         "multi_contract_customers": lambda: billing.multi_contract_customers(inv, subs, prev),
         "loyalty_discount": lambda: billing.loyalty_discount(inv, month, prev),
@@ -41,13 +44,17 @@ def run_monthly_batch(spark: SparkSession, tables_dir: str, location: str, month
     """Build and write every monthly report; return one row per report with
     its table and the rows written for the month."""
     t = Tables(spark, tables_dir)
-    summaries = []
-    for name, build in monthly_reports(t, month).items():
+
+    def written(name: str, rows: DataFrame) -> DataFrame:
         table = f"{prefix}{name}"
-        full = catalog.qualified(table, database)
-        catalog.write_partition(build(), table, f"{location}/{table}", "report_month", month, database)
-        written = spark.read.table(full).filter(F.col("report_month") == month)
-        summaries.append(written.agg(F.count(F.lit(1)).alias("rows")).select(
+        catalog.write_partition(rows, table, f"{location}/{table}", "report_month", month, database)
+        return spark.read.table(catalog.qualified(table, database)).filter(F.col("report_month") == month)
+
+    days = written("customer_days", usage.customer_days(t.usage_daily, month)).drop("report_month")
+    summaries = []
+    for name, build in monthly_reports(t, days, month).items():
+        full = catalog.qualified(f"{prefix}{name}", database)
+        summaries.append(written(name, build()).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), F.lit(full).alias("table_name"), F.lit(month).alias("month"), "rows"))
     result = summaries[0]
     for s in summaries[1:]:

@@ -22,7 +22,7 @@ from subscriber_analytics.functions.expressions import (
     round_half_up_div,
     zero_if_null,
 )
-from subscriber_analytics.operators.relational import argmax_rows, measure_sums, top_k_per_group
+from subscriber_analytics.operators.relational import argmax_rows, avg_by, measure_sums, top_k_per_group
 from subscriber_analytics.operators.windows import first_crossing, running_sum
 from subscriber_analytics.schemas import USAGE_MEASURES
 
@@ -55,20 +55,31 @@ def month_as_text(df: DataFrame) -> DataFrame:
     return df.withColumn("month", month_text("month"))
 
 
+def counted(usage: DataFrame) -> DataFrame:
+    """Usage with the row counts and the highest SMS count of each row; what
+    :func:`customer_days` returns has them already."""
+    if "usage_rows" in usage.columns:
+        return usage
+    return usage.withColumns({"usage_rows": F.lit(1), "max_sms": F.col("sms"),
+                              "rows_without_sms": F.coalesce((F.col("sms") == 0).cast("int"), F.lit(0))})
+
+
+def customer_days(usage: DataFrame, month: str = CURRENT_MONTH) -> DataFrame:
+    """The month's usage per customer and day.
+
+    Every report of one month gives the same result from this table as from
+    the usage rows, so a run of several reports reads the rows once.
+    ``n_<measure>`` counts the readings behind a total, which is NULL
+    without any.
+    """
+    return counted(usage.filter(in_month("usage_date", month))).groupBy("customer_id", "usage_date").agg(
+        F.sum("usage_rows").alias("usage_rows"), F.sum("rows_without_sms").alias("rows_without_sms"),
+        F.max("max_sms").alias("max_sms"), *[F.sum(m).alias(m) for m in USAGE_MEASURES],
+        *[F.count(m).alias(f"n_{m}") for m in USAGE_MEASURES])
+
+
 def _band_means(rows: DataFrame, subscribers: DataFrame, keys: list[str]) -> DataFrame:
-    per_customer = rows.groupBy(*keys, "customer_id").agg(
-        *[F.sum(m).alias(f"s_{m}") for m in USAGE_MEASURES],
-        *[F.count(m).alias(f"n_{m}") for m in USAGE_MEASURES],
-    )
-    banded = per_customer.join(subscriber_bands(subscribers), "customer_id")
-    per_band = banded.groupBy(*keys, "age_band").agg(
-        *[F.sum(f"s_{m}").alias(f"s_{m}") for m in USAGE_MEASURES],
-        *[F.sum(f"n_{m}").alias(f"n_{m}") for m in USAGE_MEASURES],
-    )
-    return per_band.select(
-        *keys, "age_band",
-        *[round_half_up_div(f"s_{m}", f"n_{m}", 2).alias(f"avg_{m}") for m in USAGE_MEASURES],
-    )
+    return avg_by(rows, [*keys, "age_band"], USAGE_MEASURES, lookup=subscriber_bands(subscribers), on="customer_id")
 
 
 def usage_by_age_band(usage: DataFrame, subscribers: DataFrame, month: str = CURRENT_MONTH) -> DataFrame:
@@ -96,9 +107,9 @@ def weekend_usage_by_sex(usage: DataFrame, subscribers: DataFrame, month: str =
 
 
 def _top_data_users(rows: DataFrame, subscribers: DataFrame, keys: list[str]) -> DataFrame:
-    per_customer = rows.groupBy(*keys, "customer_id").agg(
+    per_customer = counted(rows).groupBy(*keys, "customer_id").agg(
         F.sum(zero_if_null("data_mb")).alias("total_data_mb"),
-        F.max("sms").alias("max_daily_sms"),
+        F.max("max_sms").alias("max_daily_sms"),
     )
     named = per_customer.join(subscriber_bands(subscribers, "name", "age"), "customer_id")
     best = argmax_rows(named, [*keys, "age_band"], "total_data_mb")
@@ -281,15 +292,17 @@ def usage_quality_by_day(usage: DataFrame, grace_days: int = 7) -> DataFrame:
     """Daily data-quality profile: rows, exact repeats, re-issued lines,
     rows with a missing reading and rows arriving after the grace period.
 
-    Rows are hash-partitioned once by (date, line); the per-copy and
-    per-line aggregations then need no further exchange.
+    Rows are hash-partitioned once by (date, line), with their flags instead
+    of their measures; the per-copy and per-line aggregations then need no
+    further exchange.
     """
     has_null = F.greatest(*[F.col(m).isNull().cast("int") for m in USAGE_MEASURES])
-    copies = (usage.repartition("usage_date", "line_id")
+    flagged = usage.select("usage_date", "line_id", "received_at", has_null.alias("has_null"),
+                           late_arrival(grace_days=grace_days).cast("int").alias("late"))
+    copies = (flagged.repartition("usage_date", "line_id")
               .groupBy("usage_date", "line_id", "received_at")
-              .agg(F.count(F.lit(1)).alias("copies"),
-                   F.max(has_null).alias("has_null"),
-                   F.max(late_arrival(grace_days=grace_days).cast("int")).alias("late")))
+              .agg(F.count(F.lit(1)).alias("copies"), F.max("has_null").alias("has_null"),
+                   F.max("late").alias("late")))
     lines = copies.groupBy("usage_date", "line_id").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("versions"),
