@@ -21,6 +21,10 @@ DEFAULT_CONF = {
 
 MIB = 1024 * 1024
 
+# Files that a stream reads into one micro-batch at most, so that a backlog is
+# worked off in steps.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def sizing_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * MIB) -> dict[str, str]:
     """Shuffle and scan sizing for a run over ``input_bytes`` of Parquet.

@@ -16,6 +16,7 @@ from subscriber_analytics.plans.ingest import (
     quarantined_invoices,
 )
 from subscriber_analytics.schemas import INVOICE_FEED
+from subscriber_analytics.session import MAX_FILES_PER_TRIGGER
 from subscriber_analytics.sources import catalog
 from subscriber_analytics.streaming.sinks import append_unseen
 
@@ -31,7 +32,7 @@ class InvoiceFeedTables:
 
 
 def read_invoice_stream(spark: SparkSession, landing: str, file_format: str = "parquet",
-                        file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        file_glob: str | None = None, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Billing files landing in ``landing``, read with the declared all-text
     schema (CSV files need a header row)."""
     reader = spark.readStream.schema(INVOICE_FEED).format(file_format)

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from subscriber_analytics.plans.subscribers import MASTER_COLUMNS, apply_winners, latest_changes
 from subscriber_analytics.schemas import SUBSCRIBER_CHANGES
+from subscriber_analytics.session import MAX_FILES_PER_TRIGGER
 from subscriber_analytics.sources import catalog
 from subscriber_analytics.streaming.sinks import replace_partitions
 
@@ -53,7 +54,7 @@ def initialise_master(subscribers: DataFrame, tables: MasterTables) -> None:
 
 
 def read_change_stream(spark: SparkSession, landing: str, file_glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     reader = spark.readStream.schema(SUBSCRIBER_CHANGES)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

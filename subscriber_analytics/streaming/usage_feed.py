@@ -34,6 +34,7 @@ from subscriber_analytics.functions.expressions import month_text
 from subscriber_analytics.operators.relational import measure_sums
 from subscriber_analytics.plans.usage import THRESHOLD_MB, data_threshold_crossings, late_arrival
 from subscriber_analytics.schemas import USAGE_DAILY, USAGE_MEASURES
+from subscriber_analytics.session import MAX_FILES_PER_TRIGGER
 from subscriber_analytics.sources import catalog
 from subscriber_analytics.streaming.sinks import append_unseen, replace_partitions, replace_rows
 
@@ -59,7 +60,7 @@ class UsageFeedTables:
 
 
 def read_usage_stream(spark: SparkSession, landing: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Usage records arriving as Parquet files in ``landing``, with the
     declared schema (no inference)."""
     reader = spark.readStream.schema(USAGE_DAILY)
