@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from subscriber_analytics.llm import scan
 
 
-def _prefixes(min_words: int):
-    """For each non-blank line the name of the shortest run of lines from it
-    on that holds ``min_words`` words.
+def _runs(min_words: int):
+    """For each non-blank line the names of the shortest runs of lines that
+    begin and that end with it and hold ``min_words`` words.
+
+    Every line of a longer run lies in one of these that is part of the run,
+    so whatever repeats, however long, is covered to its first and last line.
 
     Names of 1, 2, 4, ... lines are built by prefix doubling: the name of 2d
     lines combines those of d lines at the start and d lines further on.  Two
@@ -34,19 +37,25 @@ def _prefixes(min_words: int):
             names = [scan.mix((total[last] - total[first]) * down[first])]
             doc = np.searchsorted(bounds, starts[first], side="right") - 1
             begin = np.searchsorted(doc, np.arange(len(bounds)))
-            until = np.searchsorted(last, first + min_words) + 1  # end of the shortest long enough run
-            size = until - np.arange(len(first))
+            line = np.arange(len(first))
+            until = np.searchsorted(last, first + min_words) + 1  # end of the shortest long enough run from each line
+            since = np.searchsorted(first, last - min_words, side="right") - 1  # start of the one that ends with it
+            ahead = np.flatnonzero(until <= begin[doc + 1])  # runs inside the document
+            back = np.flatnonzero((since >= begin[doc]) & (until[since] != line + 1))  # those not among them yet
+            at = np.r_[ahead, since[back]]
+            size = np.r_[until[ahead], back + 1] - at
+            if not len(at):
+                continue
             while (1 << len(names)) <= size.max():
                 names.append(scan.mix(names[-1] * np.uint64(31) + np.roll(names[-1], -(1 << len(names) - 1))))
-            whole = np.flatnonzero(until <= begin[doc + 1])  # runs that end inside the document
-            size, level = size[whole], np.frexp(size[whole])[1] - 1
+            level = np.frexp(size)[1] - 1
             table = np.stack(names)
-            name = scan.mix(table[level, whole] * np.uint64(31) + table[level, whole + size - (1 << level)]
+            name = scan.mix(table[level, at] * np.uint64(31) + table[level, at + size - (1 << level)]
                             + size.astype(np.uint64))
-            doc = doc[whole]
+            doc = doc[at]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(name.view(np.int64)), piece.column("doc_id").take(pa.array(doc)),
-                 piece.column("version").take(pa.array(doc)), pa.array((whole - begin[doc]).astype(np.int32)),
+                 piece.column("version").take(pa.array(doc)), pa.array((at - begin[doc]).astype(np.int32)),
                  pa.array(size.astype(np.int32))], ["name", "doc_id", "version", "at", "size"])
     return run
 
@@ -58,8 +67,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     A run counts from ``min_words`` words on, so that short lines such as
     headings stay unless they repeat together with their surroundings.  Lines
     are compared by their words; blank lines are skipped in the comparison and
-    never deleted.  Runs with equal beginnings form an interval of the suffix
-    array; its first member stays, and the others' lines go.
+    never deleted.  The first of several equal runs stays.
 
     Returns the rows and columns of ``docs`` with ``text`` shortened, plus
     n_lines (non-blank lines) and n_removed.  Columns of these names are
@@ -68,7 +76,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     """
     docs = docs.drop("n_lines", "n_removed", "version", "_gone").withColumn("version", F.xxhash64("text"))
     runs = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "version", "text").where("doc_id is not null")
-            .mapInArrow(_prefixes(min_words), "name long, doc_id long, version long, at int, size int"))
+            .mapInArrow(_runs(min_words), "name long, doc_id long, version long, at int, size int"))
     place = F.struct("doc_id", "version", "at")
     repeated = (runs.groupBy("name").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1"))
     gone = (runs.join(repeated, "name").where(place > F.col("earliest"))

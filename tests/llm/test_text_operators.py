@@ -127,6 +127,28 @@ def test_repeated_lines(spark):
                    None: (notice, 1, 0)}
 
 
+def test_repeated_runs_go_to_their_last_line(spark):
+    # Invented word salad: lines of 10, 22, 93 and 2 words with a copy, and texts dealt from a few lines of any length.
+    rng = random.Random(5)
+    some = lambda n: " ".join(rng.choices("abcdefghij", k=n))
+    article = "\n".join(some(n) for n in (10, 22, 93, 2))
+    lines = [some(n) for n in (1, 1, 2, 3, 4, 6, 9, 10, 14)]
+    texts = [article, article, *("\n".join(rng.choices(lines, k=rng.randint(1, 12))) for _ in range(60))]
+    seen, expected = set(), {}
+    for doc_id, text in enumerate(texts):
+        parts, gone = text.split("\n"), set()
+        for end in range(1, len(parts) + 1):
+            for start in range(end):
+                run = tuple(parts[start:end])
+                if len(" ".join(run).split()) >= 10:
+                    gone |= set(range(start, end)) if run in seen else set()
+                    seen.add(run)
+        expected[doc_id] = ("\n".join(x for i, x in enumerate(parts) if i not in gone), len(gone))
+    got = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_lines(frame(spark, list(enumerate(texts)))).collect()}
+    assert got == expected
+    assert got[1] == ("", 4)
+
+
 def test_languages(spark):
     # Invented sentences in two made-up languages.
     rng = random.Random(1)
