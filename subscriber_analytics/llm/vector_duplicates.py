@@ -18,44 +18,65 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
 
 
+def _apart(vectors: np.ndarray, similarity: float) -> np.ndarray:
+    """Leave out vectors within twice the angle of ``similarity`` of an earlier one.
+
+    A group of near copies then has one pivot in its middle, or few, which all
+    its members list.  With many, members would list different ones.
+    """
+    kept = np.ones(len(vectors), bool)
+    limit = max(2 * similarity ** 2 - 1, 0)
+    for i in range(len(vectors)):
+        if kept[i]:
+            kept[i + 1:] &= vectors[i + 1:] @ vectors[i] < limit
+    return vectors[kept]
+
+
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give the groups of a[i] and b[i] the same smallest member, in place."""
+    while (root[a] != root[b]).any():
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
 def _compare(similarity: float, shared_pivots: int):
     """Links between the vectors listed first under a pivot (home) and all
     that list it."""
     def run(table: pa.Table) -> pa.Table:
         home = table.column("home").to_numpy(zero_copy_only=False)
         sides = [table.filter(pa.array(x)) for x in (home, ~home)]
+        if not all(x.num_rows for x in sides):
+            return pa.table([pa.array([], pa.int64())] * 3, ["id", "links", "root"])
         near = [matrix(x.column("near")).astype(np.int64) for x in sides]
         ids, copies = ([x.column(c).to_numpy() for x in sides] for c in ("id", "copies"))
+        unit = [_unit(matrix(x.column("vector"))) for x in sides]
         pivots = np.unique(near[0])
-        counts = np.zeros((len(ids[0]), len(ids[1])), np.float32)
-        if counts.size:
-            lists = [np.zeros((len(x), len(pivots) + 1), np.float32) for x in near]
-            for marks, x in zip(lists, near):
-                at = np.minimum(np.searchsorted(pivots, x), len(pivots) - 1)
-                marks[np.arange(len(x))[:, None], np.where(pivots[at] == x, at, -1)] = 1
-            counts = lists[0][:, :-1] @ lists[1][:, :-1].T
-        a, b = np.nonzero(counts >= shared_pivots)
-        pivot, other = near[0][a, 0] if len(a) else a, near[1][b, 0] if len(b) else b
-        # Each pair once: it is also found under the other's first pivot if that is listed here.
-        twice = (near[0][a] == other[:, None]).any(axis=1) if len(a) else np.zeros(0, bool)
-        once = np.where(pivot == other, ids[0][a] < ids[1][b], ~twice | (pivot < other))
-        a, b = a[once], b[once]
-        unit = [_unit(matrix(x.column("vector"))) if x.num_rows else None for x in sides]
-        alike = np.zeros(len(a), bool)
-        for part in np.array_split(np.arange(len(a)), len(a) // 50_000 + 1):
-            if len(part):
-                alike[part] = np.einsum("ij,ij->i", unit[0][a[part]], unit[1][b[part]]) >= similarity
-        a, b = a[alike], b[alike]
-        names, place = np.unique(np.r_[ids[0][a], ids[1][b]], return_inverse=True)
-        x, y = place[:len(a)], place[len(a):]
-        links = np.bincount(x, copies[1][b], len(names)) + np.bincount(y, copies[0][a], len(names))
-        root, before = np.arange(len(names)), None
-        while before is None or (root != before).any():
-            before = root.copy()
-            np.minimum.at(root, x, root[y])
-            np.minimum.at(root, y, root[x])
-            root = root[root]
-        return pa.table({"id": names, "links": links.astype(np.int64), "root": names[root]})
+        places = [np.minimum(np.searchsorted(pivots, x), len(pivots) - 1) for x in near]
+        places = [np.where(pivots[at] == x, at, len(pivots)) for at, x in zip(places, near)]
+        marks = [np.zeros((len(x), len(pivots) + 1), np.float32) for x in near]
+        for mark, at in zip(marks, places):
+            mark[np.arange(len(at))[:, None], at] = 1
+        pivot, other = near[0][0, 0], near[1][:, 0]
+        names, place = np.unique(np.r_[ids[0], ids[1]], return_inverse=True)
+        x, y = place[:len(ids[0])], place[len(ids[0]):]
+        links, root = np.zeros(len(names), np.int64), np.arange(len(names))
+        for start in range(0, len(x), 128):
+            rows = slice(start, start + 128)
+            alike = marks[0][rows, :-1] @ marks[1][:, :-1].T >= shared_pivots
+            alike &= unit[0][rows] @ unit[1].T >= similarity
+            # Each pair once: it is also found under the other's first pivot if that is listed here.
+            alike &= np.where(other == pivot, ids[0][rows, None] < ids[1],
+                              (marks[0][rows][:, places[1][:, 0]] == 0) | (pivot < other))
+            links[x[rows]] += alike @ copies[1]
+            links[y] += copies[0][rows] @ alike
+            some = np.flatnonzero(alike.any(axis=1))
+            _join(root, x[rows][some], y[alike[some].argmax(axis=1)])
+            a, b = np.nonzero(alike & (root[x[rows], None] != root[y]))
+            _join(root, x[rows][a], y[b])
+        linked = links > 0
+        return pa.table({"id": names[linked], "links": links[linked], "root": names[root[linked]]})
     return run
 
 
@@ -65,8 +86,8 @@ def near_duplicate_vectors(table: DataFrame, similarity: float = 0.95, key: str
     """Link vectors whose cosine is at least ``similarity`` and group them.
 
     Equal vectors are compared as one.  ``pivots`` reference vectors (twice
-    the root of the number of vectors unless given) are drawn from the data.
-    Each vector lists its ``listed`` nearest ones in order.  Candidates are
+    the root of the number of vectors unless given) are drawn from the data,
+    without those close to another one.  Each vector lists its ``listed`` nearest ones in order.  Candidates are
     vectors that list another's first pivot and share at least
     ``shared_pivots`` with it; their cosine is then computed.  Long pivot
     lists are compared block by block.
@@ -82,7 +103,7 @@ def near_duplicate_vectors(table: DataFrame, similarity: float = 0.95, key: str
     count = distinct.count()
     wanted = pivots or max(16, 2 * math.isqrt(count))
     chosen = distinct.select("vector", F.xxhash64("vector").alias("order")).orderBy("order").limit(wanted).toArrow()
-    reference = _unit(matrix(chosen.column("vector"))) if chosen.num_rows else np.zeros((0, 0))
+    reference = _apart(_unit(matrix(chosen.column("vector"))), similarity) if chosen.num_rows else np.zeros((0, 0))
     kept = min(listed, len(reference))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +133,7 @@ def near_duplicate_vectors(table: DataFrame, similarity: float = 0.95, key: str
 
     both = side(entries.where(F.col("pivot") == F.col("near")[0]), True).union(side(entries, False))
     found = written(both.groupBy("pivot", "home_blocks", "blocks").applyInArrow(
-        _compare(similarity, shared_pivots), "id long, links long, root long"), "links")
+        _compare(similarity, min(shared_pivots, kept)), "id long, links long, root long"), "links")
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     per_vector = (same.drop("vector").withColumnRenamed("first", "id").join(links, "id", "left")

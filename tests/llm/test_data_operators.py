@@ -125,3 +125,23 @@ def test_near_duplicate_vectors(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _ in odd)
     assert got[509].component_id == 7
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).collect() == []
+
+
+@pytest.mark.parametrize("cosine", [0.93, 0.97])
+def test_large_group_of_distinct_near_copies(spark, cosine):
+    # Made-up vectors: a third of them lie around one, at this cosine to each other on average.
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(6000, 64))
+    vectors[::3] = vectors[0] / np.linalg.norm(vectors[0]) + vectors[::3] * np.sqrt((1 / cosine - 1) / 64)
+    vectors[0] = vectors[3]
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    expected = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in near_duplicate_vectors(rows).collect()}
+    assert sum(got.values()) >= 0.99 * expected.sum()
+    assert all(got[i] <= n for i, n in enumerate(expected))
+
+
+def test_two_near_copies_alone(spark):
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1])], "vec_id long, embedding array<double>")
+    assert {(r.vec_id, r.n_links, r.component_id) for r in near_duplicate_vectors(rows).collect()} == {(1, 1, 1), (2, 1, 1)}
