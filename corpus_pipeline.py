@@ -28,9 +28,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest
+    doc_id.  Rows are told apart by a key of their own, since a doc_id can be
+    missing or repeated."""
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = (rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+            .groupBy("component_id").agg(F.min(order).alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
