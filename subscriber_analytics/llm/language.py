@@ -93,18 +93,23 @@ def _features(words: _Words, chosen: np.ndarray, size: int) -> tuple[np.ndarray,
 
 
 def learn_languages(labelled: DataFrame, sample_rows: int = 10_000, longest: int = 5,
-                    least_count: int = 3) -> LanguageModel:
+                    least_count: int = 3, language_rows: int = 2_500) -> LanguageModel:
     """Learn word and n-gram frequencies per language from ``text`` and
     ``lang``.
 
     The model is fitted on about ``sample_rows`` labelled rows, chosen by a
-    hash of the text, which bounds its size; features seen fewer than
-    ``least_count`` times are left out.  Rows without text or language are
+    hash of the text, and on more of the rare languages: about
+    ``language_rows`` rows of each, or all it has.  This bounds the model's
+    size.  Features seen fewer than ``least_count`` times are left out.  Rows without text or language are
     ignored; without any, the model knows no language.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    share = min(1.0, sample_rows / max(1, labelled.select("lang").count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    shares = labelled.sparkSession.createDataFrame(
+        [(lang, max(sample_rows / sum(sizes.values()), language_rows / size)) for lang, size in sizes.items()],
+        "lang string, share double")
+    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0 ** 53  # evenly spread from 0 to 1
+    chosen = labelled.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("text", "lang")
     levels = [0, *range(longest, 0, -1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

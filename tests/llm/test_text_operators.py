@@ -164,6 +164,14 @@ def test_languages(spark):
     assert {r.lang_pred for r in identify_languages(frame(spark, [(1, "kato")]), nothing).collect()} == {UNDETERMINED}
 
 
+def test_rare_languages_are_learnt(spark):
+    # Invented sentences; one of the made-up languages has 5 of 3005 rows.
+    rows = [(f"kato mila {i}" if i % 2 else f"schlen gruft {i}", "ab"[i % 2]) for i in range(3000)]
+    rows += [(f"oyuu wexo {i}", "rare") for i in range(5)]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), sample_rows=100)
+    assert [r.lang_pred for r in identify_languages(frame(spark, [(1, "wexo oyuu")]), model).collect()] == ["rare"]
+
+
 @pytest.mark.parametrize("operator", [drop_repeated_phrases, drop_repeated_bytes, near_duplicate_groups, drop_repeated_lines])
 def test_empty_tables_and_repeated_rows(spark, operator):
     assert operator(frame(spark, [])).collect() == []
