@@ -87,8 +87,11 @@ def sized_documents(docs: DataFrame) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 words."""
-    return packing.pack_documents(sized_documents(_table(spark, tables_dir, "documents")))
+    """All documents packed into sequences of 2048 words, near duplicates apart."""
+    sized = sized_documents(_table(spark, tables_dir, "documents"))
+    groups = near_duplicate_documents(spark, tables_dir).select("doc_id", "component_id")
+    return packing.pack_documents(sized.join(groups, "doc_id", "left")
+                                  .withColumn("cluster", F.coalesce("component_id", "cluster")))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

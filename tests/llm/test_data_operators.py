@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from subscriber_analytics.llm import web_archive
 from subscriber_analytics.llm.packing import pack_documents
+from subscriber_analytics.llm.queries import packed_documents
 from subscriber_analytics.llm.source_mix import mix_sources, split_blocks, target_sizes
 from subscriber_analytics.llm.vector_duplicates import near_duplicate_vectors
 from subscriber_analytics.llm.vector_search import nearest_neighbours
@@ -127,6 +128,14 @@ def test_near_duplicate_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).collect() == []
 
 
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    # Made-up texts from two sources that differ in one word.
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, "a", text), (2, "b", text.replace("word30", "other"))]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert len({r.sequence for r in packed_documents(spark, str(tmp_path)).collect()}) == 2
+
+
 @pytest.mark.parametrize("cosine", [0.93, 0.97])
 def test_large_group_of_distinct_near_copies(spark, cosine):
     # Made-up vectors: a third of them lie around one, at this cosine to each other on average.
