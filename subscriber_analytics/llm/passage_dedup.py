@@ -69,10 +69,9 @@ def drop_repeated_phrases(docs: DataFrame, words: int = 20, keep_text: bool = Tr
     starts earlier (in a document with a smaller id, or before it in the same
     document).
 
-    The runs of ``words`` words are the edges of a de Bruijn graph over word
-    sequences.  Edges are gathered by their anchor, which keeps neighbouring
-    edges together; repeated paths are compacted there into spans with their
-    source coordinates, and joined per document.
+    Runs are gathered by their anchor, a shorter run in them that is chosen by
+    its hash, and compared there by 64-bit hashes.  Neighbouring repeated runs
+    become one span, and spans are joined per document.
 
     Returns doc_id, size (words), removed, runs (removed stretches),
     kept_sha256 and kept (remaining words joined by one space, UTF-8; null
