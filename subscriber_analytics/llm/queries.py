@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.llm import (
+    fill_middle,
     language,
     line_dedup,
     near_duplicates,
     packing,
     passage_dedup,
+    quality,
     source_mix,
     vector_duplicates,
     vector_search,
@@ -100,3 +102,21 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     web_archive.write_archives(_table(spark, tables_dir, "pages"), folder)
     return web_archive.read_archives(spark, folder, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def filled_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document prepared for filling in the middle, with digests of the
+    result and of the text restored from it."""
+    cut = fill_middle.fill_in_middle(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(fill_middle.restored(), 256).alias("restored_sha256"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of them is held out from
+    learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality.learn_quality(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    return (quality.score_quality(docs.withColumn("held_out", held_out), model)
+            .select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
