@@ -11,10 +11,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subscriber_analytics.plans import billing, cohorts, ingest, models, monthly_batch, quality, revenue, subscribers, usage_changes
+from subscriber_analytics.plans import (
+    active_customers,
+    billing,
+    cohorts,
+    customer_matching,
+    customer_state,
+    ingest,
+    models,
+    monthly_batch,
+    offer_fit,
+    quality,
+    revenue,
+    subscribers,
+    usage_changes,
+    usage_trends,
+)
 from subscriber_analytics.plans import usage as usage_plans
-from subscriber_analytics.session import run_location, run_name, stream_checkpoint
-from subscriber_analytics.streaming import invoice_feed, subscriber_changes, usage_feed
+from subscriber_analytics.session import job_home, run_location, run_name
+from subscriber_analytics.streaming import invoice_feed, silent_lines, subscriber_changes, usage_feed
 from subscriber_analytics.sources import catalog
 from subscriber_analytics.sources.tables import Tables
 
@@ -326,13 +341,15 @@ def approx_data_quantiles_by_band(spark: SparkSession, tables_dir: str) -> DataF
     return quality.data_quantiles_by_band(t.usage_daily, t.subscribers)
 
 
-def upsert_subscribers(spark: SparkSession, tables_dir: str, database: str = "default") -> DataFrame:
+def upsert_subscribers(spark: SparkSession, tables_dir: str, keep: str | None = None) -> DataFrame:
     """The customer master after the change feed, merged in place into a
-    master table of this run."""
-    t = Tables(spark, tables_dir)
-    name = run_name("subscriber_master")
-    catalog.table_overwrite(t.subscribers, name, run_location(spark, name), database)
-    return subscribers.apply_changes_in_place(spark, name, t.subscriber_changes, database)
+    master table that starts as a copy of the subscribers."""
+    t, home = Tables(spark, tables_dir), job_home(spark, "subscriber-master", keep)
+    name, root = home.name("subscriber_master"), home.path("subscriber_master")
+    catalog.reattach(spark, name, root)
+    if not spark.catalog.tableExists(name):
+        catalog.table_overwrite(t.subscribers, name, catalog.new_version(root))
+    return subscribers.apply_changes_in_place(spark, name, t.subscriber_changes)
 
 
 def subscriber_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -392,7 +409,8 @@ def ingest_usage_daily(spark: SparkSession, tables_dir: str, name: str | None =
 
 # Streaming jobs: the table folder is watched as a landing folder (only the
 # files of the named table are picked up), every file available is
-# processed, and the maintained table is returned.
+# processed, and the maintained table is returned.  With a folder to ``keep``
+# the tables in, the next run takes up only the files that are new.
 
 def _landing(spark: SparkSession, tables_dir: str, table: str) -> dict[str, str | None]:
     """Where a stream finds a table's files: the table's own folder, or, for
@@ -404,55 +422,66 @@ def _landing(spark: SparkSession, tables_dir: str, table: str) -> dict[str, str
     return {"landing": path, "file_glob": None}
 
 
-def _run_usage_stream(spark: SparkSession, tables_dir: str, outputs: tuple[str, ...]) -> usage_feed.UsageFeedTables:
-    tables = usage_feed.UsageFeedTables(run_location(spark, "usage-stream"), landed=run_name("usage_landed"),
-                                        daily_totals=run_name("usage_daily_totals"),
-                                        late=run_name("usage_late_quarantine"), alerts=run_name("data_threshold_alerts"),
-                                        outputs=outputs)
+def _run_usage_stream(spark: SparkSession, tables_dir: str, purpose: str, outputs: tuple[str, ...],
+                      keep: str | None) -> usage_feed.UsageFeedTables:
+    home = job_home(spark, purpose, keep)
+    tables = usage_feed.UsageFeedTables(home.location, landed=home.name("usage_landed"),
+                                        daily_totals=home.name("usage_daily_totals"), late=home.name("usage_late_quarantine"),
+                                        alerts=home.name("data_threshold_alerts"), outputs=outputs)
     stream = usage_feed.read_usage_stream(spark, **_landing(spark, tables_dir, "usage_daily"))
-    usage_feed.start_usage_stream(stream, tables, stream_checkpoint(spark, "usage")).awaitTermination()
+    usage_feed.start_usage_stream(stream, tables, home.checkpoint).awaitTermination()
     return tables
 
 
-def stream_usage_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_usage_ingest(spark: SparkSession, tables_dir: str, keep: str | None = None) -> DataFrame:
     """Arriving usage records landed once each."""
-    return usage_feed.landed_usage(spark, _run_usage_stream(spark, tables_dir, ()))
+    return usage_feed.landed_usage(spark, _run_usage_stream(spark, tables_dir, "usage-ingest", (), keep))
 
 
-def stream_daily_usage_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_usage_totals(spark: SparkSession, tables_dir: str, keep: str | None = None) -> DataFrame:
     """Daily totals of records arriving within the grace period; later
     records go to the late-record quarantine instead."""
-    return usage_feed.daily_usage_totals(spark, _run_usage_stream(spark, tables_dir, ("daily_totals", "late")))
+    return usage_feed.daily_usage_totals(
+        spark, _run_usage_stream(spark, tables_dir, "usage-totals", ("daily_totals", "late"), keep))
 
 
-def stream_late_usage_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_late_usage_quarantine(spark: SparkSession, tables_dir: str, keep: str | None = None) -> DataFrame:
     """Records that arrived after the grace period, with days late."""
-    return usage_feed.late_usage(spark, _run_usage_stream(spark, tables_dir, ("late",)))
+    return usage_feed.late_usage(spark, _run_usage_stream(spark, tables_dir, "usage-late", ("late",), keep))
 
 
-def stream_data_threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_data_threshold_alerts(spark: SparkSession, tables_dir: str, keep: str | None = None) -> DataFrame:
     """Customer-months whose data reached the threshold, kept current."""
-    return usage_feed.threshold_alerts(spark, _run_usage_stream(spark, tables_dir, ("alerts",)))
+    return usage_feed.threshold_alerts(spark, _run_usage_stream(spark, tables_dir, "usage-alerts", ("alerts",), keep))
+
+
+def stream_silent_lines(spark: SparkSession, tables_dir: str, keep: str | None = None) -> DataFrame:
+    """Phone lines that did not report for a week or longer."""
+    home = job_home(spark, "silent-lines", keep)
+    tables = silent_lines.SilentLineTables(home.location, home.name("line_reporting_periods"), home.name("silent_lines"))
+    stream = usage_feed.read_usage_stream(spark, **_landing(spark, tables_dir, "usage_daily"))
+    silent_lines.start_silent_line_stream(stream, tables, home.checkpoint).awaitTermination()
+    return silent_lines.silent_lines(spark, tables)
 
 
-def stream_invoice_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_invoice_feed_ingest(spark: SparkSession, tables_dir: str, keep: str | None = None) -> DataFrame:
     """Billing records validated and accepted once as they land."""
-    tables = invoice_feed.InvoiceFeedTables(run_location(spark, "invoice-stream"), invoices=run_name("invoice_lines"),
-                                            quarantine=run_name("invoice_feed_quarantine"))
+    home = job_home(spark, "invoice-feed", keep)
+    tables = invoice_feed.InvoiceFeedTables(home.location, invoices=home.name("invoice_lines"),
+                                            quarantine=home.name("invoice_feed_quarantine"))
     stream = invoice_feed.read_invoice_stream(spark, **_landing(spark, tables_dir, "invoice_feed"))
-    invoice_feed.start_invoice_stream(stream, tables, stream_checkpoint(spark, "invoices")).awaitTermination()
+    invoice_feed.start_invoice_stream(stream, tables, home.checkpoint).awaitTermination()
     return invoice_feed.accepted_records(spark, tables)
 
 
-def stream_subscriber_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_subscriber_upserts(spark: SparkSession, tables_dir: str, keep: str | None = None) -> DataFrame:
     """The customer master with the change feed applied as it arrives."""
-    t = Tables(spark, tables_dir)
-    tables = subscriber_changes.MasterTables(run_location(spark, "master-stream"), base=run_name("subscribers_base"),
-                                             winners=run_name("subscriber_winning_changes"),
-                                             master=run_name("subscribers_current"))
-    subscriber_changes.initialise_master(t.subscribers, tables)
+    home = job_home(spark, "subscriber-changes", keep)
+    tables = subscriber_changes.open_master(Tables(spark, tables_dir).subscribers, subscriber_changes.MasterTables(
+        home.location, base=home.name("subscribers_base"), winners=home.name("subscriber_winning_changes"),
+        master=home.name("subscribers_current")))
     stream = subscriber_changes.read_change_stream(spark, **_landing(spark, tables_dir, "subscriber_changes"))
-    subscriber_changes.start_change_stream(stream, tables, stream_checkpoint(spark, "changes")).awaitTermination()
+    subscriber_changes.start_change_stream(stream, tables, home.checkpoint).awaitTermination()
     return subscriber_changes.current_master(spark, tables)
 
 
@@ -505,13 +534,14 @@ def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.segment_migration(Tables(spark, tables_dir).usage_daily)
 
 
-def july_billing_run(spark: SparkSession, tables_dir: str, database: str = "default") -> DataFrame:
+def july_billing_run(spark: SparkSession, tables_dir: str, keep: str | None = None) -> DataFrame:
     """July's bills from the delivered billing batch, one per customer,
-    stored in a table of this run beside the rejected records."""
-    t = Tables(spark, tables_dir)
-    table = run_name("customer_bills")
-    return revenue.billing_run(t.invoice_feed, t.invoices, t.offers, "2026-07", table, f"{table}_rejected",
-                               run_location(spark, table), run_location(spark, f"{table}_rejected"), database)
+    stored beside the rejected records."""
+    t, home = Tables(spark, tables_dir), job_home(spark, "billing-run", keep)
+    bills, rejected = "customer_bills", "rejected_billing_records"
+    catalog.reattach(spark, home.name(bills), home.path(bills), {"billing_month": "string"})
+    return revenue.billing_run(t.invoice_feed, t.invoices, t.offers, "2026-07", home.name(bills), home.name(rejected),
+                               catalog.new_version(home.path(bills)), catalog.new_version(home.path(rejected)))
 
 
 def erase_deleted_usage(spark: SparkSession, tables_dir: str, database: str = "default") -> DataFrame:
@@ -542,3 +572,66 @@ def next_best_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three further offers for every current customer."""
     t = Tables(spark, tables_dir)
     return revenue.next_best_offers(t.invoices, t.offers)
+
+
+def usage_by_customer_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage per province and sex on record when each usage record arrived."""
+    t = Tables(spark, tables_dir)
+    return customer_state.usage_by_customer_state(t.usage_daily, t.subscribers, t.subscriber_changes)
+
+
+def distinct_customers_any_period(spark: SparkSession, tables_dir: str, keep: str | None = None) -> DataFrame:
+    """Active customers per day, week and 30 days, from stored daily summaries."""
+    home = job_home(spark, "active-customers", keep)
+    name, root = home.name("active_customer_days"), home.path("active_customer_days")
+    catalog.reattach(spark, name, root)
+    return active_customers.trailing_active_customers(
+        active_customers.store_summaries(Tables(spark, tables_dir).usage_daily, name, catalog.new_version(root)))
+
+
+def revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and customers by province, age band, offer and month, with
+    every subtotal."""
+    t = Tables(spark, tables_dir)
+    return revenue.revenue_cube(t.invoices, t.subscribers)
+
+
+def offer_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of offers that many customers hold together."""
+    t = Tables(spark, tables_dir)
+    return offer_fit.offer_bundles(t.invoices, t.offers)
+
+
+def data_allowance_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the included data that customers use each month."""
+    t = Tables(spark, tables_dir)
+    return offer_fit.data_allowance_use(t.invoices, t.offers, t.usage_daily)
+
+
+def customer_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of customers still billed one to five months after their first bill."""
+    t = Tables(spark, tables_dir)
+    return cohorts.customer_survival(t.invoices, t.subscribers)
+
+
+def rolling_30_day_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's data over the 30 calendar days up to each day of use."""
+    return usage_trends.rolling_data(Tables(spark, tables_dir).usage_daily)
+
+
+def usage_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which a customer's daily data changed its level for good."""
+    return usage_trends.usage_level_shifts(Tables(spark, tables_dir).usage_daily)
+
+
+def possible_duplicate_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acquired customers who are probably in the customer master already."""
+    t = Tables(spark, tables_dir)
+    return customer_matching.possible_duplicate_subscribers(t.acquired_subscribers, t.subscribers)
+
+
+def usage_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows added or removed between the usage as received by July and the
+    cleaned usage."""
+    return usage_changes.usage_snapshot_diff(Tables(spark, tables_dir).usage_daily, run_location(spark, "usage-received"),
+                                             run_location(spark, "usage-cleaned"))

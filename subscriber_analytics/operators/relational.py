@@ -217,6 +217,19 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.withColumn("_version", F.row_number().over(w)).filter(F.col("_version") == 1).drop("_version")
 
 
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that ``new`` has more or fewer copies of than ``old``: one row for
+    each, with ``change`` (added or removed) and ``copies``.
+
+    Nulls equal each other.  Copies are counted before they are shuffled, so
+    a row that repeats very often is no burden.
+    """
+    both = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    balance = both.groupBy(*old.columns).agg(F.sum("_sign").alias("_balance")).where("_balance != 0")
+    return balance.select(*old.columns, F.when(F.col("_balance") > 0, "added").otherwise("removed").alias("change"),
+                          F.abs("_balance").alias("copies"))
+
+
 def measure_sums(measures: Sequence[str], prefix: str = "") -> list[Column]:
     """``sum`` of each measure with NULL counted as 0."""
     return [F.sum(zero_if_null(m)).alias(f"{prefix}{m}") for m in measures]

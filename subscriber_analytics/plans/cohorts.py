@@ -9,11 +9,12 @@ so neither grain multiplies the other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscriber_analytics.functions.expressions import in_month, month_text, weighted_sum, zero_if_null
+from subscriber_analytics.functions.expressions import age_band, in_month, month_start, month_text, weighted_sum, zero_if_null
 from subscriber_analytics.operators.relational import measure_sums
+from subscriber_analytics.operators.temporal import calendar_months
 from subscriber_analytics.operators.windows import scale_by_max
 from subscriber_analytics.plans.billing import CURRENT_MONTH, LINE_COLUMNS, PREVIOUS_MONTH, month_lines
 from subscriber_analytics.plans.usage import counted
@@ -125,27 +126,24 @@ def customer_month_summary(invoices: DataFrame, usage: DataFrame, month: str = C
                     zero_if_null("usage_rows").cast("bigint").alias("usage_rows"), *USAGE_MEASURES))
 
 
-def monthly_cohort_counts(invoices: DataFrame) -> DataFrame:
-    """Per billing month: new, retained and churned customers against the
-    month before.
+def monthly_cohort_counts(invoices: DataFrame, first: str = "2026-01", last: str = "2026-06") -> DataFrame:
+    """Per month from ``first`` to ``last``: new, retained and churned
+    customers against the month before.
 
     Each line contributes its customer to its own month and, shifted one
     month on, to the next month's "previous" set; one aggregation per
-    (customer, month) then classifies every customer.  The first billed
-    month compares against an empty month, and the month after the last one
-    is not reported.
+    (customer, month) then classifies every customer.
     """
-    month = F.trunc("invoice_date", "month")
-    marks = invoices.select("customer_id", month.alias("m"), F.lit(1).alias("cur"), F.lit(0).alias("prev")).union(
-        invoices.select("customer_id", F.add_months(month, 1).alias("m"), F.lit(0).alias("cur"), F.lit(1).alias("prev")))
-    status = marks.groupBy("customer_id", "m").agg(F.max("cur").alias("cur"), F.max("prev").alias("prev"))
-    last_month = invoices.agg(F.max(month)).scalar()
-    counts = status.filter(F.col("m") <= last_month).groupBy(month_text("m").alias("month")).agg(
-        F.count_if((F.col("cur") == 1) & (F.col("prev") == 0)).alias("new_customers"),
-        F.count_if((F.col("cur") == 1) & (F.col("prev") == 1)).alias("retained_customers"),
-        F.count_if((F.col("cur") == 0) & (F.col("prev") == 1)).alias("churned_customers"),
-    )
-    return counts
+    billed = F.trunc("invoice_date", "month")
+    marks = F.array(F.struct(billed.alias("month"), F.lit(True).alias("now"), F.lit(False).alias("before")),
+                    F.struct(F.add_months(billed, 1).alias("month"), F.lit(False).alias("now"), F.lit(True).alias("before")))
+    status = invoices.select("customer_id", F.inline(marks)).groupBy("customer_id", "month").agg(
+        F.max("now").alias("now"), F.max("before").alias("before"))
+    counts = status.groupBy("month").agg(
+        F.count_if(F.expr("now and not before")).alias("new_customers"), F.count_if(F.expr("now and before")).alias("retained_customers"),
+        F.count_if(F.expr("before and not now")).alias("churned_customers"))
+    return calendar_months(invoices.sparkSession, first, last).join(counts, "month", "left").select(
+        month_text("month").alias("month"), *[zero_if_null(c).alias(c) for c in counts.columns if c != "month"])
 
 
 def customer_tenure(invoices: DataFrame) -> DataFrame:
@@ -163,6 +161,31 @@ def customer_tenure(invoices: DataFrame) -> DataFrame:
         (F.col("last") == latest).alias("billed_last_month"))
 
 
+def customer_survival(invoices: DataFrame, subscribers: DataFrame, first: str = "2026-01", last: str = "2026-06") -> DataFrame:
+    """Share of customers still billed some months after their first bill, by
+    age band (the Kaplan-Meier estimate).
+
+    Customers billed in ``last`` have not left.  Whoever could not be watched
+    for so many months drops out of ``at_risk`` instead of counting as loyal
+    or lost.
+    """
+    start, end = month_start(first), month_start(last)
+    span = (end.year - start.year) * 12 + end.month - start.month
+    index = F.months_between(F.trunc("invoice_date", "month"), F.lit(start)).cast("int")
+    spans = invoices.withColumn("i", index).where(F.col("i").between(0, span)).groupBy("customer_id").agg(
+        F.min("i").alias("first"), F.max("i").alias("last"))
+    banded = spans.join(subscribers.select("customer_id", "age"), "customer_id", "left").select(
+        age_band().alias("age_band"), "first", (F.col("last") - F.col("first")).alias("stayed"))
+    # Per band there are few ways to start and stay, so only these are repeated per month.
+    ways = banded.groupBy("age_band", "first", "stayed").agg(F.count(F.lit(1)).alias("n"))
+    months = F.explode(F.sequence(F.lit(1), F.lit(span))).alias("months")
+    watched = ways.select("*", months).where((F.col("stayed") >= F.col("months") - 1) & (F.col("first") + F.col("months") <= span))
+    risk = watched.groupBy("age_band", "months").agg(
+        F.sum("n").alias("at_risk"), F.sum(F.when(F.col("stayed") == F.col("months") - 1, F.col("n")).otherwise(0)).alias("departed"))
+    so_far = Window.partitionBy("age_band").orderBy("months")
+    return risk.withColumn("survival", F.product(1 - F.col("departed") / F.col("at_risk")).over(so_far))
+
+
 # Reference SQL (DuckDB) for the cohort reports.
 _MAY = "invoice_date >= DATE '2026-05-01' AND invoice_date < DATE '2026-06-01'"
 _JUNE = "invoice_date >= DATE '2026-06-01' AND invoice_date < DATE '2026-07-01'"
@@ -246,3 +269,14 @@ SELECT customer_id, strftime(f, '%Y-%m') AS first_month, strftime(l, '%Y-%m') AS
        l = (SELECT max(m) FROM m) AS billed_last_month
 FROM p
 """
+
+CUSTOMER_SURVIVAL_SQL = """
+WITH c AS (SELECT customer_id, min(month(invoice_date)) AS f, max(month(invoice_date)) AS l FROM invoices
+           WHERE invoice_date >= DATE '2026-01-01' AND invoice_date < DATE '2026-07-01' GROUP BY 1),
+b AS (SELECT CASE WHEN age <= 25 THEN 1 WHEN age <= 40 THEN 2 WHEN age <= 65 THEN 3 ELSE 4 END AS age_band, f, l
+      FROM c LEFT JOIN subscribers USING (customer_id)),
+r AS (SELECT age_band, m AS months, count(*) AS at_risk, count(*) FILTER (WHERE l = f + m - 1) AS departed
+      FROM b, generate_series(1, 5) t(m) WHERE l >= f + m - 1 AND f + m <= 6 GROUP BY ALL)
+SELECT age_band, CAST(months AS INTEGER) AS months, at_risk, departed,
+       product(1 - departed / at_risk) OVER (PARTITION BY age_band ORDER BY months) AS survival FROM r
+"""

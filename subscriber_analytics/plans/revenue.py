@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from subscriber_analytics.functions.expressions import (
     adjust_price,
-    month_start,
+    age_band,
     month_text,
     shift_month,
     text_contains,
     zero_if_null,
 )
 from subscriber_analytics.operators.relational import join_lookup_flag, join_match_flag
+from subscriber_analytics.operators.temporal import calendar_months
 from subscriber_analytics.plans import billing, ingest
 from subscriber_analytics.plans.models import monthly_customer_usage
 from subscriber_analytics.schemas import MONEY
@@ -48,8 +49,7 @@ def monthly_revenue_bridge(invoices: DataFrame, first: str = "2026-01", last: st
         total(F.when(change > 0, change), "increases"),
         total(F.when(change < 0, -change), "decreases"),
         total(F.col("now"), "closing_revenue"))
-    months = invoices.sparkSession.range(1).select(F.explode(F.sequence(
-        F.lit(month_start(first)), F.lit(month_start(last)), F.expr("interval 1 month"))).alias("month"))
+    months = calendar_months(invoices.sparkSession, first, last)
     amounts = [c for c in moves.columns if c != "month"]
     return months.join(moves, "month", "left").select(
         month_text("month").alias("month"), *[zero_if_null(c).cast(MONEY).alias(c) for c in amounts])
@@ -116,6 +116,24 @@ def billing_run(feed: DataFrame, invoices: DataFrame, offers: DataFrame, month:
     return stored.where(F.col("billing_month") == month).select(*bills.columns)
 
 
+def revenue_cube(invoices: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Revenue and customers by province, age band, offer and month, with the
+    subtotals of every choice of these.
+
+    ``grouped_by`` names the dimensions chosen, which tells a missing value
+    from a subtotal.  Lines are totalled per customer, offer and month before
+    they are copied to the 16 choices.
+    """
+    dimensions = ["province", "age_band", "offer_id", "month"]
+    lines = invoices.groupBy("customer_id", "offer_id", month_text("invoice_date").alias("month")).agg(
+        F.sum("amount").alias("amount"))
+    known = subscribers.select("customer_id", "province", age_band().alias("age_band"))
+    chosen = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in dimensions])
+    return lines.join(known, "customer_id", "left").cube(*dimensions).agg(
+        chosen.alias("grouped_by"), F.sum("amount").cast(MONEY).alias("revenue"),
+        F.countDistinct("customer_id").alias("customers")).select("grouped_by", *dimensions, "revenue", "customers")
+
+
 def next_best_offers(invoices: DataFrame, offers: DataFrame, month: str = "2026-06", k: int = 3,
                      prior_weight: float = 10.0) -> DataFrame:
     """The ``k`` offers that each customer billed in ``month`` is likeliest to
@@ -204,3 +222,13 @@ SELECT customer_id, count(*) AS lines, sum(amount) AS amount, sum(amount - net)
        sum(due) AS total_due
 FROM due GROUP BY 1
 """
+
+REVENUE_CUBE_SQL = """
+WITH l AS (SELECT province, CASE WHEN s.customer_id IS NULL THEN NULL WHEN age <= 25 THEN 1 WHEN age <= 40 THEN 2 WHEN age <= 65 THEN 3 ELSE 4 END
+                  AS age_band, offer_id, strftime(invoice_date, '%Y-%m') AS month, amount, i.customer_id
+           FROM invoices i LEFT JOIN subscribers s ON i.customer_id = s.customer_id)
+SELECT concat_ws(',', CASE WHEN grouping(province) = 0 THEN 'province' END, CASE WHEN grouping(age_band) = 0 THEN 'age_band' END,
+                 CASE WHEN grouping(offer_id) = 0 THEN 'offer_id' END, CASE WHEN grouping(month) = 0 THEN 'month' END) AS grouped_by,
+       province, age_band, offer_id, month, sum(amount) AS revenue, count(DISTINCT customer_id) AS customers
+FROM l GROUP BY CUBE (province, age_band, offer_id, month)
+"""

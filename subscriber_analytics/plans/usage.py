@@ -261,14 +261,18 @@ def usage_by_province_month(usage: DataFrame, subscribers: DataFrame) -> DataFra
 
 def customer_usage_profile(usage: DataFrame) -> DataFrame:
     """Per customer: lines, active days, rows, totals and mean data per
-    active day, rounded half up to cents."""
-    profile = usage.groupBy("customer_id").agg(
-        F.countDistinct("line_id").alias("lines"),
-        F.countDistinct("usage_date").alias("active_days"),
-        F.count(F.lit(1)).alias("usage_rows"),
-        *measure_sums(USAGE_MEASURES),
-    )
-    return profile.withColumn("avg_daily_data_mb", round_half_up_div("data_mb", "active_days", 2))
+    active day, rounded half up to cents.
+
+    Usage is totalled per customer and day, and lines are listed once each,
+    before anything is counted, so no row is copied for a distinct count.
+    """
+    days = usage.groupBy("customer_id", "usage_date").agg(F.count(F.lit(1)).alias("usage_rows"), *measure_sums(USAGE_MEASURES))
+    totals = days.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("active_days"), F.sum("usage_rows").alias("usage_rows"), *[F.sum(m).alias(m) for m in USAGE_MEASURES])
+    lines = usage.select("customer_id", "line_id").distinct().groupBy("customer_id").agg(F.count("line_id").alias("lines"))
+    return lines.join(totals, "customer_id").select(
+        "customer_id", "lines", "active_days", "usage_rows", *USAGE_MEASURES,
+        round_half_up_div("data_mb", "active_days", 2).alias("avg_daily_data_mb"))
 
 
 def line_activity_gaps(usage: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_analytics.functions.expressions import month_text, zero_if_null
-from subscriber_analytics.operators.relational import join_anti, join_match_flag
+from subscriber_analytics.operators.relational import join_anti, join_match_flag, row_changes
+from subscriber_analytics.plans.ingest import INGEST_USAGE_DAILY_SQL, clean_usage
 from subscriber_analytics.plans.subscribers import latest_changes
 from subscriber_analytics.schemas import USAGE_MEASURES
 from subscriber_analytics.sources import catalog
@@ -40,6 +41,22 @@ def closed_month_corrections(usage: DataFrame, grace_days: int = 7) -> DataFrame
     return totals.where(" or ".join(f"{m}_correction != 0" for m in USAGE_MEASURES))
 
 
+def usage_snapshot_diff(usage: DataFrame, old_location: str, new_location: str, taken: str = "2026-07-01") -> DataFrame:
+    """Which rows the cleaned usage table has gained or lost against the usage
+    as received before ``taken``.
+
+    Both versions are stored at their locations first and compared as stored.
+    Adding the added copies to the old version and taking the removed ones
+    away gives the new one.
+    """
+    spark, columns = usage.sparkSession, usage.columns
+    versions = ((usage.where(F.col("received_at") < F.lit(taken).cast("timestamp_ntz")), old_location),
+                (clean_usage(usage).select(*columns), new_location))
+    for rows, location in versions:
+        rows.write.mode("errorifexists").parquet(location)
+    return row_changes(*(spark.read.schema(usage.schema).parquet(location) for _, location in versions))
+
+
 def deleted_customers(changes: DataFrame) -> DataFrame:
     """Customers whose latest change deletes them."""
     return latest_changes(changes).where("op = 'delete'").select("customer_id")
@@ -87,3 +104,10 @@ SELECT month, count(DISTINCT customer_id) FILTER (WHERE erased) AS erased_custom
        count(*) FILTER (WHERE erased) AS erased_rows, count(*) FILTER (WHERE NOT erased) AS kept_rows
 FROM u GROUP BY 1
 """
+
+USAGE_SNAPSHOT_DIFF_SQL = f"""
+WITH v AS (SELECT *, -1 AS sign FROM usage_daily WHERE received_at < TIMESTAMP '2026-07-01'
+           UNION ALL SELECT * EXCLUDE (usage_month), 1 FROM ({INGEST_USAGE_DAILY_SQL}))
+SELECT * EXCLUDE (sign), CASE WHEN sum(sign) > 0 THEN 'added' ELSE 'removed' END AS change, abs(sum(sign)) AS copies
+FROM v GROUP BY ALL HAVING sum(sign) <> 0
+"""

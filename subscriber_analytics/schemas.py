@@ -1,4 +1,4 @@
-"""Declared schemas of the six input tables and of the raw billing feed.
+"""Declared schemas of the seven input tables and of the raw billing feed.
 
 Reading with a declared schema keeps types fixed whatever the files hold and
 lets streaming sources start without inference.
@@ -75,6 +75,15 @@ SUBSCRIBER_CHANGES = StructType([
     StructField("country", StringType()),
 ])
 
+ACQUIRED_SUBSCRIBERS = StructType([
+    StructField("acquired_id", LongType()),
+    StructField("name", StringType()),
+    StructField("age", IntegerType()),
+    StructField("sex", StringType()),
+    StructField("province", StringType()),
+    StructField("joined_on", DateType()),
+])
+
 TABLE_SCHEMAS = {
     "offers": OFFERS,
     "subscribers": SUBSCRIBERS,
@@ -82,6 +91,7 @@ TABLE_SCHEMAS = {
     "invoice_feed": INVOICE_FEED,
     "usage_daily": USAGE_DAILY,
     "subscriber_changes": SUBSCRIBER_CHANGES,
+    "acquired_subscribers": ACQUIRED_SUBSCRIBERS,
 }
 
 USAGE_MEASURES = ("data_mb", "sms", "mobile_min", "landline_min")

@@ -3,7 +3,9 @@ for checkpoints and written tables taken from the session's own settings."""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -102,6 +104,32 @@ def run_name(base: str) -> str:
     return f"{base}_{uuid.uuid4().hex[:10]}"
 
 
-def stream_checkpoint(spark: SparkSession, purpose: str) -> str:
-    """A new streaming checkpoint location under the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{purpose}-{uuid.uuid4().hex[:12]}"
+@dataclass(frozen=True)
+class JobHome:
+    """Where a job keeps its tables and its progress."""
+
+    location: str
+    checkpoint: str
+    suffix: str
+
+    def name(self, base: str) -> str:
+        """Catalog name of one of the job's tables."""
+        return f"{base}_{self.suffix}"
+
+    def path(self, base: str) -> str:
+        """Folder of the files of one of the job's tables."""
+        return f"{self.location}/{self.name(base)}"
+
+
+def job_home(spark: SparkSession, purpose: str, keep: str | None = None) -> JobHome:
+    """The home of a job's tables.
+
+    With a folder to ``keep`` them in, every run goes on where the last one
+    stopped: table names and progress belong to that folder.  Without one,
+    each run has a home of its own.
+    """
+    if keep:
+        location = f"{keep.rstrip('/')}/{purpose}"
+        return JobHome(location, f"{location}/_progress", hashlib.sha256(location.encode()).hexdigest()[:10])
+    suffix = uuid.uuid4().hex[:10]
+    return JobHome(run_location(spark, purpose), f"{checkpoint_dir(spark).rstrip('/')}/streams/{purpose}-{suffix}", suffix)

@@ -45,7 +45,7 @@ def table_scan(spark: SparkSession, name: str, database: str | None = None) -> D
 
 
 class Tables:
-    """The six input tables of one folder, read lazily on first use."""
+    """The seven input tables of one folder, read lazily on first use."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark

@@ -18,7 +18,7 @@ from subscriber_analytics.plans.ingest import (
 from subscriber_analytics.schemas import INVOICE_FEED
 from subscriber_analytics.session import MAX_FILES_PER_TRIGGER
 from subscriber_analytics.sources import catalog
-from subscriber_analytics.streaming.sinks import append_unseen
+from subscriber_analytics.streaming.sinks import append_unseen, maintained_table
 
 
 @dataclass
@@ -65,5 +65,5 @@ def start_invoice_stream(stream: DataFrame, tables: InvoiceFeedTables, checkpoin
 
 
 def accepted_records(spark: SparkSession, tables: InvoiceFeedTables) -> DataFrame:
-    return spark.read.table(tables.invoices).select(
+    return maintained_table(spark, tables.invoices).select(
         "record_id", "customer_id", "offer_id", "amount", "invoice_date", "source_file")

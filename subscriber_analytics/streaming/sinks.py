@@ -22,6 +22,13 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def maintained_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table as its stream last left it.  Streams run in sessions of their
+    own, so this session may still remember the table's earlier files."""
+    spark.sql(f"REFRESH TABLE {name}")
+    return spark.read.table(name)
+
+
 def append_unseen(rows: DataFrame, name: str, keys: Sequence[str], location: str,
                   partition_by: Sequence[str] = (), range_col: str | None = None) -> None:
     """Append the rows of ``rows`` whose ``keys`` the table does not hold yet.

@@ -13,7 +13,7 @@ were all deleted is still rewritten; readers see only live rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +23,13 @@ from subscriber_analytics.plans.subscribers import MASTER_COLUMNS, apply_winners
 from subscriber_analytics.schemas import SUBSCRIBER_CHANGES
 from subscriber_analytics.session import MAX_FILES_PER_TRIGGER
 from subscriber_analytics.sources import catalog
-from subscriber_analytics.streaming.sinks import replace_partitions
+from subscriber_analytics.streaming.sinks import maintained_table, replace_partitions
 
-SHARDS = 64
+# A master is split so that a few changes touch a small part of it.
+ROWS_PER_SHARD = 50_000
 
 
-def shard_of(customer_id: str | Column = "customer_id", shards: int = SHARDS) -> Column:
+def shard_of(customer_id: str | Column, shards: int) -> Column:
     c = F.col(customer_id) if isinstance(customer_id, str) else customer_id
     return F.pmod(F.xxhash64(c), F.lit(shards)).cast("int")
 
@@ -39,12 +40,29 @@ class MasterTables:
     base: str = "subscribers_base"
     winners: str = "subscriber_winning_changes"
     master: str = "subscribers_current"
-    shards: int = SHARDS
+    shards: int = 1
 
     def path(self, name: str) -> str:
         return f"{self.location.rstrip('/')}/{name}"
 
 
+def open_master(subscribers: DataFrame, tables: MasterTables) -> MasterTables:
+    """The tables of an earlier run, or new ones that start from
+    ``subscribers``, with as many shards as their size asks for."""
+    spark = subscribers.sparkSession
+    _attach(spark, tables)
+    if spark.catalog.tableExists(tables.master):
+        return replace(tables, shards=max(1, spark.sql(f"SHOW PARTITIONS {tables.base}").count()))
+    tables = replace(tables, shards=max(1, subscribers.count() // ROWS_PER_SHARD))
+    initialise_master(subscribers, tables)
+    return tables
+
+
+def _attach(spark: SparkSession, tables: MasterTables) -> None:
+    for name in (tables.base, tables.winners, tables.master):
+        catalog.reattach(spark, name, tables.path(name), {"shard": "int"})
+
+
 def initialise_master(subscribers: DataFrame, tables: MasterTables) -> None:
     """Store the base snapshot and start the master as a copy of it."""
     sharded = subscribers.select(*MASTER_COLUMNS, shard_of("customer_id", tables.shards).alias("shard"))
@@ -88,8 +106,7 @@ def start_change_stream(stream: DataFrame, tables: MasterTables, checkpoint: str
                         available_now: bool = True) -> StreamingQuery:
     """Start the change stream on a master that :func:`initialise_master` has
     set up; a new application goes on with the tables of an earlier one."""
-    for name in (tables.base, tables.winners, tables.master):
-        catalog.reattach(stream.sparkSession, name, tables.path(name), {"shard": "int"})
+    _attach(stream.sparkSession, tables)
     writer = (stream.writeStream.foreachBatch(lambda df, _id: process_change_batch(df, tables))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -97,4 +114,4 @@ def start_change_stream(stream: DataFrame, tables: MasterTables, checkpoint: str
 
 
 def current_master(spark: SparkSession, tables: MasterTables) -> DataFrame:
-    return spark.read.table(tables.master).filter(~F.col("deleted")).select(*MASTER_COLUMNS)
+    return maintained_table(spark, tables.master).filter(~F.col("deleted")).select(*MASTER_COLUMNS)

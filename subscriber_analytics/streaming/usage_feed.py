@@ -36,7 +36,7 @@ from subscriber_analytics.plans.usage import THRESHOLD_MB, data_threshold_crossi
 from subscriber_analytics.schemas import USAGE_DAILY, USAGE_MEASURES
 from subscriber_analytics.session import MAX_FILES_PER_TRIGGER
 from subscriber_analytics.sources import catalog
-from subscriber_analytics.streaming.sinks import append_unseen, replace_partitions, replace_rows
+from subscriber_analytics.streaming.sinks import append_unseen, maintained_table, replace_partitions, replace_rows
 
 ROW_KEY = ["line_id", "usage_date", "received_at"]
 USAGE_COLUMNS = [f.name for f in USAGE_DAILY.fields]
@@ -141,19 +141,19 @@ def start_usage_stream(stream: DataFrame, tables: UsageFeedTables, checkpoint: s
 
 
 def landed_usage(spark: SparkSession, tables: UsageFeedTables) -> DataFrame:
-    return spark.read.table(tables.landed).select(*USAGE_COLUMNS)
+    return maintained_table(spark, tables.landed).select(*USAGE_COLUMNS)
 
 
 def daily_usage_totals(spark: SparkSession, tables: UsageFeedTables) -> DataFrame:
-    return spark.read.table(tables.daily_totals).select("usage_date", "row_count", *USAGE_MEASURES)
+    return maintained_table(spark, tables.daily_totals).select("usage_date", "row_count", *USAGE_MEASURES)
 
 
 def late_usage(spark: SparkSession, tables: UsageFeedTables) -> DataFrame:
-    return spark.read.table(tables.late).select(*USAGE_COLUMNS, "days_late")
+    return maintained_table(spark, tables.late).select(*USAGE_COLUMNS, "days_late")
 
 
 def threshold_alerts(spark: SparkSession, tables: UsageFeedTables) -> DataFrame:
-    return spark.read.table(tables.alerts).select(
+    return maintained_table(spark, tables.alerts).select(
         "customer_id", F.col("usage_month").alias("month"), "crossing_date", "cumulative_data_mb")
 
 

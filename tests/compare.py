@@ -11,7 +11,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("offers", "subscribers", "invoices", "invoice_feed", "usage_daily", "subscriber_changes")
+TABLES = ("offers", "subscribers", "invoices", "invoice_feed", "usage_daily", "subscriber_changes", "acquired_subscribers")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
