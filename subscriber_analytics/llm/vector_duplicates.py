@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_analytics.llm.tables import connected_components, written
-from subscriber_analytics.llm.vectors import matrix, usable_vectors
+from subscriber_analytics.llm.vectors import for_each_length, matrix, usable_vectors
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
+    """Vectors of length 1.  They are divided by their largest component first,
+    whose square could be too small or too large for a number."""
+    largest = np.abs(vectors).max(axis=1, initial=0)[:, None]
+    vectors = vectors / np.where(largest > 0, largest, 1)
+    length = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
+    return vectors / np.where(length > 0, length, 1)
 
 
 def _apart(vectors: np.ndarray, similarity: float) -> np.ndarray:
@@ -80,37 +85,25 @@ def _compare(similarity: float, shared_pivots: int):
     return run
 
 
-def near_duplicate_vectors(table: DataFrame, similarity: float = 0.95, key: str = "vec_id", vector: str = "embedding",
-                           pivots: int | None = None, listed: int = 10, shared_pivots: int = 3,
-                           block_rows: int = 1024) -> DataFrame:
-    """Link vectors whose cosine is at least ``similarity`` and group them.
-
-    Equal vectors are compared as one.  ``pivots`` reference vectors (twice
-    the root of the number of vectors unless given) are drawn from the data,
-    without those close to another one.  Each vector lists its ``listed`` nearest ones in order.  Candidates are
-    vectors that list another's first pivot and share at least
-    ``shared_pivots`` with it; their cosine is then computed.  Long pivot
-    lists are compared block by block.
-
-    Returns vec_id, n_links (other vectors linked to it), component_id
-    (smallest vec_id reachable) and kept (vec_id = component_id) for every
-    distinct key.  Vectors that take no part (see ``usable_vectors``) have no
-    links.
-    """
-    usable = usable_vectors(table, key, vector)
+def _grouped(usable: DataFrame, similarity: float, pivots: int | None, listed: int, shared_pivots: int,
+             block_rows: int) -> DataFrame:
+    """id, links and component of every vector; all have one length."""
     same = usable.groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     distinct = written(same.select(F.col("first").alias("id"), "copies", "vector"), "vectors")
     count = distinct.count()
     wanted = pivots or max(16, 2 * math.isqrt(count))
     chosen = distinct.select("vector", F.xxhash64("vector").alias("order")).orderBy("order").limit(wanted).toArrow()
-    reference = _apart(_unit(matrix(chosen.column("vector"))), similarity) if chosen.num_rows else np.zeros((0, 0))
-    kept = min(listed, len(reference))
+    drawn = _unit(matrix(chosen.column("vector"))) if chosen.num_rows else np.zeros((0, 0))
+    centre = drawn.mean(axis=0) if len(drawn) else 0.0
+    shared = usable.sparkSession.sparkContext.broadcast((centre, _apart(_unit(drawn - centre), similarity)))
+    kept = min(listed, len(shared.value[1]))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centre, reference = shared.value
         for batch in batches:
             for start in range(0, batch.num_rows, 2048):
                 part = batch.slice(start, 2048)
-                order = np.argsort(-(_unit(matrix(part.column("vector"))) @ reference.T), axis=1)[:, :kept]
+                order = np.argsort(-(_unit(_unit(matrix(part.column("vector"))) - centre) @ reference.T), axis=1)[:, :kept]
                 near = pa.ListArray.from_arrays(np.arange(0, order.size + 1, kept, dtype=np.int32),
                                                 pa.array(order.ravel().astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([*part.columns, near], [*part.schema.names, "near"])
@@ -138,11 +131,34 @@ def near_duplicate_vectors(table: DataFrame, similarity: float = 0.95, key: str
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     per_vector = (same.drop("vector").withColumnRenamed("first", "id").join(links, "id", "left")
                   .join(groups, "id", "left"))
-    classes = usable.join(same.select("vector", "first"), "vector").select("id", "first").join(
-        per_vector.withColumnRenamed("id", "first"), "first")
+    return usable.join(same.select("vector", "first"), "vector").select("id", "first").join(
+        per_vector.withColumnRenamed("id", "first"), "first").select(
+        "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
+
+
+def near_duplicate_vectors(table: DataFrame, similarity: float = 0.95, key: str = "vec_id", vector: str = "embedding",
+                           pivots: int | None = None, listed: int = 16, shared_pivots: int = 3,
+                           block_rows: int = 1024) -> DataFrame:
+    """Link vectors whose cosine is at least ``similarity`` and group them.
+
+    Equal vectors are compared as one.  ``pivots`` reference vectors (twice
+    the root of the number of vectors unless given) are drawn from the data,
+    without those close to another one.  Each vector lists its ``listed``
+    nearest ones in order, as seen from the mean of all, so that lists differ
+    even where all vectors point to one side.  Candidates are vectors that
+    list another's first pivot and share at least ``shared_pivots`` with it;
+    the cosine of the original vectors is then computed.  Long pivot lists are
+    compared block by block.  Only vectors of equal length are compared.
+
+    Returns vec_id, n_links (other vectors linked to it), component_id
+    (smallest vec_id reachable) and kept (vec_id = component_id) for every
+    distinct key.  Vectors that take no part (see ``usable_vectors``) have no
+    links.
+    """
+    groups = for_each_length(usable_vectors(table, key, vector), lambda usable: _grouped(
+        usable, similarity, pivots, listed, shared_pivots, block_rows))
     ids = table.select(F.col(key).cast("long").alias("id")).where("id is not null").distinct()
-    return (ids.join(classes, "id", "left")
-            .select(F.col("id").alias("vec_id"),
-                    (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-                    F.coalesce("component", "first", "id").alias("component_id"))
+    return (ids.join(groups, "id", "left")
+            .select(F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                    F.coalesce("component_id", "id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

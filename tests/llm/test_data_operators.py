@@ -95,20 +95,27 @@ def made_up_vectors():
     return rows, [(1000 + i, v) for i, v in enumerate(odd)]
 
 
-def test_nearest_neighbours(spark):
+@pytest.mark.parametrize("cell_rows", [8192, 40])
+def test_nearest_neighbours(spark, cell_rows):
     rows, odd = made_up_vectors()
-    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    short = [(2000 + i, [float(i % 7), 1.0, -1.0]) for i in range(50)]
+    table = spark.createDataFrame(rows + short + odd, "vec_id long, embedding array<double>")
     got = {}
-    for r in nearest_neighbours(table, F.col("id") % 20 == 0, 10, block_rows=200, block_queries=10).orderBy("query_id", "rank").collect():
-        got.setdefault(r.query_id, []).append(r.vec_id)
-    ids, vectors = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+    for r in nearest_neighbours(table, F.col("id") % 20 == 0, 10, cell_rows=cell_rows).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r)
     hits = 0
-    for q in ids[ids % 20 == 0]:
-        scores = (vectors @ vectors[q]).round(9)
-        scores[q] = -np.inf
-        hits += len(set(ids[np.lexsort((ids, -scores))[:10]].tolist()) & set(got[q]))
-    assert set(got) == set(ids[ids % 20 == 0].tolist())
-    assert hits >= 0.9 * 10 * len(got)
+    for side in (rows, short):
+        ids, vectors = np.array([r[0] for r in side]), np.array([r[1] for r in side])
+        for q in np.flatnonzero(ids % 20 == 0):
+            exact = vectors @ vectors[q]
+            found, scores = got.pop(ids[q]), dict(zip(ids.tolist(), exact))
+            assert [r.rank for r in found] == list(range(1, 11))
+            assert [r.score for r in found] == pytest.approx([scores[r.vec_id] for r in found], rel=1e-12)
+            order = [(-r.score, r.vec_id) for r in found]
+            assert order == sorted(order) and ids[q] not in {r.vec_id for r in found}
+            exact[q] = -np.inf
+            hits += len(set(ids[np.lexsort((ids, -exact.round(9)))[:10]].tolist()) & {r.vec_id for r in found})
+    assert not got and hits >= 0.9 * 10 * (len(rows) / 20 + 3)
     assert nearest_neighbours(table.limit(0), F.col("id") % 20 == 0).collect() == []
 
 
@@ -154,3 +161,21 @@ def test_large_group_of_distinct_near_copies(spark, cosine):
 def test_two_near_copies_alone(spark):
     rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1])], "vec_id long, embedding array<double>")
     assert {(r.vec_id, r.n_links, r.component_id) for r in near_duplicate_vectors(rows).collect()} == {(1, 1, 1), (2, 1, 1)}
+
+
+def test_links_among_vectors_that_lie_close_together(spark):
+    # Made-up vectors with a mean cosine of 0.85, a few of them near copies of another one.
+    rng = np.random.default_rng(5)
+    unit = lambda v: v / np.linalg.norm(v, axis=1)[:, None]
+    vectors = unit(np.sqrt(0.85) * np.eye(64)[0] + np.sqrt(0.15) * unit(rng.normal(size=(5000, 64))))
+    vectors = np.vstack([vectors, unit(vectors[:300] + rng.normal(size=(300, 64)) * 0.02)])
+    expected = int((vectors @ vectors.T >= 0.95).sum()) - len(vectors)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = sum(r.n_links for r in near_duplicate_vectors(rows).collect())
+    assert 0.9 * expected <= found <= expected
+
+
+def test_vectors_of_any_length_and_size_are_linked(spark):
+    rows = [(1, [1e-200, 0.0]), (2, [1e-200, 1e-203]), (3, [1e200, 1e199]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.1, 0.0]), (6, [2.0])]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (1, 4), 5: (1, 4), 6: (0, 6)}
