@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from subscriber_analytics.llm import scan
+from subscriber_analytics.llm.tables import set_aside
 
 
 def _runs(min_words: int):
@@ -74,7 +76,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     replaced.  A null text stays null with 0 lines.  Rows without a doc_id are
     returned unchanged.  Rows equal in id and text count as one document.
     """
-    docs = docs.drop("n_lines", "n_removed", "version", "_gone").withColumn("version", F.xxhash64("text"))
+    docs, back = set_aside(docs, ["doc_id", "text"])
+    docs = docs.withColumn("version", F.xxhash64("text"))
     runs = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "version", "text").where("doc_id is not null")
             .mapInArrow(_runs(min_words), "name long, doc_id long, version long, at int, size int"))
     place = F.struct("doc_id", "version", "at")
@@ -101,5 +104,5 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
 
     kept_columns = [c for c in docs.columns if c != "version"]
     joined = docs.join(gone, ["doc_id", "version"], "left").select(*kept_columns, "_gone")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.drop("_gone").schema)
-    return joined.mapInArrow(run, f"{fields}, n_lines long, n_removed long")
+    counts = [T.StructField(name, T.LongType()) for name in ("n_lines", "n_removed")]
+    return back(joined.mapInArrow(run, T.StructType([*joined.drop("_gone").schema, *counts])), "n_lines", "n_removed")

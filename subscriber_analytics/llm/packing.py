@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subscriber_analytics.llm.tables import written
+
 
 def best_fit(pieces: list[tuple[int, int, int]], capacity: int) -> list[int]:
     """Bin number of each (size, source bit, cluster bit) piece.
@@ -50,16 +52,18 @@ def pack_documents(sized: DataFrame, capacity: int = 2048, group_rows: int = 400
     Returns doc_id, start (first word of the piece), words, sequence (number)
     and free (words left in that sequence).  Documents of size 0 or null get
     one row with null sequence.  Null sources count as one source; a null
-    cluster is the document's own.
+    cluster is the document's own.  Every row counts as a document, also
+    without an id or with one that repeats.
     """
+    sized = written(sized.select("doc_id", "size", "source", "cluster", F.monotonically_increasing_id().alias("row")), "sizes")
     sized = sized.select("doc_id", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
                          F.coalesce(F.concat(F.lit("s"), F.col("source").cast("string")), F.lit("")).alias("source"),
                          F.coalesce(F.xxhash64("cluster") + F.when(F.col("cluster").isNotNull(), 0),
-                                    F.xxhash64(F.lit("own"), "doc_id")).alias("cluster"))
+                                    F.xxhash64(F.lit("own"), "row")).alias("cluster"), "row")
     groups = max(1, -(-sized.count() // group_rows))
 
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("size", "ascending")])
+        table = table.sort_by([("doc_id", "ascending"), ("size", "ascending"), ("row", "ascending")])
         source, cluster = (table.column(c).combine_chunks().dictionary_encode().indices.to_pylist()
                            for c in ("source", "cluster"))
         sources = max(source, default=0) + 1
@@ -80,5 +84,5 @@ def pack_documents(sized: DataFrame, capacity: int = 2048, group_rows: int = 400
                 rows.append((doc_id, 0, 0, None, None))
         return pa.table([pa.array(x, pa.int64()) for x in zip(*rows)], ["doc_id", "start", "words", "sequence", "free"])
 
-    return (sized.withColumn("group", F.pmod(F.xxhash64("doc_id", "size"), F.lit(groups)))
+    return (sized.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)))
             .groupBy("group").applyInArrow(pack, "doc_id long, start long, words long, sequence long, free long"))

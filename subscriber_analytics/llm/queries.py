@@ -78,8 +78,8 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     mix = source_mix.mix_sources(docs, repeating_weights)
-    return (mix.groupBy("doc_id", "size", "source_size", "target")
-            .agg(F.sum(F.when(F.col("shard").isNotNull(), F.col("size")).otherwise(0)).alias("taken")))
+    return mix.groupBy("doc_id", "size", "source_size", "target").agg(
+        (F.col("size") * F.coalesce(F.max("draw") + 1, F.lit(0))).alias("taken"))
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:

@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from subscriber_analytics.llm import scan
 from subscriber_analytics.llm.tables import written
 
-#: Occurrences from which an anchor's windows are compared one by one.
-FREQUENT_ANCHOR = 50_000
+#: Occurrences from which an anchor's windows are compared one by one.  Fewer
+#: take about 60 MB in one task.
+FREQUENT_ANCHOR = 5_000
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,8 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, later_only: bool,
     document), otherwise if an equal one starts anywhere else.
     """
     stretches = docs.mapInArrow(_stretches(symbols), "anchor long, doc_id long, at int, head int, tail int")
-    counts = stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    # Counts come from a table of their own, so that adaptive execution can split a frequent anchor in the join.
+    counts = written(stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchor-counts")
     shared = written(stretches.join(counts, "anchor"), "anchors")
     spans = _spans_of_rare_anchors(docs, shared.where(F.col("n") < frequent), symbols, later_only)
     often = shared.where(F.col("n") >= frequent)

@@ -4,12 +4,15 @@ per identifier, and connected components."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_analytics.session import checkpoint_dir
 
+OTHERS = "_others"
+
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it
@@ -21,6 +24,27 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def set_aside(docs: DataFrame, used: Sequence[str]) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """``docs`` with the columns ``used``, and all others in one column, where
+    their names clash with nothing.
+
+    Also returns a function that turns a result made from these rows back into
+    the columns of ``docs``, followed by those ``added``, which replace
+    columns of the same name.
+    """
+    def quoted(name: str) -> str:
+        return "`" + name.replace("`", "``") + "`"
+
+    columns = docs.columns
+    others = [c for c in columns if c not in used]
+    rows = docs.select(*used, *([F.struct(*[F.col(quoted(c)) for c in others]).alias(OTHERS)] if others else []))
+
+    def back(result: DataFrame, *added: str) -> DataFrame:
+        return result.select(*[F.col(c) if c in used else F.col(OTHERS)[c].alias(c) for c in columns if c not in added], *added)
+
+    return rows, back
+
+
 def one_row_per_id(df: DataFrame, key: str, value: str) -> DataFrame:
     """``key`` (long) and ``value`` of ``df``, one row for each key.
 

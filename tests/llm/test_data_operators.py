@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from subscriber_analytics.llm import web_archive
 from subscriber_analytics.llm.packing import pack_documents
-from subscriber_analytics.llm.queries import packed_documents
-from subscriber_analytics.llm.source_mix import mix_sources, split_blocks, target_sizes
+from subscriber_analytics.llm.queries import mixed_documents, packed_documents
+from subscriber_analytics.llm.source_mix import mix_sources, shuffled_shards, split_blocks, target_sizes
 from subscriber_analytics.llm.vector_duplicates import near_duplicate_vectors
 from subscriber_analytics.llm.vector_search import nearest_neighbours
 
@@ -26,7 +26,8 @@ def test_splitting_meets_every_quota():
 
 def test_mix_reaches_targets(spark):
     rows = [(i, "w " * (1 + i % 9), ["a", "b", "c", None][min(i % 7, 3)]) for i in range(3000)] + [(5000, None, "a"), (5001, "", "b")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("size", F.lit("other"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumns(
+        {name: F.lit(name) for name in ("size", "order", "block", "source_key", "unit")})
     weights = lambda names: [1.0 for _ in names]
     mix = mix_sources(docs, weights, share=1.0, block_rows=50).cache()
     drawn = mix.where("shard is not null")
@@ -37,9 +38,31 @@ def test_mix_reaches_targets(spark):
     assert mix.select("doc_id").distinct().count() == len(rows)
     again = mix_sources(docs, weights, share=1.0, block_rows=50)
     assert sorted(map(str, again.collect())) == sorted(map(str, mix.collect()))
+    assert mix.select("order", "block", "source_key", "unit").distinct().collect() == [("order", "block", "source_key", "unit")]
+    shards = shuffled_shards(mix).collect()
+    assert len(shards) == drawn.count() and len({r.shard for r in shards}) > 5
+    for shard in {r.shard for r in shards}:  # together, in random order, from all sources
+        at = [i for i, r in enumerate(shards) if r.shard == shard]
+        ids = [shards[i].doc_id for i in at]
+        assert at == list(range(at[0], at[0] + len(at))) and ids != sorted(ids)
     assert mix_sources(docs.limit(0), weights).collect() == []
 
 
+def test_no_document_is_mixed_more_than_twice(spark, tmp_path):
+    # Made-up texts; one document is delivered twice, some have no id.
+    rows = [(i, "a b c", "x") for i in range(20)] + [(500, "w " * 10, "x")] * 2 + [(None, "one two", "y")] * 2 + [(600, None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = mixed_documents(spark, str(tmp_path)).collect()
+    assert len(got) == 23 and all(r.taken in (0, r["size"], 2 * r["size"]) for r in got)
+    assert mixed_documents(spark, str(tmp_path)).columns == ["doc_id", "size", "source_size", "target", "taken"]
+
+
+def test_documents_without_an_id_are_packed_apart(spark):
+    rows = [(None, 10, f"s{i}", None) for i in range(300)]
+    packed = pack_documents(spark.createDataFrame(rows, "doc_id long, size long, source string, cluster long"), 100, group_rows=30)
+    assert packed.groupBy("sequence").count().agg(F.sum("count"), F.max("count")).first() == (300, 10)
+
+
 def test_packing_keeps_conflicts_apart(spark):
     rows = [(i, (i * 37) % 250, f"s{i % 5}" if i % 11 else None, i // 3 if i % 4 else None) for i in range(1500)]
     rows += [(2000, None, "s", None), (2001, 0, None, 1)]
