@@ -30,9 +30,8 @@ from pyspark.sql import functions as F
 from subscriber_analytics.llm import scan
 from subscriber_analytics.llm.tables import written
 
-#: Occurrences from which an anchor's windows are compared one by one.  Fewer
-#: take about 60 MB in one task.
-FREQUENT_ANCHOR = 5_000
+#: Occurrences from which an anchor's windows are compared one by one.
+FREQUENT_ANCHOR = 50_000
 
 
 @dataclass(frozen=True)
@@ -143,23 +142,51 @@ def _windows(column: pa.Array, symbols: Symbols) -> tuple[np.ndarray, np.ndarray
     return hashes, np.repeat(np.arange(len(counts)), counts), scan.ranges(np.zeros(len(counts), np.int64), counts)
 
 
+def _repeated_windows(table: pa.Table, symbols: Symbols, later_only: bool,
+                      limit: int = 3 * scan.PIECE_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows of the rows of ``table`` repeat another one with the same
+    anchor, and the bounds between the rows' windows.
+
+    A window's hash takes many times the memory of its text.  Where the texts
+    hold more than ``limit`` bytes, their windows are therefore compared in
+    several passes, each with a share of all hashes.
+    """
+    batches = table.select(["text", "anchor"]).to_batches()
+    passes = 1 + sum(pa.compute.binary_length(table.column("text")).to_numpy()) // limit
+    hits, counts = [], []
+    for share in range(passes):
+        hashes, places, anchors, before = [], [], [], 0
+        for piece in scan.pieces(iter(batches), "text", min(limit, scan.PIECE_BYTES)):
+            found, row, _ = _windows(piece.column("text"), symbols)
+            mine = np.flatnonzero(found % np.uint64(passes) == share)
+            hashes.append(found[mine])
+            places.append(before + mine)
+            anchors.append(piece.column("anchor").to_numpy()[row[mine]])
+            before += len(found)
+            if share == 0:
+                counts.append(np.bincount(row, minlength=piece.num_rows))
+        hashes, places, anchors = map(np.concatenate, (hashes, places, anchors))
+        order = np.argsort(hashes, kind="stable")
+        same = (hashes[order[1:]] == hashes[order[:-1]]) & (anchors[order[1:]] == anchors[order[:-1]])
+        hits += [places[order[1:][same]]] if later_only else [places[order[1:][same]], places[order[:-1][same]]]
+    repeated = np.zeros(before, bool)
+    repeated[np.concatenate(hits)] = True
+    return repeated, np.r_[0, np.cumsum(np.concatenate(counts))]
+
+
 def _spans_of_rare_anchors(docs: DataFrame, shared: DataFrame, symbols: Symbols, later_only: bool) -> DataFrame:
     def compare(table: pa.Table) -> pa.RecordBatch:
-        hashes, row, place = _windows(table.column("text"), symbols)
-        anchor = table.column("anchor").to_numpy()
-        order = np.argsort(hashes, kind="stable")
-        same = (hashes[order[1:]] == hashes[order[:-1]]) & (anchor[row[order[1:]]] == anchor[row[order[:-1]]])
-        hit = np.zeros(len(hashes) + 2, bool)
-        hit[order[1:][same] + 1] = True
-        if not later_only:
-            hit[order[:-1][same] + 1] = True
-        edge = np.r_[True, row[1:] != row[:-1], True]
+        repeated, bounds = _repeated_windows(table, symbols, later_only)
+        edge = np.zeros(len(repeated) + 1, bool)
+        edge[bounds] = True
+        hit = np.r_[False, repeated, False]
         first = np.flatnonzero(hit[1:-1] & (~hit[:-2] | edge[:-1]))
         last = np.flatnonzero(hit[1:-1] & (~hit[2:] | edge[1:]))
-        at = table.column("at").to_numpy()[row[first]]
+        row = np.searchsorted(bounds, first, side="right") - 1
+        start = table.column("at").to_numpy()[row] + first - bounds[row]
         return pa.RecordBatch.from_arrays(
-            [pa.array(table.column("doc_id").to_numpy()[row[first]]), pa.array((at + place[first]).astype(np.int32)),
-             pa.array((at + place[last] + symbols.width).astype(np.int32))], ["doc_id", "start", "end"])
+            [pa.array(table.column("doc_id").to_numpy()[row]), pa.array(start.astype(np.int32)),
+             pa.array((start + last - first + symbols.width).astype(np.int32))], ["doc_id", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []  # rows of the anchor that the next batch may continue
@@ -193,8 +220,8 @@ def _spans_of_frequent_anchors(docs: DataFrame, shared: DataFrame, symbols: Symb
 
     windows = _cut(docs, shared).mapInArrow(run, "anchor long, hash long, doc_id long, start int")
     where = F.struct("doc_id", "start")
-    known = (windows.groupBy("anchor", "hash").agg(F.count("*").alias("n"), F.min(where).alias("earliest"))
-             .where("n > 1"))
+    known = written(windows.groupBy("anchor", "hash").agg(F.count("*").alias("n"), F.min(where).alias("earliest"))
+                    .where("n > 1"), "frequent-windows")
     repeated = windows.join(known, ["anchor", "hash"])
     if later_only:
         repeated = repeated.where(where > F.col("earliest"))

@@ -4,13 +4,15 @@ import hashlib
 import itertools
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from subscriber_analytics.llm.language import UNDETERMINED, identify_languages, learn_languages
 from subscriber_analytics.llm.line_dedup import drop_repeated_lines
 from subscriber_analytics.llm.near_duplicates import near_duplicate_groups
 from subscriber_analytics.llm.passage_dedup import drop_repeated_bytes, drop_repeated_phrases
-from subscriber_analytics.llm.repeated_text import FREQUENT_ANCHOR
+from subscriber_analytics.llm.repeated_text import FREQUENT_ANCHOR, Symbols, _repeated_windows
 
 SCHEMA = "doc_id long, text string, n long, start long, version string"
 
@@ -178,3 +180,16 @@ def test_empty_tables_and_repeated_rows(spark, operator):
     rows = [(1, "a b c d e f g h i j k l m n o p q r s t u v " * 12), (2, "other"), (None, "nobody")]
     once, twice = (sorted(map(str, operator(frame(spark, r)).distinct().collect())) for r in (rows, rows * 2))
     assert once == twice
+
+
+@pytest.mark.parametrize("later_only", [True, False])
+def test_windows_compared_in_passes_equal_one_comparison(later_only):
+    # Made-up words; the same few passages come again and again.
+    rng = np.random.default_rng(8)
+    passages = [" ".join(rng.choice(list("abcd"), 30)) for _ in range(12)]
+    texts = [" ".join(rng.choice(passages, rng.integers(0, 4))).encode() for _ in range(200)]
+    table = pa.table({"text": pa.array(texts, pa.binary()), "anchor": rng.integers(0, 2, 200)})
+    symbols = Symbols(words=True, width=20, gram=6)
+    whole, split = (_repeated_windows(table, symbols, later_only, limit) for limit in (1 << 20, 700))
+    assert whole[0].any() and not whole[0].all()
+    assert all((a == b).all() for a, b in zip(whole, split))
