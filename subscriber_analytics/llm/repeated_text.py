@@ -220,8 +220,8 @@ def _spans_of_frequent_anchors(docs: DataFrame, shared: DataFrame, symbols: Symb
 
     windows = _cut(docs, shared).mapInArrow(run, "anchor long, hash long, doc_id long, start int")
     where = F.struct("doc_id", "start")
-    known = written(windows.groupBy("anchor", "hash").agg(F.count("*").alias("n"), F.min(where).alias("earliest"))
-                    .where("n > 1"), "frequent-windows")
+    known = (windows.groupBy("anchor", "hash").agg(F.count("*").alias("n"), F.min(where).alias("earliest"))
+             .where("n > 1"))
     repeated = windows.join(known, ["anchor", "hash"])
     if later_only:
         repeated = repeated.where(where > F.col("earliest"))
