@@ -16,6 +16,7 @@ from subscriber_analytics.plans import (
     billing,
     cohorts,
     customer_matching,
+    customer_records,
     customer_state,
     ingest,
     models,
@@ -345,11 +346,8 @@ def upsert_subscribers(spark: SparkSession, tables_dir: str, keep: str | None =
     """The customer master after the change feed, merged in place into a
     master table that starts as a copy of the subscribers."""
     t, home = Tables(spark, tables_dir), job_home(spark, "subscriber-master", keep)
-    name, root = home.name("subscriber_master"), home.path("subscriber_master")
-    catalog.reattach(spark, name, root)
-    if not spark.catalog.tableExists(name):
-        catalog.table_overwrite(t.subscribers, name, catalog.new_version(root))
-    return subscribers.apply_changes_in_place(spark, name, t.subscriber_changes)
+    return subscribers.merge_changes(t.subscribers, t.subscriber_changes, home.name("subscriber_master"),
+                                     home.path("subscriber_master"))
 
 
 def subscriber_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -635,3 +633,12 @@ def usage_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned usage."""
     return usage_changes.usage_snapshot_diff(Tables(spark, tables_dir).usage_daily, run_location(spark, "usage-received"),
                                              run_location(spark, "usage-cleaned"))
+
+
+def customer_360(spark: SparkSession, tables_dir: str, keep: str | None = None) -> DataFrame:
+    """One record per customer for the service desk, stored for look-ups by
+    customer_id: master data, current offers, monthly bills and usage."""
+    t, home = Tables(spark, tables_dir), job_home(spark, "customer-records", keep)
+    return customer_records.publish_customer_records(
+        t.subscribers, t.offers, t.invoices, t.usage_daily, home.name("customer_records"),
+        catalog.new_version(home.path("customer_records")))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscriber_analytics.schemas import SUBSCRIBER_ATTRIBUTES
-from subscriber_analytics.session import checkpointed
 from subscriber_analytics.sources import catalog
 
 MASTER_COLUMNS = ["customer_id", *SUBSCRIBER_ATTRIBUTES, "signup_date"]
@@ -50,21 +49,27 @@ def upsert_subscribers(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_winners(subscribers, latest_changes(changes))
 
 
-def apply_changes_in_place(spark, name: str, changes: DataFrame, database: str | None = None) -> DataFrame:
-    """Merge a change feed into the customer-master table ``name`` in place.
+def merge_changes(subscribers: DataFrame, changes: DataFrame, name: str, root: str) -> DataFrame:
+    """Merge a change feed into the customer-master table ``name``, kept in
+    the folder ``root``, and return the table.
 
-    The merged master is checkpointed (cutting the lineage back to the
-    table's current files), written to a new folder, and the table is
-    pointed there.  Applying the
-    same changes again leaves the table as it is: the winners are the same,
-    a deleted customer stays absent, and a customer added by a change keeps
-    the signup date it was given.
+    The first feed is merged into ``subscribers``.  Beside the master, table
+    ``<name>_base`` keeps the records as they were before any change, and
+    ``<name>_changes`` the latest change of each customer.  The master is
+    built from these two, so feeds may overlap, arrive in any order or be
+    applied again after a failure.
     """
-    full = catalog.qualified(name, database)
-    current = spark.read.table(full)
-    merged = checkpointed(upsert_subscribers(current, changes).select(*current.columns))
-    catalog.replace_contents(merged, name, database)
-    return spark.read.table(full)
+    spark = subscribers.sparkSession
+    base, applied = f"{name}_base", f"{name}_changes"
+    for table, folder in ((name, root), (base, f"{root}_base"), (applied, f"{root}_changes")):
+        catalog.reattach(spark, table, folder)
+    if not spark.catalog.tableExists(base):
+        catalog.table_overwrite(subscribers.select(*MASTER_COLUMNS), base, catalog.new_version(f"{root}_base"))
+    if spark.catalog.tableExists(applied):
+        earlier = spark.read.table(applied)
+        changes = earlier.unionByName(changes.select(*earlier.columns))
+    winners = catalog.table_overwrite(latest_changes(changes), applied, catalog.new_version(f"{root}_changes"))
+    return catalog.table_overwrite(apply_winners(spark.read.table(base), winners), name, catalog.new_version(root))
 
 
 def subscriber_history(subscribers: DataFrame, changes: DataFrame) -> DataFrame:

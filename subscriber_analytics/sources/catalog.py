@@ -47,6 +47,24 @@ def table_overwrite(df: DataFrame, name: str, location: str, database: str | Non
     return spark.read.table(full)
 
 
+def lookup_table(df: DataFrame, name: str, location: str, key: str, files: int) -> DataFrame:
+    """Create or wholly replace table ``name`` with ``df``, stored at the new
+    folder ``location`` in ``files`` files by ``key``, and return it.
+
+    The catalog knows which file holds which keys (buckets), so a filter
+    ``key = value`` reads only one, and in it only the row groups around the
+    value.  An earlier table of the same name stays readable until all rows
+    are written.
+    """
+    spark = df.sparkSession
+    fresh = f"{name}_{uuid.uuid4().hex[:10]}"
+    (df.repartition(files, key).write.mode("errorifexists").format("parquet").option("path", location)
+     .bucketBy(files, key).sortBy(key).saveAsTable(fresh))
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
+    return spark.read.table(name)
+
+
 def table_layout(spark: SparkSession, full: str) -> tuple[str, list[str]]:
     """The storage location and the partition columns the catalog records
     for a table, from one ``DESCRIBE``."""

@@ -7,6 +7,7 @@ import datetime as dt
 import math
 import os
 from collections import Counter
+from collections.abc import Iterable
 from decimal import Decimal
 
 import duckdb
@@ -36,6 +37,10 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, dict):
+        v = v.values()
+    if isinstance(v, Iterable) and not isinstance(v, (str, bytes, bytearray)):
+        return tuple(map(_norm, v))
     return v
 
 

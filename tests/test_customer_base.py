@@ -16,6 +16,7 @@ from subscriber_analytics.plans import (
     active_customers,
     cohorts,
     customer_matching,
+    customer_records,
     customer_state,
     offer_fit,
     revenue,
@@ -34,6 +35,7 @@ CASES = {
     "usage_level_shifts": usage_trends.USAGE_LEVEL_SHIFTS_SQL,
     "usage_snapshot_diff": usage_changes.USAGE_SNAPSHOT_DIFF_SQL,
     "stream_silent_lines": silent_lines.SILENT_LINES_SQL,
+    "customer_360": customer_records.CUSTOMER_RECORDS_SQL,
     "data_allowance_use": offer_fit.DATA_ALLOWANCE_USE_SQL,
 }
 
@@ -189,3 +191,29 @@ def test_row_changes_rebuild_the_new_version(spark):
     count = Counter(old)
     count.update({(r.n, r.s): r.copies if r.change == "added" else -r.copies for r in changes})
     assert +count == Counter(new) and len(changes) == 4
+
+
+def test_looking_up_a_customer_reads_one_file(spark, tmp_path, capsys):
+    day = dt.date(2026, 6, 30)
+    people = _frame(spark, [(c,) for c in range(40)], SUBSCRIBERS)
+    bills = spark.createDataFrame([(7, 2, 5.0, day), (7, None, 9.0, day), (7, 2, 5.0, day), (8, 99, 1.0, dt.date(2026, 5, 31))],
+                                  "customer_id long, offer_id long, amount double, invoice_date date").select(
+        *[F.col(f.name).cast(f.dataType) for f in INVOICES.fields])
+    usage = _usage(spark, [(7, "a", dt.date(2026, 4, 2), None), (8, "b", day, 30)])
+    offers = _frame(spark, [(2, "fibra")], OFFERS)
+    for n in range(2):  # the second run replaces the table of the first
+        records = customer_records.publish_customer_records(people, offers, bills, usage, "t_customer_records",
+                                                            str(tmp_path / f"records-{n}"), customers_per_file=10)
+    assert records.count() == 40
+    found = spark.read.table("t_customer_records").where("customer_id = 7")
+    planned = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+    spark.conf.set(planned, "false")  # Spark prunes either way, but only then says so
+    try:
+        found.explain("formatted")
+    finally:
+        spark.conf.unset(planned)
+    assert "SelectedBucketsCount: 1 out of 5" in capsys.readouterr().out
+    row = found.first()
+    assert [(o.offer_id, o.description, float(o.amount)) for o in row.offers] == [(None, None, 9), (2, "fibra", 5), (2, "fibra", 5)]
+    assert [(m.month, m.invoice_lines, float(m.billed), m.data_mb) for m in row.months] == [("2026-04", 0, 0, 0), ("2026-06", 3, 19, 0)]
+    assert records.where("customer_id = 9").first().offers == []

@@ -110,16 +110,22 @@ def test_quantiles_are_values_of_the_right_rank(spark, data_root, folder):
 
 
 def test_applying_changes_twice_leaves_the_master_unchanged(spark, sf001, tmp_path):
-    from subscriber_analytics.sources import catalog
     master = spark.read.parquet(f"{sf001}/subscribers.parquet")
     changes = spark.read.parquet(f"{sf001}/subscriber_changes.parquet")
-    catalog.table_overwrite(master, "master_twice", str(tmp_path / "m"))
-    once = sorted(map(repr, subscribers.apply_changes_in_place(spark, "master_twice", changes).collect()))
-    twice = sorted(map(repr, subscribers.apply_changes_in_place(spark, "master_twice", changes).collect()))
+    once, twice = (sorted(map(repr, subscribers.merge_changes(master, changes, "master_twice", str(tmp_path / "m")).collect()))
+                   for _ in range(2))
     assert once == twice
     assert_same(spark.read.table("master_twice"), duck(sf001), subscribers.UPSERT_SUBSCRIBERS_SQL)
 
 
+def test_feeds_may_be_merged_in_any_order(spark, sf001, tmp_path):
+    master = spark.read.parquet(f"{sf001}/subscribers.parquet")
+    changes = spark.read.parquet(f"{sf001}/subscriber_changes.parquet")
+    for part in ("changed_at >= '2026-07-20'", "changed_at < '2026-07-10'", "changed_at between '2026-07-05' and '2026-07-20'"):
+        subscribers.merge_changes(master, changes.where(part), "master_any_order", str(tmp_path / "m"))
+    assert_same(spark.read.table("master_any_order"), duck(sf001), subscribers.UPSERT_SUBSCRIBERS_SQL)
+
+
 def test_field_issues_leave_the_master_unchanged(spark, sf001):
     before = spark.read.parquet(f"{sf001}/subscribers.parquet").count()
     issues = jobs.subscriber_field_issues(spark, sf001)
