@@ -24,6 +24,7 @@ from subscriber_analytics.session import checkpoint_dir
 
 DICTIONARY_FRAME = 0x184D2A5D
 SKIPPABLE_FRAMES = range(0x184D2A50, 0x184D2A60)
+FRAME_MAGIC = struct.pack("<I", 0xFD2FB528)
 #: An empty skippable frame.  All its bytes are ASCII, so that Spark's text
 #: writer can put it between records as a line separator.
 SEPARATOR = struct.pack("<II", SKIPPABLE_FRAMES[0], 0).decode()
@@ -71,6 +72,16 @@ def parse_record(data: bytes) -> dict:
             "payload": payload if kind == "response" else None}
 
 
+def _decoder(dictionary: bytes) -> zstandard.ZstdDecompressor:
+    """A decoder with an archive's dictionary, which may itself be compressed."""
+    if dictionary.startswith(FRAME_MAGIC):
+        frame = zstandard.ZstdDecompressor().decompressobj()
+        dictionary = frame.decompress(dictionary)
+        if not frame.eof:
+            raise ValueError("the archive's dictionary is not complete")
+    return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+
+
 def read_records(archive: bytes) -> Iterator[dict]:
     """The records of one archive, decoded frame by frame."""
     view, at, decoder = memoryview(archive), 0, zstandard.ZstdDecompressor()
@@ -78,7 +89,7 @@ def read_records(archive: bytes) -> Iterator[dict]:
         magic, length = struct.unpack("<II", view[at:at + 8])
         if magic in SKIPPABLE_FRAMES:
             if magic == DICTIONARY_FRAME and at == 0:
-                decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(bytes(view[8:8 + length])))
+                decoder = _decoder(bytes(view[8:8 + length]))
             at += 8 + length
             continue
         frame, parts = decoder.decompressobj(), []

@@ -1,7 +1,11 @@
 """Mixing, packing, archives and vector operators on small made-up rows."""
 
+import hashlib
+import struct
+
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from subscriber_analytics.llm import web_archive
@@ -109,6 +113,22 @@ def test_damaged_records_are_reported():
             web_archive.parse_record(bad)
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_archives_of_other_writers_may_compress_their_dictionary(packed):
+    pages = [f"made-up page {i}, {i * i} ".encode() * 20 for i in range(300)]
+    records = [web_archive.record(i, "u", x, hashlib.sha1(x).hexdigest(), len(x), None, "2026-01-01T00:00:00Z")
+               for i, x in enumerate(pages)]
+    learned = zstandard.train_dictionary(8 << 10, records)
+    stored = zstandard.ZstdCompressor().compress(learned.as_bytes()) if packed else learned.as_bytes()
+    head = struct.pack("<II", web_archive.DICTIONARY_FRAME, len(stored)) + stored
+    body = b"".join(map(zstandard.ZstdCompressor(dict_data=learned).compress, records))
+    assert [r["payload"] for r in web_archive.read_records(head + body)] == pages
+    if packed:
+        cut = struct.pack("<II", web_archive.DICTIONARY_FRAME, len(stored) - 9) + stored[:-9]
+        with pytest.raises(ValueError):
+            next(web_archive.read_records(cut + body))
+
+
 def made_up_vectors():
     rng = np.random.default_rng(4)
     base = rng.standard_normal((400, 16))
