@@ -59,12 +59,14 @@ def _long_keys(name: str, probe: bool) -> Column:
 def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pairs of names (``left_name``, ``right_name``) within two edits.
 
-    Both sides have distinct names in a column ``name``."""
+    Both sides have distinct names in a column ``name``.  A name has some
+    hundred forms, which Spark's size estimates leave out, so the join is told
+    to sort both sides instead of sending one to every task."""
     def pairs(keys_left: Column, keys_right: Column, longer_than: int, up_to: int) -> DataFrame:
         fits = F.length("name").between(longer_than, up_to)
         a = left.where(fits).select(F.col("name").alias("left_name"), F.explode(keys_left).alias("key"))
         b = right.where(fits).select(F.col("name").alias("right_name"), F.explode(keys_right).alias("key"))
-        return a.join(b, "key").drop("key")
+        return a.hint("merge").join(b, "key").drop("key")
 
     forms = F.transform(shared_forms(), lambda form: F.xxhash64(form))
     near = pairs(forms, forms, 1, SHORT_NAME).union(

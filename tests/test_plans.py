@@ -3,6 +3,7 @@
 import pytest
 
 from subscriber_analytics import jobs
+from subscriber_analytics.plans import customer_matching
 
 
 def plan_of(df):
@@ -67,3 +68,8 @@ def test_usage_joins_the_master_after_aggregating(spark, sf001):
     plan = plan_of(jobs.usage_by_age_band(spark, sf001))
     join_at = plan.index("Join")
     assert "partial_sum" in plan[join_at:], "usage must be aggregated below the join"
+
+
+def test_forms_of_names_are_not_sent_to_every_task(spark):
+    names = spark.createDataFrame([("ana",), ("eva",)], "name string")
+    assert "Broadcast" not in plan_of(customer_matching.similar_names(names, names))
