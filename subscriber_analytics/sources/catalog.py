@@ -29,10 +29,13 @@ def qualified(name: str, database: str | None) -> str:
 
 
 def table_overwrite(df: DataFrame, name: str, location: str, database: str | None = None,
-                    partition_by: tuple[str, ...] = ()) -> DataFrame:
+                    partition_by: tuple[str, ...] = (), arranged: bool = False) -> DataFrame:
     """Create or wholly replace table ``name`` with ``df`` stored at
     ``location``, and return the table as read back by name.
 
+    Rows are dealt out by ``partition_by`` before they are written, so that
+    each partition gets few files, unless they come ``arranged`` like that.
+
     ``location`` must be new or empty: the write refuses to touch existing
     files there.  Only when all rows are written is an earlier table of the
     same name unregistered, so a failed write leaves it readable.
@@ -40,7 +43,7 @@ def table_overwrite(df: DataFrame, name: str, location: str, database: str | Non
     spark = df.sparkSession
     ensure_database(spark, database)
     full = qualified(name, database)
-    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows = df.hint("rebalance", *partition_by) if partition_by and not arranged else df
     rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     _register(spark, full, df.schema, location, partition_by)

@@ -41,19 +41,26 @@ def append_unseen(rows: DataFrame, name: str, keys: Sequence[str], location: str
     clustered by, such as an arrival time) the stored side is further
     limited to the batch's range of that column, which Parquet row-group
     statistics skip on.
+
+    The first rows of a partitioned table are sorted into ranges of all these
+    columns.  That brings copies together and rows of one partition into few
+    files, so they are shuffled only once.
     """
     spark = rows.sparkSession
-    distinct = rows.dropDuplicates([*partition_by, *keys])
+    join_keys = [*partition_by, *keys]
     if not table_exists(spark, name):
-        catalog.table_overwrite(distinct, name, catalog.new_version(location), partition_by=tuple(partition_by))
+        if partition_by:
+            rows = rows.repartitionByRange(*dict.fromkeys([*partition_by, *([range_col] if range_col else []), *keys]))
+        catalog.table_overwrite(rows.dropDuplicates(join_keys), name, catalog.new_version(location),
+                                partition_by=tuple(partition_by), arranged=True)
         return
+    distinct = rows.dropDuplicates(join_keys)
     stored = spark.read.table(name)
     columns = stored.columns
-    join_keys = [*partition_by, *keys]
     if partition_by:
-        stored = stored.filter(catalog.partitions_of(distinct, partition_by))
+        stored = stored.filter(catalog.partitions_of(rows, partition_by))
     if range_col:
-        low, high = distinct.agg(F.min(range_col), F.max(range_col)).collect()[0]
+        low, high = rows.agg(F.min(range_col), F.max(range_col)).collect()[0]
         stored = stored.filter(F.col(range_col).between(low, high)) if low is not None else stored
     unseen = distinct.join(stored.select(*join_keys), join_keys, "left_anti")
     balanced(unseen.select(*columns), partition_by).write.insertInto(name)

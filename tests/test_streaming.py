@@ -6,6 +6,7 @@ import os
 import shutil
 
 import duckdb
+import pytest
 
 from subscriber_analytics.plans import ingest, subscribers, usage
 from subscriber_analytics.sources import catalog
@@ -106,3 +107,37 @@ def test_an_interrupted_first_write_is_passed_over(spark, tmp_path):
     os.rename(last / "_SUCCESS", tmp_path / "marker")
     catalog.reattach(spark, "t_first", str(root))
     assert spark.read.table("t_first").count() == 3
+
+
+@pytest.fixture
+def written_plans(spark, sf001, tmp_path, monkeypatch):
+    """Plans of what a first batch of usage writes, by table; Spark
+    broadcasts only what it is told to."""
+    plans = {}
+
+    write = catalog.table_overwrite
+
+    def noted(rows, name, *args, **kwargs):
+        plans[name.removeprefix("t_plan_")] = rows._jdf.queryExecution().executedPlan().toString(), kwargs
+        return write(rows, name, *args, **kwargs)
+
+    monkeypatch.setattr(catalog, "table_overwrite", noted)
+    names = {k: f"t_plan_{k}" for k in ("landed", "daily_totals", "late", "alerts")}
+    for name in names.values():
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        usage_feed.process_usage_batch(spark.read.parquet(f"{sf001}/usage_daily.parquet"),
+                                       usage_feed.UsageFeedTables(str(tmp_path / "tables"), **names))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return plans
+
+
+def _shuffles(plan):
+    return plan.count("Exchange rangepartitioning") + plan.count("Exchange hashpartitioning")
+
+
+def test_first_records_are_shuffled_once(written_plans):
+    plan, options = written_plans["landed"]
+    assert _shuffles(plan) == 1 and options["arranged"]
