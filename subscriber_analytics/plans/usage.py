@@ -186,7 +186,11 @@ def customer_daily_data(usage: DataFrame, keys: tuple[str, ...] = ()) -> DataFra
 def data_threshold_crossings(usage: DataFrame, threshold_mb: int = THRESHOLD_MB) -> DataFrame:
     """Per customer and month, the first day their running data total
     reaches ``threshold_mb``, and that total.  Exact repeats count once."""
-    daily = customer_daily_data(with_month(distinct_usage(usage)), ("month",))
+    return threshold_crossings(customer_daily_data(with_month(distinct_usage(usage)), ("month",)), threshold_mb)
+
+
+def threshold_crossings(daily: DataFrame, threshold_mb: int = THRESHOLD_MB) -> DataFrame:
+    """The same from the data per customer, month and day."""
     cum = running_sum(daily, ["customer_id", "month"], "usage_date", "day_data_mb", "cumulative_data_mb")
     return month_as_text(cum.filter(F.col("cumulative_data_mb") >= threshold_mb)
                          .groupBy("customer_id", "month")

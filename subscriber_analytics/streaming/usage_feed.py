@@ -32,7 +32,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from subscriber_analytics.functions.expressions import month_text
 from subscriber_analytics.operators.relational import measure_sums
-from subscriber_analytics.plans.usage import THRESHOLD_MB, data_threshold_crossings, late_arrival
+from subscriber_analytics.plans.usage import (
+    THRESHOLD_MB,
+    customer_daily_data,
+    late_arrival,
+    month_as_text,
+    threshold_crossings,
+    with_month,
+)
 from subscriber_analytics.schemas import USAGE_DAILY, USAGE_MEASURES
 from subscriber_analytics.session import MAX_FILES_PER_TRIGGER
 from subscriber_analytics.sources import catalog
@@ -89,37 +96,39 @@ def late_records(landed: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
 
 def process_usage_batch(batch: DataFrame, tables: UsageFeedTables, grace_days: int = GRACE_DAYS,
                         threshold_mb: int = THRESHOLD_MB) -> None:
-    """Apply one micro-batch of usage records to all usage tables."""
+    """Apply one micro-batch of usage records to all usage tables.
+
+    Each step reads the columns it needs from the batch's files again, which
+    takes less than keeping a large batch in memory."""
     spark = batch.sparkSession
-    rows = batch.select(*USAGE_COLUMNS).withColumn("usage_month", month_text("usage_date")).persist()
-    try:
-        append_unseen(rows, tables.landed, ROW_KEY, tables.path(tables.landed), ["usage_month"], "received_at")
-        late = late_arrival(grace_days=grace_days)
-        if "late" in tables.outputs:
-            append_unseen(late_records(rows.filter(late).drop("usage_month"), grace_days),
-                          tables.late, ROW_KEY, tables.path(tables.late), ["usage_month"], "received_at")
-        landed = spark.read.table(tables.landed)
-        if "daily_totals" in tables.outputs:
-            dates = rows.filter(~late).select("usage_month", "usage_date").distinct()
-            touched = landed.join(dates, ["usage_month", "usage_date"], "left_semi")
-            replace_rows(on_time_daily_totals(touched, grace_days), tables.daily_totals,
-                         tables.path(tables.daily_totals), ["usage_date"])
-        if "alerts" in tables.outputs:
-            _merge_alerts(spark, rows, landed, tables, threshold_mb)
-    finally:
-        rows.unpersist()
+    rows = batch.select(*USAGE_COLUMNS).withColumn("usage_month", month_text("usage_date"))
+    append_unseen(rows, tables.landed, ROW_KEY, tables.path(tables.landed), ["usage_month"], "received_at")
+    late = late_arrival(grace_days=grace_days)
+    if "late" in tables.outputs:
+        append_unseen(late_records(rows.filter(late).drop("usage_month"), grace_days),
+                      tables.late, ROW_KEY, tables.path(tables.late), ["usage_month"], "received_at")
+    landed = spark.read.table(tables.landed)
+    if "daily_totals" in tables.outputs:
+        dates = rows.filter(~late).select("usage_month", "usage_date").distinct()
+        touched = landed.join(dates, ["usage_month", "usage_date"], "left_semi")
+        replace_rows(on_time_daily_totals(touched, grace_days), tables.daily_totals,
+                     tables.path(tables.daily_totals), ["usage_date"])
+    if "alerts" in tables.outputs:
+        _merge_alerts(spark, rows, landed, tables, threshold_mb)
 
 
 def _merge_alerts(spark: SparkSession, rows: DataFrame, landed: DataFrame, tables: UsageFeedTables,
                   threshold_mb: int) -> None:
-    pairs = rows.select("customer_id", "usage_month").distinct()
-    months = catalog.partitions_of(pairs, ["usage_month"])
-    affected = landed.filter(months).join(pairs, ["customer_id", "usage_month"], "left_semi").select(*USAGE_COLUMNS)
-    fresh = data_threshold_crossings(affected, threshold_mb).withColumnRenamed("month", "usage_month")
+    pairs = with_month(rows).select("customer_id", "month").distinct()
+    months = catalog.partitions_of(rows, ["usage_month"])
+    # Landed records have no copies; they are added up per day before they meet the batch's customers.
+    daily = customer_daily_data(with_month(landed.filter(months)), ("month",))
+    affected = daily.join(pairs, ["customer_id", "month"], "left_semi")
+    fresh = threshold_crossings(affected, threshold_mb).withColumnRenamed("month", "usage_month")
     merging = spark.catalog.tableExists(tables.alerts)
     if merging:
         kept = (spark.read.table(tables.alerts).filter(months)
-                .join(pairs, ["customer_id", "usage_month"], "left_anti"))
+                .join(month_as_text(pairs).withColumnRenamed("month", "usage_month"), ["customer_id", "usage_month"], "left_anti"))
         fresh = kept.unionByName(fresh)
     replace_partitions(fresh.select("customer_id", "crossing_date", "cumulative_data_mb", "usage_month"),
                        tables.alerts, tables.path(tables.alerts), ["usage_month"], reads_target=merging)

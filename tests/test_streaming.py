@@ -141,3 +141,7 @@ def _shuffles(plan):
 def test_first_records_are_shuffled_once(written_plans):
     plan, options = written_plans["landed"]
     assert _shuffles(plan) == 1 and options["arranged"]
+
+
+def test_landed_records_are_not_searched_for_copies_again(written_plans):
+    assert "received_at" not in written_plans["alerts"][0]
