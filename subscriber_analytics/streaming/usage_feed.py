@@ -109,7 +109,8 @@ def process_usage_batch(batch: DataFrame, tables: UsageFeedTables, grace_days: i
                       tables.late, ROW_KEY, tables.path(tables.late), ["usage_month"], "received_at")
     landed = spark.read.table(tables.landed)
     if "daily_totals" in tables.outputs:
-        dates = rows.filter(~late).select("usage_month", "usage_date").distinct()
+        # One row per day, so the landed rows need not be shuffled to meet them.
+        dates = F.broadcast(rows.filter(~late).select("usage_month", "usage_date").distinct())
         touched = landed.join(dates, ["usage_month", "usage_date"], "left_semi")
         replace_rows(on_time_daily_totals(touched, grace_days), tables.daily_totals,
                      tables.path(tables.daily_totals), ["usage_date"])

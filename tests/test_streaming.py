@@ -143,5 +143,9 @@ def test_first_records_are_shuffled_once(written_plans):
     assert _shuffles(plan) == 1 and options["arranged"]
 
 
+def test_days_to_total_are_sent_to_the_landed_records(written_plans):
+    assert "BroadcastHashJoin" in written_plans["daily_totals"][0]
+
+
 def test_landed_records_are_not_searched_for_copies_again(written_plans):
     assert "received_at" not in written_plans["alerts"][0]
