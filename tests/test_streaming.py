@@ -7,6 +7,7 @@ import shutil
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrame
 
 from subscriber_analytics.plans import ingest, subscribers, usage
 from subscriber_analytics.sources import catalog
@@ -149,3 +150,8 @@ def test_days_to_total_are_sent_to_the_landed_records(written_plans):
 
 def test_landed_records_are_not_searched_for_copies_again(written_plans):
     assert "received_at" not in written_plans["alerts"][0]
+
+
+def test_a_batch_is_not_kept_in_memory(monkeypatch, request):
+    monkeypatch.setattr(DataFrame, "persist", lambda *_: pytest.fail("the batch was kept"))
+    assert _shuffles(request.getfixturevalue("written_plans")["late"][0]) == 1
