@@ -25,6 +25,7 @@ from subscriber_analytics.functions.expressions import (
 from subscriber_analytics.operators.relational import argmax_rows, avg_by, measure_sums, top_k_per_group
 from subscriber_analytics.operators.windows import first_crossing, running_sum
 from subscriber_analytics.schemas import USAGE_MEASURES
+from subscriber_analytics.session import shuffle_partitions
 
 CURRENT_MONTH = "2026-06"
 # 20 GB expressed in MB, the data volume the threshold reports look for.
@@ -302,12 +303,13 @@ def usage_quality_by_day(usage: DataFrame, grace_days: int = 7) -> DataFrame:
 
     Rows are hash-partitioned once by (date, line), with their flags instead
     of their measures; the per-copy and per-line aggregations then need no
-    further exchange.
+    further exchange.  These hold a partition's lines in memory, so small
+    partitions are not merged.
     """
     has_null = F.greatest(*[F.col(m).isNull().cast("int") for m in USAGE_MEASURES])
     flagged = usage.select("usage_date", "line_id", "received_at", has_null.alias("has_null"),
                            late_arrival(grace_days=grace_days).cast("int").alias("late"))
-    copies = (flagged.repartition("usage_date", "line_id")
+    copies = (flagged.repartition(shuffle_partitions(usage.sparkSession), "usage_date", "line_id")
               .groupBy("usage_date", "line_id", "received_at")
               .agg(F.count(F.lit(1)).alias("copies"), F.max("has_null").alias("has_null"),
                    F.max("late").alias("late")))

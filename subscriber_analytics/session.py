@@ -104,6 +104,15 @@ def run_name(base: str) -> str:
     return f"{base}_{uuid.uuid4().hex[:10]}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Partitions of a shuffle as the session sets them.
+
+    Naming the number in a ``repartition`` keeps adaptive execution from
+    merging partitions that look small but need much memory later.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class JobHome:
     """Where a job keeps its tables and its progress."""

@@ -73,3 +73,8 @@ def test_usage_joins_the_master_after_aggregating(spark, sf001):
 def test_forms_of_names_are_not_sent_to_every_task(spark):
     names = spark.createDataFrame([("ana",), ("eva",)], "name string")
     assert "Broadcast" not in plan_of(customer_matching.similar_names(names, names))
+
+
+@pytest.mark.parametrize("name", ["usage_quality_by_day"])
+def test_rows_that_need_much_memory_stay_spread(spark, sf001, name):
+    assert "REPARTITION_BY_NUM" in plan_of(getattr(jobs, name)(spark, sf001))
