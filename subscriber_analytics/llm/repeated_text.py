@@ -32,6 +32,8 @@ from subscriber_analytics.llm.tables import written
 
 #: Occurrences from which an anchor's windows are compared one by one.
 FREQUENT_ANCHOR = 50_000
+#: Bytes of text hashed at a time; every byte takes about a hundred in working arrays.
+SMALL_PIECE = scan.PIECE_BYTES // 4
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,7 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, later_only: bool,
 
 def _stretches(symbols: Symbols) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in scan.pieces(batches, "text"):
+        for piece in scan.pieces(batches, "text", SMALL_PIECE):
             values, starts, ends, bounds = symbols.read(piece.column("text"))
             count = len(values) - symbols.width + 1
             if count <= 0:
@@ -156,7 +158,7 @@ def _repeated_windows(table: pa.Table, symbols: Symbols, later_only: bool,
     hits, counts = [], []
     for share in range(passes):
         hashes, places, anchors, before = [], [], [], 0
-        for piece in scan.pieces(iter(batches), "text", min(limit, scan.PIECE_BYTES)):
+        for piece in scan.pieces(iter(batches), "text", min(limit, SMALL_PIECE)):
             found, row, _ = _windows(piece.column("text"), symbols)
             mine = np.flatnonzero(found % np.uint64(passes) == share)
             hashes.append(found[mine])
@@ -210,7 +212,7 @@ def _spans_of_rare_anchors(docs: DataFrame, shared: DataFrame, symbols: Symbols,
 
 def _spans_of_frequent_anchors(docs: DataFrame, shared: DataFrame, symbols: Symbols, later_only: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in scan.pieces(batches, "text", scan.PIECE_BYTES // 4):
+        for piece in scan.pieces(batches, "text", SMALL_PIECE):
             hashes, row, place = _windows(piece.column("text"), symbols)
             start = piece.column("at").to_numpy()[row] + place
             yield pa.RecordBatch.from_arrays(

@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from subscriber_analytics.llm.language import UNDETERMINED, identify_languages,
 from subscriber_analytics.llm.line_dedup import drop_repeated_lines
 from subscriber_analytics.llm.near_duplicates import near_duplicate_groups
 from subscriber_analytics.llm.passage_dedup import drop_repeated_bytes, drop_repeated_phrases
-from subscriber_analytics.llm.repeated_text import FREQUENT_ANCHOR, Symbols, _repeated_windows
+from subscriber_analytics.llm.repeated_text import FREQUENT_ANCHOR, Symbols, _repeated_windows, _stretches
 
 SCHEMA = "doc_id long, text string, n long, start long, version string"
 
@@ -193,3 +194,14 @@ def test_windows_compared_in_passes_equal_one_comparison(later_only):
     whole, split = (_repeated_windows(table, symbols, later_only, limit) for limit in (1 << 20, 700))
     assert whole[0].any() and not whole[0].all()
     assert all((a == b).all() for a, b in zip(whole, split))
+
+
+def test_listing_anchors_takes_little_memory():
+    texts = np.random.default_rng(1).integers(97, 123, (400, 5000), np.uint8)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(400)), pa.array([t.tobytes().decode() for t in texts])], ["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(x.num_rows for x in _stretches(Symbols(words=False, width=200, gram=66))(iter([batch]))) > 400
+        assert tracemalloc.get_traced_memory()[1] < 70e6
+    finally:
+        tracemalloc.stop()
