@@ -631,8 +631,8 @@ def possible_duplicate_subscribers(spark: SparkSession, tables_dir: str) -> Data
 def usage_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows added or removed between the usage as received by July and the
     cleaned usage."""
-    return usage_changes.usage_snapshot_diff(Tables(spark, tables_dir).usage_daily, run_location(spark, "usage-received"),
-                                             run_location(spark, "usage-cleaned"))
+    return usage_changes.usage_snapshot_diff(Tables(spark, tables_dir).usage_daily, run_name("usage_versions"),
+                                             run_location(spark, "usage-versions"))
 
 
 def customer_360(spark: SparkSession, tables_dir: str, keep: str | None = None) -> DataFrame:

@@ -219,14 +219,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Rows that ``new`` has more or fewer copies of than ``old``: one row for
-    each, with ``change`` (added or removed) and ``copies``.
+    each, with ``change`` (added or removed) and ``copies``."""
+    return copy_changes(old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1))), "_sign")
+
+
+def copy_changes(rows: DataFrame, sign: str) -> DataFrame:
+    """The same for two versions in one table, whose column ``sign`` is -1 in
+    rows of the old version and 1 in rows of the new one.
 
     Nulls equal each other.  Copies are counted before they are shuffled, so
-    a row that repeats very often is no burden.
+    a row that repeats very often is no burden.  Rows stored in files by some
+    of their columns are not shuffled.
     """
-    both = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
-    balance = both.groupBy(*old.columns).agg(F.sum("_sign").alias("_balance")).where("_balance != 0")
-    return balance.select(*old.columns, F.when(F.col("_balance") > 0, "added").otherwise("removed").alias("change"),
+    columns = [c for c in rows.columns if c != sign]
+    balance = rows.groupBy(*columns).agg(F.sum(sign).alias("_balance")).where("_balance != 0")
+    return balance.select(*columns, F.when(F.col("_balance") > 0, "added").otherwise("removed").alias("change"),
                           F.abs("_balance").alias("copies"))
 
 

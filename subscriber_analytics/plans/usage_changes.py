@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_analytics.functions.expressions import month_text, zero_if_null
-from subscriber_analytics.operators.relational import join_anti, join_match_flag, row_changes
+from subscriber_analytics.operators.relational import copy_changes, join_anti, join_match_flag
 from subscriber_analytics.plans.ingest import INGEST_USAGE_DAILY_SQL, clean_usage
 from subscriber_analytics.plans.subscribers import latest_changes
 from subscriber_analytics.schemas import USAGE_MEASURES
@@ -41,20 +41,30 @@ def closed_month_corrections(usage: DataFrame, grace_days: int = 7) -> DataFrame
     return totals.where(" or ".join(f"{m}_correction != 0" for m in USAGE_MEASURES))
 
 
-def usage_snapshot_diff(usage: DataFrame, old_location: str, new_location: str, taken: str = "2026-07-01") -> DataFrame:
+def usage_snapshot_diff(usage: DataFrame, name: str, location: str, taken: str = "2026-07-01",
+                        rows_per_file: int = 500_000) -> DataFrame:
     """Which rows the cleaned usage table has gained or lost against the usage
     as received before ``taken``.
 
-    Both versions are stored at their locations first and compared as stored.
-    Adding the added copies to the old version and taking the removed ones
-    away gives the new one.
+    Both versions are stored first, as partitions ``received`` and ``cleaned``
+    of table ``name``, and compared as stored.  Adding the added copies to the
+    old version and taking the removed ones away gives the new one.
+
+    The usage is shuffled once, by line and day.  It is cleaned and stored in
+    that arrangement, so that the versions are compared file by file.  What
+    arrived later is stored beside them: without it the old version would
+    need a shuffle of its own.
     """
-    spark, columns = usage.sparkSession, usage.columns
-    versions = ((usage.where(F.col("received_at") < F.lit(taken).cast("timestamp_ntz")), old_location),
-                (clean_usage(usage).select(*columns), new_location))
-    for rows, location in versions:
-        rows.write.mode("errorifexists").parquet(location)
-    return row_changes(*(spark.read.schema(usage.schema).parquet(location) for _, location in versions))
+    columns, day = usage.columns, ["line_id", "usage_date"]
+    files = 1 + usage.count() // rows_per_file
+    dealt = usage.repartition(files, *day)
+    early = F.col("received_at") < F.lit(taken).cast("timestamp_ntz")
+    versions = dealt.withColumn("version", F.when(early, "received").otherwise("later")).unionByName(
+        clean_usage(dealt).select(*columns, F.lit("cleaned").alias("version")))
+    (versions.write.mode("errorifexists").format("parquet").option("path", location)
+     .partitionBy("version").bucketBy(files, *day).sortBy(*day).saveAsTable(name))
+    stored = usage.sparkSession.read.table(name).where("version in ('received', 'cleaned')")
+    return copy_changes(stored.select(*columns, F.when(F.col("version") == "cleaned", 1).otherwise(-1).alias("sign")), "sign")
 
 
 def deleted_customers(changes: DataFrame) -> DataFrame:

@@ -193,6 +193,19 @@ def test_row_changes_rebuild_the_new_version(spark):
     assert +count == Counter(new) and len(changes) == 4
 
 
+def test_stored_versions_are_compared_without_a_shuffle(spark, tmp_path):
+    day, late = dt.date(2026, 6, 1), dt.datetime(2026, 7, 2)
+    arrived = [("a", dt.datetime(2026, 6, 2)), ("a", dt.datetime(2026, 6, 2)), ("b", dt.datetime(2026, 6, 2)), ("b", late), ("c", late)]
+    rows = [(1, line, day, 5, 0, 0, 0, at) for line, at in arrived]
+    usage = spark.createDataFrame(rows, USAGE_DAILY)
+    changes = usage_changes.usage_snapshot_diff(usage, "t_usage_versions", str(tmp_path / "versions"), rows_per_file=2)
+    assert "Exchange" not in changes._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.line_id, r.received_at == late, r.change, r.copies) for r in changes.collect()) == [
+        ("a", False, "removed", 1), ("b", False, "removed", 1), ("b", True, "added", 1), ("c", True, "added", 1)]
+    stored = spark.read.table("t_usage_versions").groupBy("version").count().collect()
+    assert {r.version: r["count"] for r in stored} == {"received": 3, "later": 2, "cleaned": 3}
+
+
 def test_looking_up_a_customer_reads_one_file(spark, tmp_path, capsys):
     day = dt.date(2026, 6, 30)
     people = _frame(spark, [(c,) for c in range(40)], SUBSCRIBERS)
