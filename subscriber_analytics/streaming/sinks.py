@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from subscriber_analytics.session import checkpointed
 from subscriber_analytics.sources import catalog
 
+# About how many rows one task sorts when a large batch is stored.
+ROWS_PER_PART = 500_000
+
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
@@ -45,16 +48,20 @@ def append_unseen(rows: DataFrame, name: str, keys: Sequence[str], location: str
     The first rows of a partitioned table are sorted into ranges of all these
     columns.  That brings copies together and rows of one partition into few
     files, so they are shuffled only once.
+
+    Rows take far more memory while they are sorted than in a shuffle, so the
+    number of parts a large batch is dealt into follows its rows.
     """
     spark = rows.sparkSession
     join_keys = [*partition_by, *keys]
+    parts = parts_for(rows) if partition_by else []
     if not table_exists(spark, name):
         if partition_by:
-            rows = rows.repartitionByRange(*dict.fromkeys([*partition_by, *([range_col] if range_col else []), *keys]))
+            rows = rows.repartitionByRange(*parts, *dict.fromkeys([*partition_by, *([range_col] if range_col else []), *keys]))
         catalog.table_overwrite(rows.dropDuplicates(join_keys), name, catalog.new_version(location),
                                 partition_by=tuple(partition_by), arranged=True)
         return
-    distinct = rows.dropDuplicates(join_keys)
+    distinct = (rows.repartition(*parts, *join_keys) if parts else rows).dropDuplicates(join_keys)
     stored = spark.read.table(name)
     columns = stored.columns
     if partition_by:
@@ -66,6 +73,13 @@ def append_unseen(rows: DataFrame, name: str, keys: Sequence[str], location: str
     balanced(unseen.select(*columns), partition_by).write.insertInto(name)
 
 
+def parts_for(rows: DataFrame) -> list[int]:
+    """The number of parts to deal ``rows`` into so that each can be sorted in
+    memory, or none for a batch so small that Spark may choose it."""
+    parts = rows.count() // ROWS_PER_PART
+    return [parts] if parts > rows.sparkSession.sparkContext.defaultParallelism else []
+
+
 def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rows rebalanced by the table's partition columns before a write, so
     each partition gets few files; adaptive execution splits a partition

@@ -3,6 +3,7 @@ restart on the same checkpoint and a redelivered file: the final tables
 equal the batch answers over all rows."""
 
 import os
+import re
 import shutil
 
 import duckdb
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from subscriber_analytics.plans import ingest, subscribers, usage
 from subscriber_analytics.sources import catalog
-from subscriber_analytics.streaming import invoice_feed, subscriber_changes, usage_feed
+from subscriber_analytics.streaming import invoice_feed, sinks, subscriber_changes, usage_feed
 from tests.compare import assert_same, duck
 
 
@@ -144,6 +145,13 @@ def test_first_records_are_shuffled_once(written_plans):
     assert _shuffles(plan) == 1 and options["arranged"]
 
 
+def test_a_large_first_batch_is_sorted_in_parts_of_bounded_size(monkeypatch, request):
+    monkeypatch.setattr(sinks, "ROWS_PER_PART", 1000)
+    plan, _ = request.getfixturevalue("written_plans")["landed"]
+    rows = request.getfixturevalue("spark").read.parquet(f"{request.getfixturevalue('sf001')}/usage_daily.parquet").count()
+    assert re.search(rf"Exchange rangepartitioning\(.*, {rows // 1000}\), REPARTITION_BY_NUM", plan)
+
+
 def test_days_to_total_are_sent_to_the_landed_records(written_plans):
     assert "BroadcastHashJoin" in written_plans["daily_totals"][0]
 
