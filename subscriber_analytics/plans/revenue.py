@@ -135,7 +135,7 @@ def revenue_cube(invoices: DataFrame, subscribers: DataFrame) -> DataFrame:
 
 
 def next_best_offers(invoices: DataFrame, offers: DataFrame, month: str = "2026-06", k: int = 3,
-                     prior_weight: float = 10.0) -> DataFrame:
+                     prior_weight: float = 10.0, sets_per_part: int = 1_000) -> DataFrame:
     """The ``k`` offers that each customer billed in ``month`` is likeliest to
     take next, best first, ties to the smaller offer_id.
 
@@ -147,12 +147,18 @@ def next_best_offers(invoices: DataFrame, offers: DataFrame, month: str = "2026-
     distinct set of offers is scored once.  Offers never held together with
     any of a set rank by overall share, so only the first few of them can
     win; the work stays far below customers times offers.
+
+    A set has up to as many candidates as there are offers, so sets are
+    scored in parts of about ``sets_per_part``; what is known per offer or
+    pair of offers is as small as the catalogue and sent to all of them.
     """
     known = offers.select("offer_id").where("offer_id is not null").distinct()
     current = billing.month_lines(invoices, month).select("customer_id", "offer_id").distinct()
     held = current.join(known.withColumn("known", F.col("offer_id")), "offer_id", "left")
     customers = held.groupBy("customer_id").agg(F.sort_array(F.collect_set("known")).alias("basket"))
     baskets = customers.groupBy("basket").agg(F.count(F.lit(1)).alias("n"))
+    parts = 1 + baskets.count() // sets_per_part
+    baskets = baskets.repartition(parts, "basket")
 
     each = baskets.select("basket", "n", F.explode("basket").alias("held"))
     holders = each.groupBy("held").agg(F.sum("n").alias("holders"))
@@ -166,15 +172,15 @@ def next_best_offers(invoices: DataFrame, offers: DataFrame, month: str = "2026-
 
     weight = F.lit(prior_weight)
     size = F.greatest(F.size("basket"), F.lit(1))
-    prior = (each.join(holders, "held").groupBy("basket").agg(
+    prior = (each.join(F.broadcast(holders), "held").groupBy("basket").agg(
         (F.sum(weight / (F.col("holders") + weight)) / F.first(size)).alias("prior")))
-    linked = (each.join(holders, "held").join(together, "held").groupBy("basket", "offer_id").agg(
+    linked = (each.join(F.broadcast(holders), "held").join(F.broadcast(together), "held").groupBy("basket", "offer_id").agg(
         (F.sum(F.col("together") / (F.col("holders") + weight)) / F.first(size)).alias("link")))
     first = baskets.select("basket", F.explode(F.sequence(F.lit(1), F.size("basket") + k)).alias("place")).join(
-        popular, "place").select("basket", "offer_id", F.lit(0.0).alias("link"))
-    scored = (linked.unionByName(first).where(~F.array_contains("basket", F.col("offer_id")))
+        F.broadcast(popular), "place").select("basket", "offer_id", F.lit(0.0).alias("link"))
+    scored = (linked.unionByName(first).where(~F.array_contains("basket", F.col("offer_id"))).repartition(parts, "basket")
               .groupBy("basket", "offer_id").agg(F.max("link").alias("link"))
-              .join(popular.select("offer_id", "overall"), "offer_id").join(prior, "basket", "left")
+              .join(F.broadcast(popular.select("offer_id", "overall")), "offer_id").join(prior, "basket", "left")
               .withColumn("score", F.col("link") + F.coalesce("prior", F.lit(1.0)) * F.col("overall")))
     best = Window.partitionBy("basket").orderBy(F.desc("score"), "offer_id")
     top = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -94,6 +94,15 @@ def test_next_best_offers_equal_a_plain_recomputation(spark):
     assert got.keys() == held.keys()
 
 
+def test_sets_of_offers_are_scored_in_parts_of_bounded_size(spark):
+    june = dt.date(2026, 6, 3)
+    invoices = _invoices(spark, [(c, o, 1.0, june) for c in range(12) for o in (c, c + 1)])
+    best = revenue.next_best_offers(invoices, spark.range(20).withColumnRenamed("id", "offer_id"), sets_per_part=1)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    scored = [x for x in plan.splitlines() if "Exchange hashpartitioning(basket" in x and "13), REPARTITION_BY_NUM" in x]
+    assert scored and best.count() == 36
+
+
 def test_segment_moves_add_up(spark, sf001):
     moves = jobs.segment_migration(spark, sf001).collect()
     con = duck(sf001)
